@@ -45,12 +45,13 @@ def kept_players(ledger: Ledger, columns: Sequence[str] = ("id", "registration_d
 
 def kept_transactions(ledger: Ledger, kinds: Sequence[str] = ALL_KINDS,
                       columns: Sequence[str] = STAGED_COLUMNS, extra: Sequence[str] = (),
-                      with_kind: bool = True) -> DataFrame:
+                      with_kind: bool = True, with_batch: bool = False) -> DataFrame:
     """Union of the kept rows of the chosen kinds, dates renamed to ``txn_date``.
 
     Only ``columns`` (plus ``extra``) are carried, so the de-duplication
     shuffle moves no column the caller does not need. Each table is
-    de-duplicated on its own ids, since ids repeat across tables.
+    de-duplicated on its own ids, since ids repeat across tables. With
+    ``with_batch`` the kept row's ``batch_month`` is carried as ``kept_batch``.
     """
     parts = []
     for kind in kinds:
@@ -58,7 +59,8 @@ def kept_transactions(ledger: Ledger, kinds: Sequence[str] = ALL_KINDS,
         src = ledger.table(table)
         cols = [F.col(date_col).alias("txn_date") if c == "txn_date" else F.col(c) for c in columns]
         cols += [F.col(c) for c in extra]
-        deduped = first_offered(src.select(*cols, *OFFER_ORDER), ("id",)).drop(*OFFER_ORDER)
+        deduped = first_offered(src.select(*cols, *OFFER_ORDER), ("id",)).drop("line_no")
+        deduped = deduped.withColumnRenamed("batch_month", "kept_batch") if with_batch else deduped.drop("batch_month")
         parts.append(deduped.select(F.lit(kind).alias("kind"), "*") if with_kind else deduped)
     out = parts[0]
     for p in parts[1:]:
