@@ -108,22 +108,20 @@ def monthly_batch_loads(spark: SparkSession, ledger: Ledger, root: str) -> DataF
         "batch_month", "table_name")
 
 
-def create_raw_tables(spark: SparkSession, root: str, namespace: str = "raw") -> DataFrame:
-    """Create the raw namespace and seven empty typed tables when absent; never drop or truncate.
+def create_raw_tables(spark: SparkSession, offered: Ledger, root: str, namespace: str = "raw") -> DataFrame:
+    """Create the raw namespace and one empty table per offered table, with exactly its
+    columns and types, when absent; never drop or truncate an existing table.
 
-    Returns the created catalog's columns: table_name, column_name, position, data_type.
+    Returns the catalog's columns: table_name, column_name, position, data_type.
     """
     spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace}")
-    frames = []
+    rows = []
     for spec in LOAD_ORDER:
-        cols = ", ".join(f"`{c}` {t}" for c, t in spec.columns)
+        schema = offered.table(spec.name).schema
+        cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
         spark.sql(f"CREATE TABLE IF NOT EXISTS {namespace}.{spec.name} ({cols}) USING parquet "
-                  f"LOCATION '{root.rstrip('/')}/catalog/{spec.name}'")
-        schema = spark.table(f"{namespace}.{spec.name}").schema
-        rows = [(spec.name, f.name, i, f.dataType.simpleString()) for i, f in enumerate(schema.fields, start=1)]
-        frames.append(spark.createDataFrame(rows, "table_name string, column_name string, position int, "
-                                                  "data_type string"))
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+                  f"LOCATION '{root.rstrip('/')}/{spec.name}'")
+        created = spark.table(f"{namespace}.{spec.name}").schema
+        rows += [(spec.name, f.name, i, f.dataType.simpleString()) for i, f in enumerate(created.fields, start=1)]
+    # The catalog listing: a few dozen rows of metadata.
+    return spark.createDataFrame(rows, "table_name string, column_name string, position int, data_type string")
