@@ -15,8 +15,10 @@ join is planned; above the broadcast limit it becomes a shuffle equi-join.
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -24,6 +26,10 @@ from pyspark.sql import functions as F
 from ledgerlake.operators.sizing import DEFAULT_BROADCAST_ROWS, broadcast_if_small
 
 
+# Distinct prefixes for the helper columns of each join in one plan.
+_TAGS = itertools.count()
+
+
 @dataclass(frozen=True)
 class SeriesSpan:
     groups: int
@@ -81,12 +87,15 @@ def asof_join(left: DataFrame, right: DataFrame, by: Sequence[str], left_on: str
         nulls += [F.lit(None).cast(right.schema[v].dataType).alias(v) for v in values]
         return left.select("*", *nulls)
 
+    tag = f"_asof{next(_TAGS)}_"
     fill = daily_fill(right, by, right_on, values, span.last_date, day_col="_day", date_col=date_col)
-    fill = fill.select(*[F.col(b).alias(f"_by_{b}") for b in by], "_day", date_col, *values)
+    fill = fill.select(*[F.col(b).alias(f"{tag}by_{b}") for b in by], F.col("_day").alias(f"{tag}day"),
+                       F.col(date_col).alias(f"{tag}{date_col}"), *[F.col(v).alias(f"{tag}{v}") for v in values])
     fill = broadcast_if_small(fill, span.filled_rows, broadcast_rows)
 
     lookup = F.when(F.col(left_on).isNotNull(), F.least(F.col(left_on), F.lit(span.last_date)))
-    keyed = left.withColumn("_lookup", lookup)
-    cond = [keyed[b] == fill[f"_by_{b}"] for b in by] + [keyed["_lookup"] == fill["_day"]]
-    joined = keyed.join(fill, cond, "left")
-    return joined.select(*[keyed[c] for c in left.columns], fill[date_col], *[fill[v] for v in values])
+    keyed = left.withColumn(f"{tag}lookup", lookup)
+    cond = [F.col(b) == F.col(f"{tag}by_{b}") for b in by] + [F.col(f"{tag}lookup") == F.col(f"{tag}day")]
+    joined = keyed.join(fill, reduce(lambda a, b: a & b, cond), "left")
+    return joined.select(*[F.col(c) for c in left.columns], F.col(f"{tag}{date_col}").alias(date_col),
+                         *[F.col(f"{tag}{v}").alias(v) for v in values])

@@ -18,6 +18,7 @@ events up to a run gives that run's summary for every run at once.
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, Window
@@ -30,8 +31,9 @@ from ledgerlake.operators.dedup import first_offered
 from ledgerlake.operators.sizing import broadcast_if_small
 from ledgerlake.plans.marts import KINDS, finish_measures, monthly_summary
 from ledgerlake.plans.staging import kept_transactions
-from ledgerlake.schemas import OFFER_ORDER, OFFERED_TABLES
-from ledgerlake.sources.mart_store import VersionedMart
+from ledgerlake.plans.incremental import apply_deltas, summary_deltas
+from ledgerlake.schemas import OFFER_ORDER, OFFERED_TABLES, SPECS
+from ledgerlake.sources.mart_store import VersionedMart, new_version
 from ledgerlake.sources.tables import Ledger
 
 AS_OF_BATCH = dt.date(2025, 1, 1)
@@ -196,33 +198,18 @@ def summary_store(spark, root: str) -> VersionedMart:
     return VersionedMart(spark, root, T.StructType.fromDDL(SUMMARY_SCHEMA), ("month", "country"))
 
 
-def refresh_summary(store, ledger: Ledger, since_batch, run_months: list[dt.date] | None = None) -> DataFrame:
-    """Bring a stored summary that reflects deliveries up to ``since_batch`` up to date.
-
-    The change events of later runs are summed per cell and added to the
-    stored values; only cells with a non-zero change get a new version, and
-    cells not stored yet are added. Returns the rows written.
-    """
-    events = cell_events(ledger, run_months).where(F.col("batch") > F.lit(since_batch).cast("date"))
-    deltas = events.groupBy("month", "country").agg(*[F.sum(c).alias(f"_d{c}") for c in _EVENT_MEASURES])
-    deltas = deltas.where(_nonzero([f"_d{c}" for c in _EVENT_MEASURES]))
-    current = store.current()
-    cur = current.select(
-        F.col("month").alias("_m"), F.col("country").alias("_c"),
-        *[F.col(f"total_{p}_usd").alias(f"_s_{p}_usd") for _, p in KINDS],
-        *[F.col(f"{p}_cnt").alias(f"_s_{p}_cnt") for _, p in KINDS])
-    joined = deltas.join(cur, (deltas["month"] == cur["_m"]) & deltas["country"].eqNullSafe(cur["_c"]), "left")
-    merged = joined.select("month", "country", *[
-        (F.coalesce(F.col(f"_s{c}"), F.lit(0)) + F.col(f"_d{c}")).alias(c) for c in _EVENT_MEASURES])
-    version = store.append(finish_measures(merged, ["month", "country"]))
-    return store.log().where(F.col("_version") == version).drop("_version")
-
-
 def incremental_summary_refresh(spark, ledger: Ledger, root: str,
                                 stored_batch: dt.date = REFRESH_FROM_BATCH) -> DataFrame:
-    """Store the summary as of ``stored_batch`` at ``root``, then refresh it with every later
-    delivery by merging only the changed cells. Returns the refreshed stored mart."""
+    """Store the summary as of ``stored_batch`` at ``root``, then refresh it with all later
+    deliveries by merging only the cells they change. Returns the refreshed stored mart.
+
+    The kept rows as of ``stored_batch`` stand for the stored raw tables.
+    """
     store = summary_store(spark, root)
     store.append(summary_as_of_batch(ledger, stored_batch))
-    refresh_summary(store, ledger, stored_batch)
+    earlier = ledger.delivered_by(stored_batch)
+    stored = replace(earlier, **{t: first_offered(earlier.table(t), SPECS[t].key) for t in OFFERED_TABLES})
+    later = ledger.where_offered(F.col("batch_month") > F.lit(stored_batch).cast("date"))
+    deltas, _ = summary_deltas(stored, later)
+    apply_deltas(store, deltas, new_version())
     return store.current()

@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.operators.dedup import insert_if_absent
-from ledgerlake.plans.validation import candidates, load_violations
-from ledgerlake.schemas import LOAD_ORDER, OFFERED_TABLES, SPECS
+from ledgerlake.plans.validation import candidates, foreign_key_orphans, row_rule_violations
+from ledgerlake.schemas import LOAD_ORDER, MAP_TABLES, OFFERED_TABLES, SPECS
 from ledgerlake.sources.tables import Ledger
 from ledgerlake.sources.warehouse import RawWarehouse
 
@@ -46,14 +46,16 @@ def append_new_batches(ledger: Ledger, stored_through: dt.date = APPEND_CUTOFF)
     return insert_if_absent(stored, ledger.deposits.where(F.col("batch_month") > cutoff), ("id",))
 
 
-def load(warehouse: RawWarehouse, offered: Ledger, label: str) -> DataFrame:
+def load(warehouse: RawWarehouse, offered: Ledger, label: str, row_rules_checked: bool = False) -> DataFrame:
     """One all-or-nothing load of ``offered`` on top of what ``warehouse`` stores.
 
     Validates every offered row first; on any violation the load is recorded
-    as rejected and nothing is written. Returns the commit record.
+    as rejected and nothing is written. Each rule check stops at the first
+    violation found. Returns the commit record.
     """
     stored = warehouse.ledger()
-    rejected = not load_violations(offered, stored).isEmpty()
+    rejected = not row_rules_checked and not row_rule_violations(offered).isEmpty()
+    rejected = rejected or not foreign_key_orphans(offered, stored).isEmpty()
     inserts = {}
     if not rejected:
         for spec in LOAD_ORDER:
@@ -91,18 +93,46 @@ def batch_delivery(ledger: Ledger, batch) -> Ledger:
     return ledger.where_offered(F.col("batch_month") == F.lit(batch).cast("date"))
 
 
+def runs_breaking_row_rules(ledger: Ledger) -> set:
+    """Batch months whose run offers a row breaking a not-null or length rule.
+
+    One pass over the tables; the maps are offered whole in every run, so a
+    broken map row breaks every run.
+    """
+    broken = row_rule_violations(ledger)
+    maps_broken = not broken.where(F.col("table_name").isin(list(MAP_TABLES))).isEmpty()
+    if maps_broken:
+        return set(delivered_batches(ledger))
+    rows = broken.where(F.col("batch_month").isNotNull()).select("batch_month").distinct().collect()
+    return {r["batch_month"] for r in rows}
+
+
 def monthly_batch_loads(spark: SparkSession, ledger: Ledger, root: str) -> DataFrame:
     """Replay the monthly deliveries in order, each an all-or-nothing load on what came before.
 
     A run already committed at ``root`` is not repeated, so a stopped replay
-    resumes from its first uncommitted run. One row per (batch_month, table).
+    resumes from its first uncommitted run. Row rules do not depend on what
+    is stored, so they are checked for all runs in one pass; runs they reject
+    are committed together, and only the others are validated for foreign
+    keys and written, one after another. One row per (batch_month, table).
     """
     warehouse = RawWarehouse(spark, root)
     done = warehouse.committed_loads()
+    broken = runs_breaking_row_rules(ledger)
+    pending = []
     for batch in delivered_batches(ledger):
         label = batch.isoformat()
-        if label not in done:
-            load(warehouse, batch_delivery(ledger, batch), label)
+        if label in done:
+            continue
+        if batch in broken:
+            pending.append(batch)
+            continue
+        if pending:
+            warehouse.reject_batches(ledger, pending)
+            pending = []
+        load(warehouse, batch_delivery(ledger, batch), label, row_rules_checked=True)
+    if pending:
+        warehouse.reject_batches(ledger, pending)
     log = warehouse.commit_log()
     return log.select(F.col("load").cast("date").alias("batch_month"), *REPORT_COLUMNS).orderBy(
         "batch_month", "table_name")

@@ -46,7 +46,7 @@ def csv_scan(spark: SparkSession, folder: str, tables=None, multi_line: bool = F
 def _typed(field: Column, data_type: str) -> Column:
     """Text to a raw column type; NULL when empty or unparsable. Decimals round half up."""
     if data_type == "date":
-        return F.when(field != "", F.try_to_date(field, F.lit("yyyy-MM-dd")))
+        return F.when(field != "", F.try_to_date(field, "yyyy-MM-dd"))
     if data_type == "string":
         return field
     return F.when(field != "", field.try_cast(data_type))

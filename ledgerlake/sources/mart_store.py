@@ -42,19 +42,29 @@ class VersionedMart:
         except AnalysisException:
             return self.spark.createDataFrame([], self.stored_schema)
 
-    def current(self) -> DataFrame:
-        """The latest version of every key."""
+    def current(self, before: str | None = None, committed=None) -> DataFrame:
+        """The latest version of every key; only versions below ``before`` and in
+        ``committed`` count when these are given."""
         values = [f.name for f in self.schema.fields if f.name not in self.keys]
-        latest = self.log().groupBy(*self.keys).agg(F.max_by(F.struct(*values), "_version").alias("_row"))
+        log = self.log()
+        if before is not None:
+            log = log.where(F.col("_version") < F.lit(before))
+        if committed is not None:
+            log = log.where(F.col("_version").isin(sorted(committed)))
+        latest = log.groupBy(*self.keys).agg(F.max_by(F.struct(*values), "_version").alias("_row"))
         return latest.select(*self.keys, *[F.col(f"_row.{c}").alias(c) for c in values]).select(
             *[f.name for f in self.schema.fields])
 
     def append(self, rows: DataFrame, version: str | None = None) -> str:
-        """Store ``rows`` (changed or new keys only) as a new version; returns the version."""
+        """Store ``rows`` (changed or new keys only) as a version; returns the version.
+
+        Writing the same rows again under the same version changes nothing a
+        reader sees, so an interrupted version can simply be written again.
+        """
         version = version or new_version()
         out = rows.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields],
                           F.lit(version).alias("_version"))
-        out.write.mode("errorifexists").parquet(f"{self.root}/{version}")
+        out.write.mode("append").parquet(f"{self.root}/{version}")
         return version
 
     def changed_rows(self, target: DataFrame) -> DataFrame:

@@ -84,14 +84,17 @@ class RawWarehouse:
         """Write the rows of one load (parents first) and then its commit record.
 
         ``status`` is 'loaded' or 'rejected'; a rejected load writes no rows.
-        Returns the commit record as stored.
+        Tables missing from ``offered`` are not part of the load. Returns the
+        commit record as stored.
         """
         attempt = uuid.uuid4().hex[:12]
         frames = []
         for pos, spec in enumerate(LOAD_ORDER, start=1):
             folder = None
+            if spec.name not in offered:
+                continue
             ones = offered[spec.name].select(F.lit(1).alias("o"), F.lit(0).alias("n"))
-            if status == "loaded":
+            if status == "loaded" and spec.name in inserts:
                 folder = f"{self.root}/raw/{spec.name}/{load}-{attempt}"
                 inserts[spec.name].select(*spec.column_names).write.mode("errorifexists").parquet(folder)
                 written = self.spark.read.schema(spec.schema).parquet(folder)
@@ -108,3 +111,35 @@ class RawWarehouse:
         target = f"{self.commits_folder}/{load}-{attempt}"
         record.coalesce(1).write.mode("errorifexists").parquet(target)
         return self.spark.read.schema(COMMIT_SCHEMA).parquet(target)
+
+    def reject_batches(self, offered: Ledger, batches: list) -> DataFrame:
+        """Commit, in one record, the rejection of the runs of several batch months.
+
+        A rejected run stores nothing, so consecutive rejections do not depend
+        on each other and can be committed at once. The maps are offered whole
+        in every run; the other tables offer that batch's rows.
+        """
+        attempt = uuid.uuid4().hex[:12]
+        months = F.array(*[F.lit(b) for b in batches])
+        frames = []
+        for pos, spec in enumerate(LOAD_ORDER, start=1):
+            df = offered.table(spec.name)
+            if spec.offered:
+                per = df.where(F.col("batch_month").isin(list(batches))).groupBy("batch_month").agg(
+                    F.count(F.lit(1)).alias("o"))
+                every = self.spark.range(1).select(F.explode(months).alias("batch_month"))
+                counts = every.join(per, "batch_month", "left")
+            else:
+                counts = df.agg(F.count(F.lit(1)).alias("o")).select(F.explode(months).alias("batch_month"), "o")
+            frames.append(counts.select(
+                F.date_format("batch_month", "yyyy-MM-dd").alias("load"), F.lit(attempt).alias("attempt"),
+                F.lit(pos).alias("position"), F.lit(spec.name).alias("table_name"),
+                F.coalesce(F.col("o"), F.lit(0)).cast("bigint").alias("offered"),
+                F.lit(0).cast("bigint").alias("inserted"), F.lit("rejected").alias("status"),
+                F.lit(None).cast("string").alias("folder")))
+        record = frames[0]
+        for f in frames[1:]:
+            record = record.unionByName(f)
+        target = f"{self.commits_folder}/rejected-{batches[0].isoformat()}-{attempt}"
+        record.coalesce(1).write.mode("errorifexists").parquet(target)
+        return self.spark.read.schema(COMMIT_SCHEMA).parquet(target)

@@ -1,11 +1,20 @@
 """Keep the stored monthly summary current as deliveries arrive.
 
-The stream reads delivery markers. For each micro-batch the summary as of
-the newest delivered batch is computed from the landed rows, compared with
-the stored mart, and only the cells that are new or changed (months restated
-by late transactions, players or rates) are appended as a new version of the
-append-only mart. A replayed micro-batch finds nothing changed and appends
-nothing, so a restart gives the same sink.
+The stream reads delivery markers; each micro-batch takes the deliveries it
+saw and:
+
+1. computes the summary changes they bring from the kept rows stored so far
+   (``summary_deltas``: new kept rows, stored transactions whose as-of rate
+   changes, stored transactions of newly delivered players);
+2. writes the changed cells as a version of the append-only summary, named
+   after the micro-batch;
+3. stores the new kept rows and commits the micro-batch in one record.
+
+Readers only see committed versions. A micro-batch replayed after a failure
+is skipped when committed, and otherwise recomputed from the same stored
+state and written again under the same version, so a restart gives the same
+sink. Each micro-batch costs in proportion to its delivery and the rows it
+touches, not to the whole history.
 """
 
 from __future__ import annotations
@@ -15,35 +24,67 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerlake.plans.history import summary_store
-from ledgerlake.plans.marts import monthly_summary
+from ledgerlake.plans.incremental import apply_deltas, summary_deltas
+from ledgerlake.sources.tables import Ledger
+from ledgerlake.sources.warehouse import RawWarehouse
 from ledgerlake.streaming.landing import MARKER_SCHEMA, landed_ledger, marker_folder
 
+SUMMARY_TABLES = ("currency_rates", "players", "deposits", "withdrawals", "games")
+
+
+class SummaryStreamState:
+    """The kept rows and the summary a summary stream maintains under ``root``."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.kept = RawWarehouse(spark, f"{root.rstrip('/')}/kept")
+        self.summary = summary_store(spark, f"{root.rstrip('/')}/summary")
+
+    def committed(self) -> set[str]:
+        return self.kept.committed_loads()
+
+    def current(self) -> DataFrame:
+        return self.summary.current(committed=self.committed())
+
+
+def epoch_label(epoch_id: int) -> str:
+    return f"{epoch_id:012d}"
+
+
+def apply_delivery(state: SummaryStreamState, landing_rows: Ledger, label: str) -> None:
+    """Fold one or more landed deliveries into the state, committing under ``label``."""
+    committed = state.committed()
+    if label in committed:
+        return
+    stored = state.kept.ledger()
+    deltas, new = summary_deltas(stored, landing_rows)
+    apply_deltas(state.summary, deltas, label, committed=committed)
+    state.kept.write(label, {t: new[t] for t in SUMMARY_TABLES},
+                     {t: landing_rows.table(t) for t in SUMMARY_TABLES}, "loaded")
+
 
-def start_summary_stream(spark: SparkSession, landing: str, sink: str, checkpoint: str,
+def start_summary_stream(spark: SparkSession, landing: str, root: str, checkpoint: str,
                          deliveries_per_trigger: int = 1, available_now: bool = True) -> StreamingQuery:
-    store = summary_store(spark, sink)
+    state = SummaryStreamState(spark, root)
     markers = (spark.readStream.schema(MARKER_SCHEMA).option("maxFilesPerTrigger", deliveries_per_trigger)
                .option("recursiveFileLookup", "true").parquet(marker_folder(landing)))
 
     def refresh(batch: DataFrame, epoch_id: int) -> None:
-        newest = batch.agg(F.max("batch_month").alias("b")).first()["b"]
-        if newest is None:
+        months = [r["batch_month"] for r in batch.select("batch_month").distinct().collect()]
+        if not months:
             return
-        target = monthly_summary(landed_ledger(spark, landing, through=newest))
-        changed = store.changed_rows(target)
-        if not changed.isEmpty():
-            store.append(changed)
+        landed = landed_ledger(spark, landing).where_offered(F.col("batch_month").isin(months))
+        apply_delivery(state, landed, epoch_label(epoch_id))
 
     writer = markers.writeStream.foreachBatch(refresh).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
-def run_summary_stream(spark: SparkSession, landing: str, sink: str, checkpoint: str,
+def run_summary_stream(spark: SparkSession, landing: str, root: str, checkpoint: str,
                        deliveries_per_trigger: int = 1) -> DataFrame:
     """Process every landed delivery, then return the current stored summary."""
-    query = start_summary_stream(spark, landing, sink, checkpoint, deliveries_per_trigger)
+    query = start_summary_stream(spark, landing, root, checkpoint, deliveries_per_trigger)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-    return summary_store(spark, sink).current()
+    return SummaryStreamState(spark, root).current()
