@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlake.plans.sql_common import kept_sql
 from ledgerlake.schemas import OFFER_ORDER, OFFERED_TABLES, SPECS
 from ledgerlake.sources.tables import Ledger
 
@@ -73,3 +74,36 @@ def ignored_player_changes(ledger: Ledger) -> DataFrame:
                           F.col("_kept_country").alias("kept_country"),
                           F.col("registration_type").alias("offered_type"),
                           F.col("_kept_registration_type").alias("kept_type"))
+
+
+# Reference SQL (DuckDB) stating what the audits return; tests compare with it.
+def _dedup_sql(table: str) -> str:
+    spec = SPECS[table]
+    key = ", ".join(spec.key)
+    values = [c for c in spec.data_columns if c not in spec.key]
+    same = " AND ".join(f"o.{c} IS NOT DISTINCT FROM k.{c}" for c in values)
+    on = " AND ".join(f"o.{c} = k.{c}" for c in spec.key)
+    return f"""SELECT '{table}' AS table_name, CAST(count(*) AS BIGINT) AS offered,
+  CAST(count(*) FILTER (WHERE rn = 1) AS BIGINT) AS kept,
+  CAST(count(*) FILTER (WHERE rn > 1 AND same) AS BIGINT) AS same_values,
+  CAST(count(*) FILTER (WHERE rn > 1 AND NOT same) AS BIGINT) AS changed_values
+FROM (SELECT row_number() OVER (PARTITION BY {', '.join('o.' + c for c in spec.key)}
+                                ORDER BY o.batch_month, o.line_no) AS rn, {same} AS same
+      FROM {table} o JOIN ({kept_sql(table, key)}) k ON {on})"""
+
+
+DEDUP_REPORT_SQL = "\nUNION ALL ".join(_dedup_sql(t) for t in OFFERED_TABLES)
+
+LATE_ARRIVALS_SQL = "\nUNION ALL ".join(
+    f"SELECT '{t}' AS table_name, batch_month, CAST(count(*) AS BIGINT) AS rows, "
+    f"CAST(count(*) FILTER (WHERE {SPECS[t].own_date} < "
+    f"CAST(date_trunc('month', batch_month) - INTERVAL 1 MONTH AS DATE)) AS BIGINT) AS late_rows "
+    f"FROM {t} GROUP BY batch_month" for t in OFFERED_TABLES)
+
+IGNORED_PLAYER_CHANGES_SQL = f"""WITH kept AS ({kept_sql('players')}),
+lines AS (SELECT DISTINCT id, registration_date, registration_type, country, batch_month, line_no FROM players)
+SELECT l.id, l.batch_month, l.line_no, l.country AS offered_country, k.country AS kept_country,
+       l.registration_type AS offered_type, k.registration_type AS kept_type
+FROM lines l JOIN kept k ON l.id = k.id
+WHERE l.registration_date IS DISTINCT FROM k.registration_date
+   OR l.registration_type IS DISTINCT FROM k.registration_type OR l.country IS DISTINCT FROM k.country"""

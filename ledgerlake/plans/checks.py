@@ -23,6 +23,7 @@ from ledgerlake.operators.quality import (
 )
 from ledgerlake.plans import staging
 from ledgerlake.plans.marts import monthly_summary
+from ledgerlake.plans.sql_common import kept_ctes, summary_ctes
 from ledgerlake.schemas import ACCEPTED_COUNTRIES, ACCEPTED_CURRENCIES, ACCEPTED_TIERS, OFFERED_TABLES
 from ledgerlake.sources.tables import Ledger
 
@@ -208,3 +209,112 @@ def run_checks(ledger: Ledger, summary: DataFrame | None = None) -> DataFrame:
     out = _union_all(frames)
     status = F.when(F.col("failures") == 0, F.lit("pass")).otherwise(F.lit("fail"))
     return out.select("model", "column_name", "check", "failures", status.alias("status"))
+
+
+# Reference SQL (DuckDB) stating what the checks return; tests compare with it.
+def _in_list(values) -> str:
+    return ", ".join(f"'{v}'" for v in values)
+
+
+CHECK_NOT_NULL_SQL = f"""WITH {kept_ctes()}
+SELECT 'id' AS column_name, id FROM kept_players WHERE id IS NULL
+UNION ALL SELECT 'country', id FROM kept_players WHERE country IS NULL
+UNION ALL SELECT 'registration_type', id FROM kept_players WHERE registration_type IS NULL"""
+
+CHECK_UNIQUE_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, id, CAST(count(*) AS BIGINT) AS n FROM {t} WHERE id IS NOT NULL "
+    f"GROUP BY id HAVING count(*) > 1" for t in ("deposits", "withdrawals", "games"))
+
+_ACCEPTED_USES = (
+    ("stg_players", "country", "kept_players", ACCEPTED_COUNTRIES),
+    ("stg_players", "registration_type", "kept_players", ACCEPTED_TIERS),
+    ("stg_currency_rates", "currency", "kept_rates", ACCEPTED_CURRENCIES),
+    ("stg_deposits", "currency", "kept_deposits", ACCEPTED_CURRENCIES),
+    ("monthly_summary", "country", "summary", ACCEPTED_COUNTRIES),
+)
+CHECK_ACCEPTED_VALUES_SQL = f"WITH {summary_ctes()}\n" + "\nUNION ALL ".join(
+    f"SELECT '{m}' AS model, '{c}' AS column_name, {c} AS value, CAST(count(*) AS BIGINT) AS n FROM {rel} "
+    f"WHERE {c} IS NOT NULL AND {c} NOT IN ({_in_list(v)}) GROUP BY {c}" for m, c, rel, v in _ACCEPTED_USES)
+
+_RELATIONSHIP_USES = (
+    ("games_map", "provider_id", "games_map", "providers_map"),
+    ("deposits", "player_id", "kept_deposits", "kept_players"),
+    ("deposits", "provider_id", "kept_deposits", "providers_map"),
+    ("withdrawals", "player_id", "kept_withdrawals", "kept_players"),
+    ("games", "player_id", "kept_games", "kept_players"),
+    ("games", "game_id", "kept_games", "games_map"),
+)
+CHECK_RELATIONSHIPS_SQL = f"WITH {kept_ctes()}\n" + "\nUNION ALL ".join(
+    f"SELECT '{m}' AS model, '{c}' AS column_name, id, {c} AS value FROM {child} c "
+    f"WHERE {c} IS NOT NULL AND NOT EXISTS (SELECT 1 FROM {parent} p WHERE p.id = c.{c})"
+    for m, c, child, parent in _RELATIONSHIP_USES)
+
+CHECK_NON_NEGATIVE_SQL = f"WITH {summary_ctes()}\n" + "\nUNION ALL ".join(
+    f"SELECT month, country, '{c}' AS column_name, {c} AS value FROM summary WHERE {c} < 0" for c in TOTAL_COLUMNS)
+
+CHECK_UNIQUE_GRAIN_SQL = (f"WITH {summary_ctes()}\nSELECT month, country, CAST(count(*) AS BIGINT) AS n "
+                          "FROM summary GROUP BY month, country HAVING count(*) > 1")
+
+DUPLICATE_GROUPS_SQL = ("SELECT date, currency, CAST(count(*) AS BIGINT) AS n FROM currency_rates "
+                        "GROUP BY date, currency HAVING count(*) > 1")
+
+REPEATED_LINES_SQL = "\nUNION ALL ".join(
+    f"SELECT '{t}' AS table_name, batch_month, line_no, CAST(count(*) AS BIGINT) AS n FROM {t} "
+    "GROUP BY batch_month, line_no HAVING count(*) > 1" for t in OFFERED_TABLES)
+
+
+def _suite_sql() -> str:
+    rows = []
+
+    def add(model, column, check, failures):
+        rows.append(f"SELECT '{model}' AS model, '{column}' AS column_name, '{check}' AS \"check\", "
+                    f"CAST(({failures}) AS BIGINT) AS failures")
+
+    def not_null(model, rel, c):
+        add(model, c, "not_null", f"SELECT count(*) FROM {rel} WHERE {c} IS NULL")
+
+    def unique(model, rel):
+        add(model, "id", "unique",
+            f"SELECT count(*) FROM (SELECT id FROM {rel} WHERE id IS NOT NULL GROUP BY id HAVING count(*) > 1)")
+
+    def accepted(model, rel, c, values):
+        add(model, c, "accepted_values",
+            f"SELECT count(DISTINCT {c}) FROM {rel} WHERE {c} IS NOT NULL AND {c} NOT IN ({_in_list(values)})")
+
+    def rel(model, child, c, parent):
+        add(model, c, "relationships", f"SELECT count(*) FROM {child} c WHERE {c} IS NOT NULL AND NOT EXISTS "
+                                       f"(SELECT 1 FROM {parent} p WHERE p.id = c.{c})")
+
+    for c in ("id", "country", "registration_type"):
+        not_null("stg_players", "kept_players", c)
+    unique("stg_players", "kept_players")
+    accepted("stg_players", "kept_players", "country", ACCEPTED_COUNTRIES)
+    accepted("stg_players", "kept_players", "registration_type", ACCEPTED_TIERS)
+    for model, table in (("stg_providers_map", "providers_map"), ("stg_games_map", "games_map")):
+        not_null(model, table, "id")
+        unique(model, table)
+    rel("stg_games_map", "games_map", "provider_id", "providers_map")
+    not_null("stg_currency_rates", "kept_rates", "rate_to_usd")
+    accepted("stg_currency_rates", "kept_rates", "currency", ACCEPTED_CURRENCIES)
+    for model, kind in (("stg_deposits", "deposit"), ("stg_withdrawals", "withdrawal"), ("stg_games", "bet")):
+        staged = f"(SELECT * FROM conv WHERE kind = '{kind}')"
+        not_null(model, staged, "id")
+        not_null(model, staged, "amount_usd")
+        unique(model, staged)
+        rel(model, staged, "player_id", "kept_players")
+    accepted("stg_deposits", "(SELECT * FROM conv WHERE kind = 'deposit')", "currency", ACCEPTED_CURRENCIES)
+    rel("stg_deposits", "(SELECT * FROM conv WHERE kind = 'deposit')", "provider_id", "providers_map")
+    rel("stg_games", "(SELECT * FROM conv WHERE kind = 'bet')", "game_id", "games_map")
+    for c in ("month", "country", *TOTAL_COLUMNS):
+        not_null("monthly_summary", "summary", c)
+    accepted("monthly_summary", "summary", "country", ACCEPTED_COUNTRIES)
+    for c in TOTAL_COLUMNS:
+        add("monthly_summary", c, "non_negative", f"SELECT count(*) FROM summary WHERE {c} < 0")
+    add("monthly_summary", "month,country", "unique_grain",
+        "SELECT count(*) FROM (SELECT 1 FROM summary GROUP BY month, country HAVING count(*) > 1)")
+    body = "\nUNION ALL ".join(rows)
+    return (f"WITH {summary_ctes()},\nsuite AS ({body})\n"
+            "SELECT *, CASE WHEN failures = 0 THEN 'pass' ELSE 'fail' END AS status FROM suite")
+
+
+RUN_CHECKS_SQL = _suite_sql()

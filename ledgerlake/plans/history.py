@@ -31,6 +31,7 @@ from ledgerlake.operators.dedup import first_offered
 from ledgerlake.operators.sizing import broadcast_if_small
 from ledgerlake.plans.marts import KINDS, finish_measures, monthly_summary
 from ledgerlake.plans.staging import kept_transactions
+from ledgerlake.plans.sql_common import USD_CENTS_SQL, kept_ctes, measures_sql, summary_ctes
 from ledgerlake.plans.incremental import apply_deltas, summary_deltas
 from ledgerlake.schemas import OFFER_ORDER, OFFERED_TABLES, SPECS
 from ledgerlake.sources.mart_store import VersionedMart, new_version
@@ -213,3 +214,39 @@ def incremental_summary_refresh(spark, ledger: Ledger, root: str,
     deltas, _ = summary_deltas(stored, later)
     apply_deltas(store, deltas, new_version())
     return store.current()
+
+
+# Reference SQL (DuckDB) stating what the history queries return; tests compare with it.
+SUMMARY_AS_OF_BATCH_SQL = (f"WITH {summary_ctes(f'batch_month <= DATE {AS_OF_BATCH.isoformat()!r}')}\n"
+                           "SELECT * FROM summary")
+
+
+def _restated_cells_sql() -> str:
+    runs = " UNION ".join(f"SELECT batch_month AS run FROM {t}" for t in OFFERED_TABLES)
+    measures = ("total_deposits_usd", "total_withdrawals_usd", "total_bets_usd", "net_usd", "deposits_cnt",
+                "withdrawals_cnt", "bets_cnt")
+    differs = " OR ".join(f"a.{m} IS DISTINCT FROM b.{m}" for m in measures)
+    return f"""WITH {kept_ctes()},
+runs AS (SELECT run, lag(run) OVER (ORDER BY run) AS prev FROM ({runs})),
+txn AS (
+  SELECT 'deposit' AS kind, player_id, deposit_date AS txn_date, amount, currency, batch_month AS kb FROM kept_deposits
+  UNION ALL SELECT 'withdrawal', player_id, withdrawal_date, amount, currency, batch_month FROM kept_withdrawals
+  UNION ALL SELECT 'bet', player_id, game_date, amount, currency, batch_month FROM kept_games),
+txn_runs AS (SELECT r.run, t.* FROM txn t JOIN runs r ON t.kb <= r.run),
+rate_runs AS (SELECT r.run, k.date, k.currency, k.rate_to_usd FROM kept_rates k JOIN runs r ON k.batch_month <= r.run),
+conv AS (
+  SELECT t.run, t.kind, t.player_id, t.txn_date, {USD_CENTS_SQL} AS amount_usd
+  FROM txn_runs t ASOF LEFT JOIN rate_runs r ON t.run = r.run AND t.currency = r.currency AND t.txn_date >= r.date),
+joined AS (
+  SELECT c.run, c.kind, CAST(date_trunc('month', c.txn_date) AS DATE) AS month, p.country, c.amount_usd
+  FROM conv c JOIN kept_players p ON p.id = c.player_id AND p.batch_month <= c.run),
+s AS (SELECT run, month, country, {measures_sql()} FROM joined GROUP BY run, month, country)
+SELECT b.run AS batch_month, b.month, b.country,
+       CASE WHEN a.month IS NULL THEN 'new' ELSE 'changed' END AS change,
+       a.net_usd AS net_usd_before, b.net_usd AS net_usd_after
+FROM s b JOIN runs r ON b.run = r.run AND r.prev IS NOT NULL
+LEFT JOIN s a ON a.run = r.prev AND a.month = b.month AND a.country IS NOT DISTINCT FROM b.country
+WHERE b.month < r.prev AND (a.month IS NULL OR {differs})"""
+
+
+RESTATED_CELLS_SQL = _restated_cells_sql()

@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.operators.dedup import insert_if_absent
-from ledgerlake.plans.validation import candidates, foreign_key_orphans, row_rule_violations
+from ledgerlake.plans.sql_common import kept_sql
+from ledgerlake.plans.validation import LOAD_VIOLATIONS_SQL, candidates, foreign_key_orphans, row_rule_violations
 from ledgerlake.schemas import LOAD_ORDER, MAP_TABLES, OFFERED_TABLES, SPECS
 from ledgerlake.sources.tables import Ledger
 from ledgerlake.sources.warehouse import RawWarehouse
@@ -155,3 +156,29 @@ def create_raw_tables(spark: SparkSession, offered: Ledger, root: str, namespace
         rows += [(spec.name, f.name, i, f.dataType.simpleString()) for i, f in enumerate(created.fields, start=1)]
     # The catalog listing: a few dozen rows of metadata.
     return spark.createDataFrame(rows, "table_name string, column_name string, position int, data_type string")
+
+
+# Reference SQL (DuckDB) stating what the loads return; tests compare with it.
+INSERT_IF_ABSENT_SQL = kept_sql("games")
+INSERT_IF_ABSENT_COMPOSITE_SQL = (f"SELECT date, currency, rate_to_usd, batch_month, line_no "
+                                  f"FROM ({kept_sql('currency_rates', 'date, currency')})")
+INSERT_IF_ABSENT_PLAYERS_SQL = kept_sql("players")
+APPEND_NEW_BATCHES_SQL = (f"SELECT * FROM ({kept_sql('deposits')}) "
+                          f"WHERE batch_month > DATE '{APPEND_CUTOFF.isoformat()}'")
+
+
+def _load_raw_sql(second_run: bool) -> str:
+    counts = "\nUNION ALL ".join(
+        f"SELECT {i} AS position, '{s.name}' AS table_name, (SELECT count(*) FROM {s.name}) AS offered, "
+        f"(SELECT count(*) FROM ({kept_sql(s.name, ', '.join(s.key)) if s.offered else s.name})) AS kept"
+        for i, s in enumerate(LOAD_ORDER, start=1))
+    inserted = "0" if second_run else "CASE WHEN bad THEN 0 ELSE kept END"
+    return f"""WITH counts AS ({counts}),
+verdict AS (SELECT EXISTS (SELECT 1 FROM ({LOAD_VIOLATIONS_SQL})) AS bad)
+SELECT table_name, CAST(offered AS BIGINT) AS offered, CAST({inserted} AS BIGINT) AS inserted,
+       CASE WHEN bad THEN 'rejected' ELSE 'loaded' END AS status
+FROM counts, verdict"""
+
+
+LOAD_RAW_SQL = _load_raw_sql(second_run=False)
+RELOAD_SAME_BATCHES_SQL = _load_raw_sql(second_run=True)

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.money import USD_ROW, USD_TOTAL, month_start, zero_if_null
-from ledgerlake.plans.sql_common import SUMMARY_CTES, summary_grain_sql
+from ledgerlake.plans.sql_common import SUMMARY_CTES, conv_ctes, summary_grain_sql
 from ledgerlake.plans.staging import converted_transactions, kept_players, tag_transactions
 from ledgerlake.sources.tables import Ledger
 
@@ -121,3 +121,6 @@ def monthly_summary_by_currency(ledger: Ledger) -> DataFrame:
 MONTHLY_SUMMARY_SQL = f"WITH {SUMMARY_CTES}\nSELECT * FROM summary"
 MONTHLY_SUMMARY_BY_PROVIDER_SQL = summary_grain_sql("provider_id")
 MONTHLY_SUMMARY_BY_CURRENCY_SQL = summary_grain_sql("currency")
+UNION_TRANSACTIONS_SQL = (f"WITH {conv_ctes()}\nSELECT kind, CAST(date_trunc('month', txn_date) AS DATE) AS month, "
+                          "player_id, amount_usd FROM conv")
+JOIN_PLAYER_COUNTRY_SQL = f"WITH {SUMMARY_CTES}\nSELECT kind, id, month, country, amount_usd FROM joined"

@@ -9,8 +9,11 @@ from pyspark.sql import functions as F
 
 from ledgerlake.operators.dedup import first_offered
 from ledgerlake.plans import marts, reports, staging
-from ledgerlake.plans.checks import run_checks
+from ledgerlake.plans.checks import RUN_CHECKS_SQL, run_checks
 from ledgerlake.plans.loading import load
+from ledgerlake.plans.reports import SUMMARY_ORDERED_SQL
+from ledgerlake.plans.sql_common import summary_ctes
+from ledgerlake.plans.validation import LOAD_VIOLATIONS_SQL
 from ledgerlake.schemas import SPECS
 from ledgerlake.sources.report_store import ReportStore
 from ledgerlake.sources.tables import Ledger
@@ -96,3 +99,24 @@ def monthly_etl_run(spark: SparkSession, offered: Ledger, root: str, label: str
                 status["reports"] = "failed"
     rows = [(stage, status[stage]) for stage in ("load", "models", "checks", "reports")]
     return spark.createDataFrame(rows, "stage string, status string")
+
+
+# Reference SQL (DuckDB) stating what the job returns; tests compare with it.
+_MODEL_RELATIONS = {
+    "stg_players": "kept_players", "stg_providers_map": "providers_map", "stg_games_map": "games_map",
+    "stg_currency_rates": "kept_rates", "stg_deposits": "kept_deposits", "stg_withdrawals": "kept_withdrawals",
+    "stg_games": "kept_games", "monthly_summary": "summary",
+}
+BUILD_MODELS_SQL = f"WITH {summary_ctes()}\n" + "\nUNION ALL ".join(
+    f"SELECT '{v}' AS view_name, CAST(count(*) AS BIGINT) AS row_count FROM {rel}"
+    for v, rel in _MODEL_RELATIONS.items())
+
+MONTHLY_ETL_RUN_SQL = f"""WITH verdict AS (
+  SELECT EXISTS (SELECT 1 FROM ({LOAD_VIOLATIONS_SQL})) AS bad,
+         EXISTS (SELECT 1 FROM ({RUN_CHECKS_SQL}) WHERE status <> 'pass') AS failing,
+         EXISTS (SELECT 1 FROM ({SUMMARY_ORDERED_SQL})) AS has_rows)
+SELECT 'load' AS stage, CASE WHEN bad THEN 'failed' ELSE 'ok' END AS status FROM verdict
+UNION ALL SELECT 'models', CASE WHEN bad THEN 'skipped' ELSE 'ok' END FROM verdict
+UNION ALL SELECT 'checks', CASE WHEN bad THEN 'skipped' WHEN failing THEN 'failed' ELSE 'ok' END FROM verdict
+UNION ALL SELECT 'reports', CASE WHEN bad OR failing THEN 'skipped' WHEN has_rows THEN 'ok' ELSE 'failed' END
+FROM verdict"""

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ledgerlake.operators.asof import asof_join, daily_fill, series_span
 from ledgerlake.operators.dedup import first_offered
 from ledgerlake.plans import staging
+from ledgerlake.plans.sql_common import conv_ctes, kept_ctes
 from ledgerlake.schemas import OFFER_ORDER
 from ledgerlake.sources.tables import Ledger
 
@@ -75,3 +76,35 @@ def ignored_rate_offers(ledger: Ledger) -> DataFrame:
     return lost.select("date", "currency", "batch_month", "line_no", F.col("rate_to_usd").alias("offered_rate"),
                        "kept_rate")
 
+
+
+# Reference SQL (DuckDB) stating what the rate queries return; tests compare with it.
+ASOF_RATE_JOIN_SQL = f"WITH {conv_ctes()}\nSELECT kind, id, txn_date, currency, rate_date, rate_to_usd FROM conv"
+
+LATEST_RATE_SQL = f"""WITH {kept_ctes()},
+best AS (SELECT currency, max(date) AS date FROM kept_rates
+         WHERE date <= DATE '{LATEST_RATE_CUTOFF.isoformat()}' GROUP BY currency)
+SELECT k.currency, k.date, k.rate_to_usd FROM kept_rates k JOIN best b ON k.currency = b.currency AND k.date = b.date"""
+
+EFFECTIVE_RATE_BY_DAY_SQL = f"""WITH {kept_ctes()},
+spans AS (SELECT currency, min(date) AS lo, (SELECT max(date) FROM kept_rates) AS hi FROM kept_rates GROUP BY currency),
+days AS (SELECT currency, CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) AS day FROM spans)
+SELECT d.currency, d.day, r.date AS rate_date, r.rate_to_usd
+FROM days d ASOF LEFT JOIN kept_rates r ON d.currency = r.currency AND d.day >= r.date"""
+
+RATE_GAPS_SQL = f"""WITH {kept_ctes()},
+nexts AS (SELECT currency, date, lead(date) OVER (PARTITION BY currency ORDER BY date) AS nxt FROM kept_rates)
+SELECT currency, date + 1 AS gap_start, nxt - 1 AS gap_end, CAST(nxt - date - 1 AS INTEGER) AS days
+FROM nexts WHERE nxt - date > 1"""
+
+UNCONVERTED_TRANSACTIONS_SQL = f"""WITH {conv_ctes()}
+SELECT kind, id, txn_date, currency, amount,
+  CASE WHEN rate_date IS NULL THEN 'no_rate' WHEN rate_to_usd IS NULL THEN 'null_rate'
+       WHEN rate_to_usd = 0 THEN 'zero_rate' WHEN amount IS NULL THEN 'null_amount' END AS reason
+FROM conv WHERE amount_usd IS NULL"""
+
+IGNORED_RATE_OFFERS_SQL = f"""WITH {kept_ctes()},
+lines AS (SELECT DISTINCT date, currency, rate_to_usd, batch_month, line_no FROM currency_rates)
+SELECT l.date, l.currency, l.batch_month, l.line_no, l.rate_to_usd AS offered_rate, k.rate_to_usd AS kept_rate
+FROM lines l JOIN kept_rates k ON l.date = k.date AND l.currency = k.currency
+WHERE NOT (l.batch_month = k.batch_month AND l.line_no = k.line_no)"""

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.functions.money import USD_TOTAL
 from ledgerlake.operators.ordering import ordered_position
+from ledgerlake.plans.sql_common import SUMMARY_CTES
 
 TOTALS = ("total_deposits_usd", "total_withdrawals_usd", "total_bets_usd")
 
@@ -72,3 +73,31 @@ def require_non_empty(summary: DataFrame) -> DataFrame:
     """One row: the mart's row count and whether reports may be written from it."""
     counted = summary.agg(F.count(F.lit(1)).cast("bigint").alias("summary_rows"))
     return counted.select("summary_rows", (F.col("summary_rows") > 0).alias("reports_allowed"))
+
+
+# Reference SQL (DuckDB) stating what the reports return; tests compare with it.
+def _over_summary(select: str) -> str:
+    return f"WITH {SUMMARY_CTES}\n{select}"
+
+
+_SUMS = ", ".join(f"CAST(sum({c}) AS DECIMAL(38,2)) AS {c}" for c in TOTALS)
+MONTHLY_DYNAMICS_SQL = _over_summary(
+    f"SELECT CAST(row_number() OVER (ORDER BY month) AS BIGINT) AS position, month, {_SUMS} "
+    "FROM summary GROUP BY month")
+BY_COUNTRY_SQL = _over_summary(f"SELECT country, {_SUMS} FROM summary WHERE country IS NOT NULL GROUP BY country")
+COUNTRY_CARD_SQL = _over_summary(
+    "SELECT country, CAST(sum(total_deposits_usd) AS DECIMAL(38,2)) AS deposits, "
+    "CAST(sum(total_withdrawals_usd) AS DECIMAL(38,2)) AS withdrawals, "
+    "CAST(sum(total_bets_usd) AS DECIMAL(38,2)) AS bets FROM summary GROUP BY country")
+MONTHLY_CARD_SQL = _over_summary(f"SELECT month, {', '.join(TOTALS)} FROM summary")
+RANK_COUNTRIES_SQL = _over_summary(
+    f"SELECT CAST(rank() OVER (ORDER BY total_deposits_usd DESC) AS BIGINT) AS rank, country, total_deposits_usd "
+    f"FROM (SELECT country, {_SUMS} FROM summary WHERE country IS NOT NULL GROUP BY country)")
+SUMMARY_ORDERED_SQL = _over_summary(
+    "SELECT CAST(row_number() OVER (ORDER BY month, country NULLS LAST) AS BIGINT) AS position, * FROM summary")
+SUMMARY_PREVIEW_SQL = _over_summary(
+    "SELECT * FROM (SELECT CAST(row_number() OVER (ORDER BY month, country NULLS LAST) AS BIGINT) AS position, * "
+    "FROM summary) WHERE position <= 20")
+SUMMARY_PROBE_SQL = _over_summary("SELECT CAST(1 AS INTEGER) AS probe FROM (SELECT count(*) FROM summary)")
+REQUIRE_NON_EMPTY_SQL = _over_summary(
+    "SELECT CAST(count(*) AS BIGINT) AS summary_rows, count(*) > 0 AS reports_allowed FROM summary")

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from ledgerlake.functions.money import USD_ROW, month_start, usd_amount
 from ledgerlake.operators.asof import asof_join
 from ledgerlake.operators.dedup import first_offered
+from ledgerlake.plans.sql_common import conv_ctes, kept_ctes
 from ledgerlake.schemas import OFFER_ORDER, SPECS, TRANSACTION_KINDS
 from ledgerlake.sources.tables import Ledger
 
@@ -124,3 +125,21 @@ def tag_transactions(ledger: Ledger) -> DataFrame:
     conv = converted_transactions(ledger, columns=("id", "player_id", "txn_date", "amount", "currency"))
     return conv.select("kind", "id", month_start("txn_date").alias("month"), "player_id",
                        F.col("amount_usd").cast(USD_ROW))
+
+
+# Reference SQL (DuckDB) stating what the staging models return; tests compare with it.
+def _staged_sql(kind: str, extra: str = "") -> str:
+    return (f"WITH {conv_ctes()}\nSELECT id, player_id, txn_date, provider_id, amount, currency, rate_to_usd, "
+            f"amount_usd{extra} FROM conv WHERE kind = '{kind}'")
+
+
+STG_DEPOSITS_SQL = _staged_sql("deposit")
+STG_WITHDRAWALS_SQL = _staged_sql("withdrawal")
+STG_GAMES_SQL = _staged_sql("bet", ", game_id")
+STG_PLAYERS_SQL = (f"WITH {kept_ctes()}\n"
+                   "SELECT id, registration_date, registration_type, country FROM kept_players")
+STG_PROVIDERS_MAP_SQL = "SELECT id, provider_name FROM providers_map"
+STG_GAMES_MAP_SQL = "SELECT id, game_name, provider_id FROM games_map"
+STG_CURRENCY_RATES_SQL = f"WITH {kept_ctes()}\nSELECT date, currency, rate_to_usd FROM kept_rates"
+TAG_TRANSACTIONS_SQL = (f"WITH {conv_ctes()}\nSELECT kind, id, CAST(date_trunc('month', txn_date) AS DATE) AS month, "
+                        "player_id, amount_usd FROM conv")

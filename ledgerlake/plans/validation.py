@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.operators.dedup import anti_join, first_offered
+from ledgerlake.plans.sql_common import kept_sql
 from ledgerlake.schemas import LOAD_ORDER, SPECS
 from ledgerlake.sources.tables import Ledger
 
@@ -128,3 +129,54 @@ def load_report(ledger: Ledger) -> DataFrame:
     """Rows offered per table, every repeat and re-offer included."""
     return _union_all([ledger.table(s.name).agg(F.count(F.lit(1)).cast("bigint").alias("offered")).select(
         F.lit(s.name).alias("table_name"), "offered") for s in LOAD_ORDER])
+
+
+# Reference SQL (DuckDB) stating what the load checks return; tests compare with it.
+def _kept_relation(table: str) -> str:
+    spec = SPECS[table]
+    return f"({kept_sql(table, ', '.join(spec.key))})" if spec.offered else table
+
+
+ENFORCE_NOT_NULL_SQL = "\nUNION ALL ".join(
+    f"SELECT '{s.name}' AS table_name, '{c}' AS column_name, "
+    f"CAST(count(*) FILTER (WHERE {c} IS NULL) AS BIGINT) AS null_rows FROM {s.name}"
+    for s in LOAD_ORDER for c in s.data_columns)
+
+ENFORCE_STRING_LIMITS_SQL = "\nUNION ALL ".join(
+    f"SELECT '{s.name}' AS table_name, '{c}' AS column_name, {c} AS value, CAST(length({c}) AS INTEGER) AS length, "
+    f"CAST(count(*) AS BIGINT) AS n FROM {s.name} WHERE length({c}) > {n} GROUP BY {c}"
+    for s in LOAD_ORDER for c, n in s.limits.items())
+
+
+def _orphans_sql() -> str:
+    parts = []
+    for s in LOAD_ORDER:
+        for fk in s.foreign_keys:
+            bm, ln = ("batch_month", "line_no") if s.offered else ("CAST(NULL AS DATE)", "CAST(NULL AS BIGINT)")
+            parts.append(
+                f"SELECT '{s.name}' AS table_name, '{fk.column}' AS column_name, c.id, {bm} AS batch_month, "
+                f"{ln} AS line_no, c.{fk.column} AS value FROM {_kept_relation(s.name)} c "
+                f"WHERE c.{fk.column} IS NOT NULL AND NOT EXISTS "
+                f"(SELECT 1 FROM {_kept_relation(fk.parent)} p WHERE p.{fk.parent_column} = c.{fk.column})")
+    return "\nUNION ALL ".join(parts)
+
+
+ENFORCE_FOREIGN_KEYS_SQL = f"SELECT table_name, column_name, id, value FROM ({_orphans_sql()})"
+
+
+def _row_rules_sql() -> str:
+    parts = []
+    for s in LOAD_ORDER:
+        ident = "id" if "id" in s.column_names else "CAST(NULL AS BIGINT)"
+        bm, ln = ("batch_month", "line_no") if s.offered else ("CAST(NULL AS DATE)", "CAST(NULL AS BIGINT)")
+        row = f"SELECT '{s.name}' AS table_name, {ident} AS id, {bm} AS batch_month, {ln} AS line_no"
+        parts += [f"{row}, 'not_null:{c}' AS rule FROM {s.name} WHERE {c} IS NULL" for c in s.data_columns]
+        parts += [f"{row}, 'too_long:{c}' AS rule FROM {s.name} WHERE length({c}) > {n}" for c, n in s.limits.items()]
+    return "\nUNION ALL ".join(parts)
+
+
+LOAD_VIOLATIONS_SQL = f"""SELECT DISTINCT * FROM ({_row_rules_sql()}
+UNION ALL SELECT table_name, id, batch_month, line_no, 'foreign_key:' || column_name AS rule FROM ({_orphans_sql()}))"""
+
+LOAD_REPORT_SQL = "\nUNION ALL ".join(
+    f"SELECT '{s.name}' AS table_name, CAST(count(*) AS BIGINT) AS offered FROM {s.name}" for s in LOAD_ORDER)

@@ -27,6 +27,7 @@ def read_csv_text(spark: SparkSession, path: str, n_fields: int, multi_line: boo
     schema = ", ".join(f"f{i} string" for i in range(1, n_fields + 1))
     df = (spark.read.schema(schema).option("header", True).option("escape", '"').option("mode", "FAILFAST")
           .option("nullValue", _NO_NULL_TEXT).option("multiLine", multi_line).option("encoding", "UTF-8")
+          .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
           .csv(path))
     return df.select(*[F.coalesce(F.col(f"f{i}"), F.lit("")).alias(f"f{i}") for i in range(1, n_fields + 1)])
 
@@ -67,7 +68,13 @@ def typed_ingest(spark: SparkSession, path: str, table: str = "games", multi_lin
 
 
 def write_csv_exports(tables: dict[str, DataFrame], folder: str) -> None:
-    """Write each table as ``<folder>/<table>.csv`` in the export dialect (header, doubled quotes)."""
+    """Write each table as ``<folder>/<table>.csv`` in the export dialect (header, doubled quotes).
+
+    Blanks around values are data (`` FR`` is not ``FR``), so the writer's
+    default trimming is turned off.
+    """
     for name, df in tables.items():
         (df.select(*SPECS[name].column_names).write.mode("errorifexists").option("header", True)
-         .option("escape", '"').option("encoding", "UTF-8").csv(f"{folder.rstrip('/')}/{name}.csv"))
+         .option("escape", '"').option("encoding", "UTF-8")
+         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+         .csv(f"{folder.rstrip('/')}/{name}.csv"))
