@@ -74,14 +74,15 @@ def daily_fill(right: DataFrame, by: Sequence[str], on: str, values: Sequence[st
 
 def asof_join(left: DataFrame, right: DataFrame, by: Sequence[str], left_on: str, right_on: str,
               values: Sequence[str], date_col: str = "rate_date",
-              broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+              broadcast_rows: int = DEFAULT_BROADCAST_ROWS, span: SeriesSpan | None = None) -> DataFrame:
     """``left`` plus ``date_col`` (the matched right date) and the right ``values``.
 
     The row count and order of columns of ``left`` are kept; right values are
-    appended. ``right`` must be unique on (``by``, ``right_on``).
+    appended. ``right`` must be unique on (``by``, ``right_on``). ``span`` may
+    pass the right side's ``series_span`` when the caller already has it.
     """
     by = list(by)
-    span = series_span(right, by, right_on)
+    span = series_span(right, by, right_on) if span is None else span
     if span.last_date is None:
         nulls = [F.lit(None).cast("date").alias(date_col)]
         nulls += [F.lit(None).cast(right.schema[v].dataType).alias(v) for v in values]

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.money import month_start, usd_amount
-from ledgerlake.operators.asof import asof_join
+from ledgerlake.operators.asof import SeriesSpan, asof_join
 from ledgerlake.operators.dedup import insert_if_absent
 from ledgerlake.operators.sizing import broadcast_if_small
 from ledgerlake.plans.marts import KINDS, finish_measures
@@ -50,24 +50,38 @@ def _transactions(tables: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def changed_rate_days(old_rates: DataFrame, new_rates: DataFrame):
+def rate_spans(old_rates: DataFrame, new_rates: DataFrame) -> tuple[SeriesSpan, SeriesSpan, bool]:
+    """The ``series_span`` of the stored rates and of stored plus new rates, from one small
+    aggregate (one row per currency and side), and whether any new rate exists."""
+    sides = old_rates.select("currency", "date", F.lit(False).alias("is_new")).unionByName(
+        new_rates.select("currency", "date", F.lit(True).alias("is_new")))
+    bounds = sides.where(F.col("date").isNotNull()).groupBy("currency", "is_new").agg(
+        F.min("date").alias("lo"), F.max("date").alias("hi")).collect()
+
+    def span(rows) -> SeriesSpan:
+        if not rows:
+            return SeriesSpan(0, None, 0)
+        lo = {}
+        for r in rows:
+            lo[r["currency"]] = min(lo.get(r["currency"], r["lo"]), r["lo"])
+        last = max(r["hi"] for r in rows)
+        return SeriesSpan(len(lo), last, sum((last - d).days + 1 for d in lo.values()))
+
+    return span([r for r in bounds if not r["is_new"]]), span(bounds), any(r["is_new"] for r in bounds)
+
+
+def changed_rate_days(old_rates: DataFrame, new_rates: DataFrame, last) -> DataFrame:
     """(currency, day) whose as-of rate differs once ``new_rates`` join ``old_rates``.
 
-    Returns (days, last rate date overall, row count). Days after the last
-    rate date are looked up on that date, as the as-of join does.
+    ``last`` is the last rate date of both together; days after it are looked
+    up on it, as the as-of join does.
     """
     both = old_rates.select("date", "currency", F.lit(False).alias("is_new")).unionByName(
         new_rates.select("date", "currency", F.lit(True).alias("is_new")))
-    stats = both.agg(F.max("date").alias("last")).first()
-    last = stats["last"]
-    if last is None:
-        return None, None, 0
     nxt = F.lead("date").over(Window.partitionBy("currency").orderBy("date"))
     windows = both.withColumn("_next", nxt).where("is_new").select(
         "currency", F.col("date").alias("start"), F.coalesce(F.date_sub("_next", 1), F.lit(last)).alias("end"))
-    n = windows.agg(F.sum(F.datediff("end", "start") + 1).alias("n")).first()["n"] or 0
-    days = windows.select("currency", F.explode(F.sequence("start", "end")).alias("day"))
-    return days, last, int(n)
+    return windows.select("currency", F.explode(F.sequence("start", "end")).alias("day"))
 
 
 def _per_player(rows: DataFrame) -> DataFrame:
@@ -94,14 +108,21 @@ def summary_deltas(stored: Ledger, delivery: Ledger) -> tuple[DataFrame, dict[st
     new_players = new["players"].select("id", "country")
     all_players = stored.players.select("id", "country").unionByName(new_players)
 
+    old_span, all_span, has_new_rates = rate_spans(old_rates, new_rates)
+    spans = {"old": old_span, "new": all_span}
+
     def converted(txns: DataFrame, rates: DataFrame, name: str) -> DataFrame:
-        out = asof_join(txns, rates, ["currency"], "txn_date", "date", ["rate_to_usd"], date_col=f"_{name}_date")
+        out = asof_join(txns, rates, ["currency"], "txn_date", "date", ["rate_to_usd"], date_col=f"_{name}_date",
+                        span=spans[name])
         return out.withColumn(f"_{name}", F.coalesce(usd_amount("amount", "rate_to_usd"), F.lit(0))).drop(
             "rate_to_usd", f"_{name}_date")
 
     parts = []
-    days, last, n_days = changed_rate_days(old_rates, new_rates)
-    if days is not None and n_days > 0:
+    last = all_span.last_date
+    if has_new_rates:
+        # The changed days are a subset of the daily fill of all rates, whose size is known.
+        days = changed_rate_days(old_rates, new_rates, last)
+        n_days = all_span.filled_rows
         lookup = F.when(F.col("txn_date").isNotNull(), F.least(F.col("txn_date"), F.lit(last)))
         keyed = old_txn.withColumn("_lookup", lookup)
         hit_days = broadcast_if_small(days.withColumnRenamed("currency", "_cur"), n_days)

@@ -67,17 +67,23 @@ class RawWarehouse:
     def committed_loads(self) -> set[str]:
         return {c.load for c in self.commits()}
 
-    def table(self, name: str) -> DataFrame:
-        """The stored rows of a raw table: every committed, loaded folder."""
+    def table(self, name: str, commits: list[Commit] | None = None) -> DataFrame:
+        """The stored rows of a raw table: every committed, loaded folder.
+
+        ``commits`` may pass a commit list read once for several tables.
+        """
         spec = SPECS[name]
-        folders = [c.folder for c in self.commits() if c.table_name == name and c.status == "loaded"
+        commits = self.commits() if commits is None else commits
+        folders = [c.folder for c in commits if c.table_name == name and c.status == "loaded"
                    and c.folder and c.inserted > 0]
         if not folders:
             return self.spark.createDataFrame([], spec.schema)
         return self.spark.read.schema(spec.schema).parquet(*folders)
 
-    def ledger(self) -> Ledger:
-        return Ledger(**{s.name: self.table(s.name) for s in LOAD_ORDER})
+    def ledger(self, commits: list[Commit] | None = None) -> Ledger:
+        """All seven stored tables as of one read of the commit log."""
+        commits = self.commits() if commits is None else commits
+        return Ledger(**{s.name: self.table(s.name, commits) for s in LOAD_ORDER})
 
     def write(self, load: str, inserts: dict[str, DataFrame], offered: dict[str, DataFrame],
               status: str) -> DataFrame:

@@ -52,10 +52,11 @@ def epoch_label(epoch_id: int) -> str:
 
 def apply_delivery(state: SummaryStreamState, landing_rows: Ledger, label: str) -> None:
     """Fold one or more landed deliveries into the state, committing under ``label``."""
-    committed = state.committed()
+    commits = state.kept.commits()
+    committed = {c.load for c in commits}
     if label in committed:
         return
-    stored = state.kept.ledger()
+    stored = state.kept.ledger(commits)
     deltas, new = summary_deltas(stored, landing_rows)
     apply_deltas(state.summary, deltas, label, committed=committed)
     state.kept.write(label, {t: new[t] for t in SUMMARY_TABLES},
