@@ -182,3 +182,9 @@ FROM counts, verdict"""
 
 LOAD_RAW_SQL = _load_raw_sql(second_run=False)
 RELOAD_SAME_BATCHES_SQL = _load_raw_sql(second_run=True)
+
+# The input tables' columns as DuckDB's catalog lists them, in Spark's type names.
+CREATE_RAW_TABLES_SQL = f"""SELECT table_name, column_name, CAST(ordinal_position AS INTEGER) AS position,
+  CASE data_type WHEN 'VARCHAR' THEN 'string' ELSE lower(data_type) END AS data_type
+FROM information_schema.columns
+WHERE table_name IN ({', '.join(f"'{s.name}'" for s in LOAD_ORDER)})"""

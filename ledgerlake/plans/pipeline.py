@@ -120,3 +120,14 @@ UNION ALL SELECT 'models', CASE WHEN bad THEN 'skipped' ELSE 'ok' END FROM verdi
 UNION ALL SELECT 'checks', CASE WHEN bad THEN 'skipped' WHEN failing THEN 'failed' ELSE 'ok' END FROM verdict
 UNION ALL SELECT 'reports', CASE WHEN bad OR failing THEN 'skipped' WHEN has_rows THEN 'ok' ELSE 'failed' END
 FROM verdict"""
+
+WRITE_REPORTS_SQL = f"""WITH {summary_ctes()}
+SELECT 'monthly_dynamics' AS report, month, CAST(NULL AS VARCHAR) AS country,
+  CAST(sum(total_deposits_usd) AS DECIMAL(38,2)) AS total_deposits_usd,
+  CAST(sum(total_withdrawals_usd) AS DECIMAL(38,2)) AS total_withdrawals_usd,
+  CAST(sum(total_bets_usd) AS DECIMAL(38,2)) AS total_bets_usd
+FROM summary GROUP BY month
+UNION ALL
+SELECT 'by_country', CAST(NULL AS DATE), country, CAST(sum(total_deposits_usd) AS DECIMAL(38,2)),
+  CAST(sum(total_withdrawals_usd) AS DECIMAL(38,2)), CAST(sum(total_bets_usd) AS DECIMAL(38,2))
+FROM summary WHERE country IS NOT NULL GROUP BY country"""

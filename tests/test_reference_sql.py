@@ -82,6 +82,8 @@ CASES = {
     "reload_same_batches": (jobs.reload_same_batches, loading.RELOAD_SAME_BATCHES_SQL),
     "build_models": (jobs.build_models, pipeline.BUILD_MODELS_SQL),
     "monthly_etl_run": (jobs.monthly_etl_run, pipeline.MONTHLY_ETL_RUN_SQL),
+    "write_reports": (jobs.write_reports, pipeline.WRITE_REPORTS_SQL),
+    "create_raw_tables": (jobs.create_raw_tables, loading.CREATE_RAW_TABLES_SQL),
 }
 
 
