@@ -29,12 +29,28 @@ def check_accepted_values(df: DataFrame, column: str, values: Sequence[str]) ->
     return bad.groupBy(F.col(column).alias("value")).agg(F.count(F.lit(1)).alias("n"))
 
 
+def missing_key_counts(child: DataFrame, column: str, parent: DataFrame, field: str = "id") -> DataFrame:
+    """Non-NULL values of ``child.column`` with no ``parent.field``: ``_missing`` and ``_rows``.
+
+    Child rows are counted per value first, which combines map-side, so a
+    value held by a large share of the rows costs no more than any other and
+    only one row per distinct value reaches the anti-join.
+    """
+    keys = child.where(F.col(column).isNotNull()).groupBy(F.col(column).alias("_missing")).agg(
+        F.count(F.lit(1)).alias("_rows"))
+    parents = parent.select(F.col(field).alias("_parent_key")).where(F.col("_parent_key").isNotNull()).distinct()
+    return keys.join(parents, keys["_missing"] == parents["_parent_key"], "left_anti")
+
+
 def check_relationships(child: DataFrame, column: str, parent: DataFrame, field: str = "id",
                         carry: Sequence[str] = ()) -> DataFrame:
-    """Child rows whose non-NULL ``column`` matches no ``parent.field``."""
-    keys = parent.select(F.col(field).alias("_parent_key")).where(F.col("_parent_key").isNotNull())
-    rows = child.where(F.col(column).isNotNull())
-    orphans = rows.join(keys, rows[column] == keys["_parent_key"], "left_anti")
+    """Child rows whose non-NULL ``column`` matches no ``parent.field``.
+
+    The rows are found by a semi-join with the short list of missing values;
+    adaptive execution broadcasts that list once its measured size is known.
+    """
+    missing = missing_key_counts(child, column, parent, field).select("_missing")
+    orphans = child.join(missing, child[column] == missing["_missing"], "left_semi")
     return orphans.select(*carry, F.col(column).alias("value"))
 
 

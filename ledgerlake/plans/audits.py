@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlake.operators.dedup import first_offered
 from ledgerlake.plans.sql_common import kept_sql
 from ledgerlake.schemas import OFFER_ORDER, OFFERED_TABLES, SPECS
 from ledgerlake.sources.tables import Ledger
@@ -16,37 +17,31 @@ def _union_all(frames):
     return reduce(DataFrame.unionByName, frames)
 
 
-def _with_kept_values(df: DataFrame, key, values) -> DataFrame:
-    """Add ``_rn`` (offer rank within the key) and ``_kept_<c>`` for each value column.
-
-    One window per table, partitioned by the key: rows of a key are few (the
-    offers of one id), so no partition is large.
-    """
-    w = Window.partitionBy(*key).orderBy(*OFFER_ORDER)
-    first = F.first(F.struct(*values)).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    out = df.withColumn("_rn", F.row_number().over(w)).withColumn("_kept", first)
-    return out.select("*", *[F.col(f"_kept.{c}").alias(f"_kept_{c}") for c in values]).drop("_kept")
-
-
-def _same_as_kept(values) -> F.Column:
-    return reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_kept_{c}")) for c in values])
-
-
 def dedup_report(ledger: Ledger) -> DataFrame:
-    """Per offered table: offered, kept, same_values and changed_values row counts."""
+    """Per offered table: offered, kept, same_values and changed_values row counts.
+
+    Offered rows are first counted per key and distinct set of values (NULL
+    equal to NULL), keeping the earliest offer of each set. That aggregate
+    combines map-side, so repeated copies collapse before any shuffle however
+    many there are. Per key, the set holding the earliest offer is the kept
+    row: its other copies are ``same_values``, every other set is
+    ``changed_values``.
+    """
     frames = []
     for table in OFFERED_TABLES:
         spec = SPECS[table]
         values = [c for c in spec.data_columns if c not in spec.key]
-        marked = _with_kept_values(ledger.table(table), spec.key, values)
-        dropped = F.col("_rn") > 1
-        same = _same_as_kept(values)
-        frames.append(marked.agg(
-            F.count(F.lit(1)).alias("offered"),
-            F.count_if(~dropped).alias("kept"),
-            F.count_if(dropped & same).alias("same_values"),
-            F.count_if(dropped & ~same).alias("changed_values"),
-        ).select(F.lit(table).alias("table_name"), *[F.col(c).cast("bigint") for c in
+        df = ledger.table(table)
+        sets = df.groupBy(*spec.key, *values).agg(
+            F.count(F.lit(1)).alias("_n"), F.min(F.struct(*OFFER_ORDER)).alias("_first"))
+        per_key = sets.groupBy(*spec.key).agg(
+            F.min(F.struct("_first", "_n")).alias("_kept"), F.sum("_n").alias("_all"))
+        frames.append(per_key.agg(
+            F.sum("_all").alias("offered"),
+            F.count(F.lit(1)).alias("kept"),
+            F.sum(F.col("_kept._n") - 1).alias("same_values"),
+            F.sum(F.col("_all") - F.col("_kept._n")).alias("changed_values"),
+        ).select(F.lit(table).alias("table_name"), *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in
                                                       ("offered", "kept", "same_values", "changed_values")]))
     return _union_all(frames)
 
@@ -65,15 +60,21 @@ def late_arrivals(ledger: Ledger) -> DataFrame:
 
 
 def ignored_player_changes(ledger: Ledger) -> DataFrame:
-    """Distinct offered player lines whose values differ from the kept (first) record."""
+    """Distinct offered player lines whose values differ from the kept (first) record.
+
+    Lines are made distinct first (copies collapse map-side), then joined with
+    the kept record of their id; NULL equals NULL in the comparison.
+    """
     values = ["registration_date", "registration_type", "country"]
     lines = ledger.players.select("id", *values, *OFFER_ORDER).dropDuplicates(["id", *OFFER_ORDER])
-    marked = _with_kept_values(lines, ["id"], values)
-    changed = marked.where(~_same_as_kept(values))
-    return changed.select("id", "batch_month", "line_no", F.col("country").alias("offered_country"),
-                          F.col("_kept_country").alias("kept_country"),
-                          F.col("registration_type").alias("offered_type"),
-                          F.col("_kept_registration_type").alias("kept_type"))
+    kept = first_offered(ledger.players.select("id", *values, *OFFER_ORDER), ("id",)).select(
+        "id", *[F.col(c).alias(f"_kept_{c}") for c in values])
+    joined = lines.join(kept, "id", "inner")
+    same = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_kept_{c}")) for c in values])
+    return joined.where(~same).select(
+        "id", "batch_month", "line_no", F.col("country").alias("offered_country"),
+        F.col("_kept_country").alias("kept_country"), F.col("registration_type").alias("offered_type"),
+        F.col("_kept_registration_type").alias("kept_type"))
 
 
 # Reference SQL (DuckDB) stating what the audits return; tests compare with it.

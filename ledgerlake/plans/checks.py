@@ -20,6 +20,7 @@ from ledgerlake.operators.quality import (
     check_not_null as not_null,
     check_relationships as relationships,
     duplicate_groups,
+    missing_key_counts,
 )
 from ledgerlake.plans import staging
 from ledgerlake.plans.marts import monthly_summary
@@ -175,7 +176,10 @@ def run_checks(ledger: Ledger, summary: DataFrame | None = None) -> DataFrame:
                                                                     ["id"]))
 
     def rel(model, child, col, parent):
-        return _key_frame(model, col, "relationships", relationships(child, col, parent))
+        missing = missing_key_counts(child, col, parent)
+        return missing.agg(F.coalesce(F.sum("_rows"), F.lit(0)).cast("bigint").alias("failures")).select(
+            F.lit(model).alias("model"), F.lit(col).alias("column_name"), F.lit("relationships").alias("check"),
+            "failures")
 
     frames = [
         _row_rules_frame("stg_players", players, [

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.operators.dedup import anti_join, first_offered
+from ledgerlake.operators.quality import missing_key_counts
 from ledgerlake.plans.sql_common import kept_sql
 from ledgerlake.schemas import LOAD_ORDER, SPECS
 from ledgerlake.sources.tables import Ledger
@@ -90,8 +91,8 @@ def foreign_key_orphans(ledger: Ledger, stored: Ledger | None = None) -> DataFra
                 parents[fk.parent] = _parent_keys(ledger, stored, fk.parent, fk.parent_column)
             row_cols = ["id", fk.column] + (["batch_month", "line_no"] if spec.offered else [])
             child = candidates(ledger, spec.name, row_cols, stored).where(F.col(fk.column).isNotNull())
-            keys = parents[fk.parent]
-            orphan = child.join(keys, child[fk.column] == keys["_pk"], "left_anti")
+            missing = missing_key_counts(child, fk.column, parents[fk.parent], "_pk").select("_missing")
+            orphan = child.join(missing, child[fk.column] == missing["_missing"], "left_semi")
             frames.append(orphan.select(F.lit(spec.name).alias("table_name"), F.lit(fk.column).alias("column_name"),
                                         *_row_id(spec.name), F.col(fk.column).alias("value")))
     return _union_all(frames)
