@@ -36,6 +36,21 @@ def anti_join(child: DataFrame, parent: DataFrame, on: Sequence[tuple[str, str]]
     return child.join(keys, cond, "left_anti")
 
 
+def not_stored(candidates: DataFrame, existing: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Rows of ``candidates`` whose key is not in ``existing``.
+
+    The stored side is first reduced to the keys the candidates offer (a
+    semi-join with the candidates' key list, which Spark broadcasts when its
+    statistics show it small, as for one delivery), so a load touches only
+    the key column of the stored history instead of shuffling all of it.
+    """
+    pairs = [(k, k) for k in key]
+    offered_keys = candidates.select(*[F.col(k).alias(f"_o{i}") for i, k in enumerate(key)])
+    hits = existing.select(*key)
+    hits = hits.join(offered_keys, [hits[k] == offered_keys[f"_o{i}"] for i, k in enumerate(key)], "left_semi")
+    return anti_join(candidates, hits, pairs)
+
+
 def insert_if_absent(existing: DataFrame | None, offered: DataFrame, key: Sequence[str],
                      order: Sequence[str] = OFFER_ORDER) -> DataFrame:
     """Rows an idempotent load would insert: first offer per key, key not stored yet.
@@ -45,4 +60,4 @@ def insert_if_absent(existing: DataFrame | None, offered: DataFrame, key: Sequen
     candidates = first_offered(offered, key, order)
     if existing is None:
         return candidates
-    return anti_join(candidates, existing, [(k, k) for k in key])
+    return not_stored(candidates, existing, key)

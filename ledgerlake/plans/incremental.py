@@ -100,6 +100,12 @@ def summary_deltas(stored: Ledger, delivery: Ledger) -> tuple[DataFrame, dict[st
     deltas has month, country and ``_<kind>_usd`` / ``_<kind>_cnt``.
     """
     new = new_kept_rows(stored, delivery)
+    return deltas_of_new_rows(stored, new), new
+
+
+def deltas_of_new_rows(stored: Ledger, new: dict[str, DataFrame]) -> DataFrame:
+    """Per (month, country), what adding the kept rows ``new`` (per offered table, keys not
+    in ``stored``) changes in each summary measure."""
     old_rates = stored.currency_rates.select("date", "currency", "rate_to_usd")
     new_rates = new["currency_rates"].select("date", "currency", "rate_to_usd")
     all_rates = old_rates.unionByName(new_rates)
@@ -141,7 +147,7 @@ def summary_deltas(stored: Ledger, delivery: Ledger) -> tuple[DataFrame, dict[st
     joined = _per_player(rows).join(all_players.withColumnRenamed("id", "player_id"), "player_id", "inner")
     deltas = joined.groupBy("month", "country").agg(*[F.sum(c).alias(c) for c in _MEASURES])
     nonzero = reduce(lambda a, b: a | b, [F.coalesce(F.col(c), F.lit(0)) != 0 for c in _MEASURES])
-    return deltas.where(nonzero), new
+    return deltas.where(nonzero)
 
 
 def apply_deltas(store: VersionedMart, deltas: DataFrame, version: str, committed=None) -> DataFrame:

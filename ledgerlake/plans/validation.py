@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.operators.dedup import anti_join, first_offered
+from ledgerlake.operators.dedup import first_offered, not_stored
 from ledgerlake.operators.quality import missing_key_counts
 from ledgerlake.plans.sql_common import kept_sql
 from ledgerlake.schemas import LOAD_ORDER, SPECS
@@ -35,7 +35,7 @@ def candidates(offered: Ledger, table: str, columns, stored: Ledger | None = Non
         df = df.select(*columns)
     if stored is None:
         return df
-    return anti_join(df, stored.table(table), [(k, k) for k in spec.key])
+    return not_stored(df, stored.table(table), spec.key)
 
 
 def _parent_keys(offered: Ledger, stored: Ledger | None, parent: str, column: str) -> DataFrame:

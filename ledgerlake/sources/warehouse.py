@@ -93,17 +93,41 @@ class RawWarehouse:
         Tables missing from ``offered`` are not part of the load. Returns the
         commit record as stored.
         """
+        attempt, folders = self.write_rows(load, inserts if status == "loaded" else {})
+        return self.commit(load, attempt, folders, offered, status)
+
+    def write_rows(self, load: str, inserts: dict[str, DataFrame]) -> tuple[str, dict[str, str]]:
+        """Write the rows of one load attempt, parents first, into folders no reader sees yet.
+
+        Returns the attempt label and the folder per table; ``commit`` makes them visible.
+        """
         attempt = uuid.uuid4().hex[:12]
+        folders = {}
+        for spec in LOAD_ORDER:
+            if spec.name in inserts:
+                folder = f"{self.root}/raw/{spec.name}/{load}-{attempt}"
+                inserts[spec.name].select(*spec.column_names).write.mode("errorifexists").parquet(folder)
+                folders[spec.name] = folder
+        return attempt, folders
+
+    def written_rows(self, name: str, folder: str) -> DataFrame:
+        """The rows written to ``folder`` for table ``name`` (committed or not)."""
+        return self.spark.read.schema(SPECS[name].schema).parquet(folder)
+
+    def commit(self, load: str, attempt: str, folders: dict[str, str], offered: dict[str, DataFrame],
+               status: str) -> DataFrame:
+        """Write the commit record of a load attempt, in a single file. Returns it as stored.
+
+        Tables missing from ``offered`` are not part of the load.
+        """
         frames = []
         for pos, spec in enumerate(LOAD_ORDER, start=1):
-            folder = None
             if spec.name not in offered:
                 continue
+            folder = folders.get(spec.name)
             ones = offered[spec.name].select(F.lit(1).alias("o"), F.lit(0).alias("n"))
-            if status == "loaded" and spec.name in inserts:
-                folder = f"{self.root}/raw/{spec.name}/{load}-{attempt}"
-                inserts[spec.name].select(*spec.column_names).write.mode("errorifexists").parquet(folder)
-                written = self.spark.read.schema(spec.schema).parquet(folder)
+            if folder is not None:
+                written = self.written_rows(spec.name, folder)
                 ones = ones.unionByName(written.select(F.lit(0).alias("o"), F.lit(1).alias("n")))
             counts = ones.agg(F.sum("o").alias("o"), F.sum("n").alias("n"))
             frames.append(counts.select(

@@ -3,12 +3,13 @@
 The stream reads delivery markers; each micro-batch takes the deliveries it
 saw and:
 
-1. computes the summary changes they bring from the kept rows stored so far
-   (``summary_deltas``: new kept rows, stored transactions whose as-of rate
-   changes, stored transactions of newly delivered players);
-2. writes the changed cells as a version of the append-only summary, named
-   after the micro-batch;
-3. stores the new kept rows and commits the micro-batch in one record.
+1. writes the delivery's new kept rows (first offer per key, key not stored
+   yet) into folders no reader sees yet;
+2. computes from them the summary changes they bring (``deltas_of_new_rows``:
+   new transactions, stored transactions whose as-of rate changes, stored
+   transactions of newly delivered players) and writes the changed cells as a
+   version of the append-only summary, named after the micro-batch;
+3. commits the micro-batch in one record, which makes both visible.
 
 Readers only see committed versions. A micro-batch replayed after a failure
 is skipped when committed, and otherwise recomputed from the same stored
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerlake.plans.history import summary_store
-from ledgerlake.plans.incremental import apply_deltas, summary_deltas
+from ledgerlake.plans.incremental import apply_deltas, deltas_of_new_rows, new_kept_rows
 from ledgerlake.sources.tables import Ledger
 from ledgerlake.sources.warehouse import RawWarehouse
 from ledgerlake.streaming.landing import MARKER_SCHEMA, landed_ledger, marker_folder
@@ -57,10 +58,11 @@ def apply_delivery(state: SummaryStreamState, landing_rows: Ledger, label: str)
     if label in committed:
         return
     stored = state.kept.ledger(commits)
-    deltas, new = summary_deltas(stored, landing_rows)
-    apply_deltas(state.summary, deltas, label, committed=committed)
-    state.kept.write(label, {t: new[t] for t in SUMMARY_TABLES},
-                     {t: landing_rows.table(t) for t in SUMMARY_TABLES}, "loaded")
+    new = new_kept_rows(stored, landing_rows)
+    attempt, folders = state.kept.write_rows(label, {t: new[t] for t in SUMMARY_TABLES})
+    written = {t: state.kept.written_rows(t, folders[t]) for t in SUMMARY_TABLES}
+    apply_deltas(state.summary, deltas_of_new_rows(stored, written), label, committed=committed)
+    state.kept.commit(label, attempt, folders, {t: landing_rows.table(t) for t in SUMMARY_TABLES}, "loaded")
 
 
 def start_summary_stream(spark: SparkSession, landing: str, root: str, checkpoint: str,
