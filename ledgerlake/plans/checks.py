@@ -23,7 +23,7 @@ from ledgerlake.operators.quality import (
     missing_key_counts,
 )
 from ledgerlake.plans import staging
-from ledgerlake.plans.marts import monthly_summary
+from ledgerlake.plans.marts import monthly_summary, summary_of_staged
 from ledgerlake.plans.sql_common import kept_ctes, summary_ctes
 from ledgerlake.schemas import ACCEPTED_COUNTRIES, ACCEPTED_CURRENCIES, ACCEPTED_TIERS, OFFERED_TABLES
 from ledgerlake.sources.tables import Ledger
@@ -162,7 +162,6 @@ def _key_frame(model: str, column: str, check: str, violations: DataFrame) -> Da
 
 def run_checks(ledger: Ledger, summary: DataFrame | None = None) -> DataFrame:
     """The 38 declared checks: model, column_name, check, failures, status."""
-    summary = monthly_summary(ledger) if summary is None else summary
     players = staging.stg_players(ledger)
     providers = staging.stg_providers_map(ledger)
     titles = staging.stg_games_map(ledger)
@@ -170,6 +169,9 @@ def run_checks(ledger: Ledger, summary: DataFrame | None = None) -> DataFrame:
     deposits = staging.stg_deposits(ledger)
     withdrawals = staging.stg_withdrawals(ledger)
     games = staging.stg_games(ledger)
+    if summary is None:
+        staged = {"deposit": deposits, "withdrawal": withdrawals, "bet": games}
+        summary = summary_of_staged(staged, players.select("id", "country"))
 
     def uniq(model, df):
         return _key_frame(model, "id", "unique", duplicate_groups(df.where(F.col("id").isNotNull()).select("id"),

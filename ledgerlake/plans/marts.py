@@ -102,6 +102,20 @@ def summary_by(ledger: Ledger, dims: Sequence[str] = ()) -> DataFrame:
     return roll_up(pre_aggregate(tagged, dims), kept_players(ledger, ("id", "country")), dims)
 
 
+def summary_of_staged(staged: dict[str, DataFrame], players: DataFrame) -> DataFrame:
+    """The monthly summary from staged transactions per kind (``stg_*`` frames) and kept players.
+
+    Lets a caller that already holds the staged models (the check suite)
+    share their de-duplication and rate join with the mart in one plan.
+    """
+    parts = [df.select(F.lit(kind).alias("kind"), month_start("txn_date").alias("month"), "player_id", "amount_usd")
+             for kind, df in staged.items()]
+    tagged = parts[0]
+    for p in parts[1:]:
+        tagged = tagged.unionByName(p)
+    return roll_up(pre_aggregate(tagged), players)
+
+
 def monthly_summary(ledger: Ledger) -> DataFrame:
     """USD deposits, withdrawals, bets, net and counts per month and player country."""
     return summary_by(ledger)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -32,10 +33,15 @@ def shared_folder(spark: SparkSession) -> str:
 
     Taken from the session (``SparkContext.setCheckpointDir`` or the
     ``spark.checkpoint.dir`` setting); it must be a shared file system path.
+    Only a local-mode session without one gets a fresh scratch folder, since
+    there every task runs on this machine.
     """
     folder = spark.sparkContext.getCheckpointDir()
     if not folder:
         folder = spark.conf.get("spark.checkpoint.dir", None)
+    if not folder and spark.sparkContext.master.startswith("local"):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="ledgerlake-"))
+        folder = spark.sparkContext.getCheckpointDir()
     if not folder:
         raise RuntimeError("no checkpoint folder set: set spark.checkpoint.dir or call setCheckpointDir")
     return folder.rstrip("/")
