@@ -60,7 +60,7 @@ class RawWarehouse:
 
     def commits(self) -> list[Commit]:
         """Committed loads, in commit order. The log is small: seven rows per load."""
-        rows = self.commit_log().orderBy("load", "position").collect()
+        rows = sorted(self.commit_log().collect(), key=lambda r: (r["load"], r["position"]))
         return [Commit(r["load"], r["table_name"], r["offered"], r["inserted"], r["status"], r["folder"])
                 for r in rows]
 

@@ -72,7 +72,8 @@ def start_summary_stream(spark: SparkSession, landing: str, root: str, checkpoin
                .option("recursiveFileLookup", "true").parquet(marker_folder(landing)))
 
     def refresh(batch: DataFrame, epoch_id: int) -> None:
-        months = [r["batch_month"] for r in batch.select("batch_month").distinct().collect()]
+        # One marker row per delivery: a handful of rows per micro-batch.
+        months = sorted({r["batch_month"] for r in batch.select("batch_month").collect()})
         if not months:
             return
         landed = landed_ledger(spark, landing).where_offered(F.col("batch_month").isin(months))
