@@ -5,6 +5,7 @@ from ledgerlake.functions.money import (
     cast_money,
     month_start,
     month_to_timestamp,
+    net_usd,
     null_if_zero,
     round_money,
     to_usd,
@@ -17,6 +18,7 @@ __all__ = [
     "cast_money",
     "month_start",
     "month_to_timestamp",
+    "net_usd",
     "null_if_zero",
     "round_money",
     "to_usd",

@@ -44,6 +44,11 @@ def zero_if_null(x) -> Column:
     return F.coalesce(_col(x), F.lit(0))
 
 
+def net_usd(deposits, withdrawals) -> Column:
+    """Deposits minus withdrawals, each defaulted to 0 first; bets play no part. May be negative."""
+    return zero_if_null(deposits) - zero_if_null(withdrawals)
+
+
 def month_start(d) -> Column:
     """First day of the month as a DATE (``date_trunc`` would give a timestamp)."""
     return F.trunc(_col(d), "month")

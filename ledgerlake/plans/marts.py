@@ -23,7 +23,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.money import USD_ROW, USD_TOTAL, month_start, zero_if_null
+from ledgerlake.functions.money import USD_ROW, USD_TOTAL, month_start, net_usd, zero_if_null
 from ledgerlake.plans.sql_common import SUMMARY_CTES, conv_ctes, summary_grain_sql
 from ledgerlake.plans.staging import converted_transactions, kept_players, tag_transactions
 from ledgerlake.sources.tables import Ledger
@@ -86,7 +86,7 @@ def finish_measures(df: DataFrame, keys: Sequence[str]) -> DataFrame:
         dep.alias("total_deposits_usd"),
         wd.alias("total_withdrawals_usd"),
         bet.alias("total_bets_usd"),
-        (dep - wd).cast(USD_TOTAL).alias("net_usd"),
+        net_usd(dep, wd).cast(USD_TOTAL).alias("net_usd"),
         zero_if_null(F.col("_deposits_cnt")).cast("bigint").alias("deposits_cnt"),
         zero_if_null(F.col("_withdrawals_cnt")).cast("bigint").alias("withdrawals_cnt"),
         zero_if_null(F.col("_bets_cnt")).cast("bigint").alias("bets_cnt"),

@@ -16,7 +16,7 @@ from ledgerlake.plans.sql_common import summary_ctes
 from ledgerlake.plans.validation import LOAD_VIOLATIONS_SQL
 from ledgerlake.schemas import SPECS
 from ledgerlake.sources.report_store import ReportStore
-from ledgerlake.sources.tables import Ledger
+from ledgerlake.sources.tables import Ledger, table_scan
 from ledgerlake.sources.warehouse import RawWarehouse
 
 MODELS = {
@@ -88,7 +88,7 @@ def monthly_etl_run(spark: SparkSession, offered: Ledger, root: str, label: str
         stored = warehouse.ledger()
         publish_views(spark, stored)
         status["models"] = "ok"
-        summary = spark.table("monthly_summary").checkpoint()
+        summary = table_scan(spark, "monthly_summary").checkpoint()
         checks = run_checks(stored, summary)
         status["checks"] = "ok" if checks.where(F.col("status") != "pass").isEmpty() else "failed"
         if status["checks"] == "ok":

@@ -16,6 +16,11 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(spec.schema).parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def table_scan(spark: SparkSession, name: str) -> DataFrame:
+    """A published model or catalog table by name, read as it stands now."""
+    return spark.table(name)
+
+
 @dataclass(frozen=True)
 class Ledger:
     """The seven tables as offered, each a lazy DataFrame."""
