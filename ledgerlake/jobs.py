@@ -47,6 +47,11 @@ def monthly_summary_by_currency(spark: SparkSession, folder: str) -> DataFrame:
     return marts.monthly_summary_by_currency(_ledger(spark, folder))
 
 
+def player_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """Per kept player and month, the summary measures of that player's transactions."""
+    return marts.player_activity(_ledger(spark, folder))
+
+
 def tag_transactions(spark: SparkSession, folder: str) -> DataFrame:
     """Every staged deposit, withdrawal and bet as kind, id, month, player_id and amount_usd."""
     return staging.tag_transactions(_ledger(spark, folder))
@@ -230,6 +235,11 @@ def unconverted_transactions(spark: SparkSession, folder: str) -> DataFrame:
     return rates.unconverted_transactions(_ledger(spark, folder))
 
 
+def unconverted_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Per month, kind, currency and reason: kept transactions without a USD amount and their local amount."""
+    return rates.unconverted_by_month(_ledger(spark, folder))
+
+
 def ignored_rate_offers(spark: SparkSession, folder: str) -> DataFrame:
     """Offered rate lines the load ignores because their (date, currency) was offered earlier."""
     return rates.ignored_rate_offers(_ledger(spark, folder))

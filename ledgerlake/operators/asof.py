@@ -15,7 +15,6 @@ join is planned; above the broadcast limit it becomes a shuffle equi-join.
 
 from __future__ import annotations
 
-import itertools
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -26,8 +25,10 @@ from pyspark.sql import functions as F
 from ledgerlake.operators.sizing import DEFAULT_BROADCAST_ROWS, broadcast_if_small
 
 
-# Distinct prefixes for the helper columns of each join in one plan.
-_TAGS = itertools.count()
+# Prefix of the join's helper columns. They never outlive the join, so one
+# fixed prefix serves every call, and identical fills in one plan stay
+# identical, letting Spark compute and broadcast them once.
+_TAG = "_asof_"
 
 
 @dataclass(frozen=True)
@@ -88,7 +89,7 @@ def asof_join(left: DataFrame, right: DataFrame, by: Sequence[str], left_on: str
         nulls += [F.lit(None).cast(right.schema[v].dataType).alias(v) for v in values]
         return left.select("*", *nulls)
 
-    tag = f"_asof{next(_TAGS)}_"
+    tag = _TAG
     fill = daily_fill(right, by, right_on, values, span.last_date, day_col="_day", date_col=date_col)
     fill = fill.select(*[F.col(b).alias(f"{tag}by_{b}") for b in by], F.col("_day").alias(f"{tag}day"),
                        F.col(date_col).alias(f"{tag}{date_col}"), *[F.col(v).alias(f"{tag}{v}") for v in values])

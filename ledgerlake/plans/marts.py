@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.money import USD_ROW, USD_TOTAL, month_start, net_usd, zero_if_null
-from ledgerlake.plans.sql_common import SUMMARY_CTES, conv_ctes, summary_grain_sql
+from ledgerlake.plans.sql_common import SUMMARY_CTES, conv_ctes, measures_sql, summary_grain_sql
 from ledgerlake.plans.staging import converted_transactions, kept_players, tag_transactions
 from ledgerlake.sources.tables import Ledger
 
@@ -121,6 +121,20 @@ def monthly_summary(ledger: Ledger) -> DataFrame:
     return summary_by(ledger)
 
 
+def player_activity(ledger: Ledger) -> DataFrame:
+    """Per kept player and month: the summary measures of that player's transactions.
+
+    The grain below the mart: summing a month's players of one country gives
+    that (month, country) mart row. Built from the same map-side pre-aggregate
+    as the mart, so a player with a large share of all bets is no hot spot.
+    """
+    conv = converted_transactions(ledger, columns=("id", "player_id", "txn_date", "amount", "currency"))
+    tagged = conv.select("kind", month_start("txn_date").alias("month"), "player_id", F.col("amount_usd").cast(USD_ROW))
+    players = kept_players(ledger, ("id", "country")).select(F.col("id").alias("player_id"), "country")
+    joined = pre_aggregate(tagged).join(players, "player_id", "inner")
+    return finish_measures(joined, ["month", "player_id", "country"])
+
+
 def monthly_summary_by_provider(ledger: Ledger) -> DataFrame:
     """The summary split further by the transaction's own provider id."""
     return summary_by(ledger, ("provider_id",))
@@ -138,3 +152,8 @@ MONTHLY_SUMMARY_BY_CURRENCY_SQL = summary_grain_sql("currency")
 UNION_TRANSACTIONS_SQL = (f"WITH {conv_ctes()}\nSELECT kind, CAST(date_trunc('month', txn_date) AS DATE) AS month, "
                           "player_id, amount_usd FROM conv")
 JOIN_PLAYER_COUNTRY_SQL = f"WITH {SUMMARY_CTES}\nSELECT kind, id, month, country, amount_usd FROM joined"
+PLAYER_ACTIVITY_SQL = f"""WITH {SUMMARY_CTES},
+per_player AS (
+  SELECT c.kind, CAST(date_trunc('month', c.txn_date) AS DATE) AS month, c.player_id, p.country, c.amount_usd
+  FROM conv c JOIN kept_players p ON p.id = c.player_id)
+SELECT month, player_id, country, {measures_sql()} FROM per_player GROUP BY month, player_id, country"""

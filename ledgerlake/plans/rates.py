@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.operators.asof import asof_join, daily_fill, series_span
+from ledgerlake.functions.money import month_start
 from ledgerlake.operators.dedup import first_offered
 from ledgerlake.plans import staging
 from ledgerlake.plans.sql_common import conv_ctes, kept_ctes
@@ -64,6 +65,15 @@ def unconverted_transactions(ledger: Ledger) -> DataFrame:
                                                            reason.alias("reason"))
 
 
+def unconverted_by_month(ledger: Ledger) -> DataFrame:
+    """Rate coverage per month: kept transactions without a USD amount by kind, currency and
+    reason, with their number and local amount (NULL amounts skipped, 0 when none)."""
+    missing = unconverted_transactions(ledger)
+    return missing.groupBy(month_start("txn_date").alias("month"), "kind", "currency", "reason").agg(
+        F.count(F.lit(1)).cast("bigint").alias("rows"),
+        F.coalesce(F.sum("amount"), F.lit(0)).cast("decimal(38,2)").alias("amount"))
+
+
 def ignored_rate_offers(ledger: Ledger) -> DataFrame:
     """Distinct offered rate lines that lose to an earlier offer of their (date, currency)."""
     offered = ledger.currency_rates.select("date", "currency", "rate_to_usd", *OFFER_ORDER)
@@ -108,3 +118,8 @@ lines AS (SELECT DISTINCT date, currency, rate_to_usd, batch_month, line_no FROM
 SELECT l.date, l.currency, l.batch_month, l.line_no, l.rate_to_usd AS offered_rate, k.rate_to_usd AS kept_rate
 FROM lines l JOIN kept_rates k ON l.date = k.date AND l.currency = k.currency
 WHERE NOT (l.batch_month = k.batch_month AND l.line_no = k.line_no)"""
+
+UNCONVERTED_BY_MONTH_SQL = f"""WITH u AS ({UNCONVERTED_TRANSACTIONS_SQL})
+SELECT CAST(date_trunc('month', txn_date) AS DATE) AS month, kind, currency, reason, CAST(count(*) AS BIGINT) AS rows,
+  CAST(coalesce(sum(amount), 0) AS DECIMAL(38,2)) AS amount
+FROM u GROUP BY ALL"""

@@ -7,7 +7,7 @@ from decimal import Decimal
 import pytest
 
 from ledger_rows import d, golden, ledger, m
-from ledgerlake.plans import checks, marts, pipeline, reports, staging
+from ledgerlake.plans import checks, marts, pipeline, rates, reports, staging
 from ledgerlake.session import new_run_folder
 from ledgerlake.sources.report_store import ReportStore
 
@@ -149,3 +149,20 @@ def test_empty_mart_refuses_reports(spark):
 def test_net_may_be_negative(spark):
     row = _summary_dict(marts.monthly_summary(golden(spark)))[(d("2023-01-01"), "RU")]
     assert Decimal(row[3]) < 0
+
+
+def test_player_activity_rolls_up_to_the_mart(spark):
+    lg = golden(spark)
+    rolled = marts.player_activity(lg).groupBy("month", "country").sum(
+        "total_deposits_usd", "total_withdrawals_usd", "total_bets_usd", "deposits_cnt", "withdrawals_cnt",
+        "bets_cnt").collect()
+    got = {(r[0], r[1]): (str(r[2]), str(r[3]), str(r[4]), r[5], r[6], r[7]) for r in rolled}
+    assert got == {k: v[:3] + v[4:] for k, v in EXPECTED_SUMMARY.items()}
+
+
+def test_unconverted_by_month_golden(spark):
+    rows = {(r["month"], r["kind"], r["currency"], r["reason"]): (r["rows"], r["amount"])
+            for r in rates.unconverted_by_month(golden(spark)).collect()}
+    assert rows == {(d("2023-01-01"), "deposit", "EUR", "no_rate"): (1, m("50.00")),
+                    (d("2023-02-01"), "deposit", "EUR", "zero_rate"): (1, m("40.00")),
+                    (d("2024-02-01"), "bet", "GBP", "no_rate"): (1, m("7.00"))}

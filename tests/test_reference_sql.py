@@ -84,6 +84,8 @@ CASES = {
     "monthly_etl_run": (jobs.monthly_etl_run, pipeline.MONTHLY_ETL_RUN_SQL),
     "write_reports": (jobs.write_reports, pipeline.WRITE_REPORTS_SQL),
     "create_raw_tables": (jobs.create_raw_tables, loading.CREATE_RAW_TABLES_SQL),
+    "player_activity": (jobs.player_activity, marts.PLAYER_ACTIVITY_SQL),
+    "unconverted_by_month": (jobs.unconverted_by_month, rates.UNCONVERTED_BY_MONTH_SQL),
 }
 
 
