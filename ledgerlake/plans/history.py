@@ -107,11 +107,16 @@ def cell_events(ledger: Ledger, run_months: list[dt.date] | None = None) -> Data
             keyed["kind"], keyed["player_id"], keyed["txn_date"], keyed["amount"], keyed["kept_batch"],
             v["from_b"], v["to_b"], v["rate_to_usd"], v["first_version"])
 
+    # A version that ends by the transaction's delivery never applies to it: drop it at once, so
+    # a transaction meets only the versions from its delivery on (usually one). It is counted once,
+    # on the version in force at its delivery, or on its first version when none was yet.
+    joined = joined.where(F.col("to_b").isNull() | (F.col("to_b") > F.col("kept_batch")))
+    counted = F.coalesce(F.col("first_version") | (F.col("from_b") <= F.col("kept_batch")), F.lit(True))
     # Pre-aggregate per player before the player join (map-side combine absorbs heavy players).
     pre = joined.groupBy("player_id", month_start("txn_date").alias("month"), "kind", "kept_batch", "from_b",
                          "to_b").agg(
         F.sum(usd_amount("amount", "rate_to_usd")).alias("usd"),
-        F.count_if(F.coalesce(F.col("first_version"), F.lit(True))).alias("n"))
+        F.count_if(counted).alias("n"))
     players = first_offered(ledger.players.select("id", "country", *OFFER_ORDER), ("id",)).select(
         F.col("id").alias("player_id"), "country", F.col("batch_month").alias("player_batch"))
     cells = pre.join(players, "player_id", "inner")
