@@ -160,15 +160,52 @@ def _key_frame(model: str, column: str, check: str, violations: DataFrame) -> Da
         F.lit(model).alias("model"), F.lit(column).alias("column_name"), F.lit(check).alias("check"), "failures")
 
 
-def run_checks(ledger: Ledger, summary: DataFrame | None = None) -> DataFrame:
-    """The 38 declared checks: model, column_name, check, failures, status."""
-    players = staging.stg_players(ledger)
+ROW_MODELS = {
+    "stg_players": staging.stg_players,
+    "stg_currency_rates": staging.stg_currency_rates,
+    "stg_deposits": staging.stg_deposits,
+    "stg_withdrawals": staging.stg_withdrawals,
+    "stg_games": staging.stg_games,
+}
+
+
+def materialize_models(ledger: Ledger, folder: str) -> dict[str, DataFrame]:
+    """Write the row-level staging models once under ``folder`` and read them back.
+
+    Every check reads a model, and each prunes it differently, so left lazy a
+    model's de-duplication and rate join would run once per check. Written
+    once, each check reads only the columns it needs from the files.
+    """
+    spark = ledger.players.sparkSession
+    out = {}
+    for name, build in ROW_MODELS.items():
+        df = build(ledger)
+        path = f"{folder.rstrip('/')}/{name}"
+        df.write.mode("errorifexists").parquet(path)
+        out[name] = spark.read.schema(df.schema).parquet(path)
+    return out
+
+
+def run_checks(ledger: Ledger, summary: DataFrame | None = None, models_folder: str | None = None) -> DataFrame:
+    """The 38 declared checks: model, column_name, check, failures, status.
+
+    With ``models_folder`` the row-level models are first written there
+    (``materialize_models``); otherwise they stay lazy in one plan. Lazy is
+    quicker on small tables, where re-computing a pruned model costs less
+    than writing it; on large ones each fact table would be de-duplicated
+    and shuffled once per check, so the monthly job materializes.
+    """
+    if models_folder is None:
+        models = {name: build(ledger) for name, build in ROW_MODELS.items()}
+    else:
+        models = materialize_models(ledger, models_folder)
+    players = models["stg_players"]
     providers = staging.stg_providers_map(ledger)
     titles = staging.stg_games_map(ledger)
-    rates = staging.stg_currency_rates(ledger)
-    deposits = staging.stg_deposits(ledger)
-    withdrawals = staging.stg_withdrawals(ledger)
-    games = staging.stg_games(ledger)
+    rates = models["stg_currency_rates"]
+    deposits = models["stg_deposits"]
+    withdrawals = models["stg_withdrawals"]
+    games = models["stg_games"]
     if summary is None:
         staged = {"deposit": deposits, "withdrawal": withdrawals, "bet": games}
         summary = summary_of_staged(staged, players.select("id", "country"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -89,7 +90,7 @@ def monthly_etl_run(spark: SparkSession, offered: Ledger, root: str, label: str
         publish_views(spark, stored)
         status["models"] = "ok"
         summary = table_scan(spark, "monthly_summary").checkpoint()
-        checks = run_checks(stored, summary)
+        checks = run_checks(stored, summary, models_folder=f"{root}/models/{label}-{uuid.uuid4().hex[:12]}")
         status["checks"] = "ok" if checks.where(F.col("status") != "pass").isEmpty() else "failed"
         if status["checks"] == "ok":
             try:
