@@ -16,6 +16,7 @@ deleted or overwritten.
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -96,18 +97,27 @@ class RawWarehouse:
         attempt, folders = self.write_rows(load, inserts if status == "loaded" else {})
         return self.commit(load, attempt, folders, offered, status)
 
-    def write_rows(self, load: str, inserts: dict[str, DataFrame]) -> tuple[str, dict[str, str]]:
+    def write_rows(self, load: str, inserts: dict[str, DataFrame],
+                   concurrent: bool = False) -> tuple[str, dict[str, str]]:
         """Write the rows of one load attempt, parents first, into folders no reader sees yet.
 
-        Returns the attempt label and the folder per table; ``commit`` makes them visible.
+        Returns the attempt label and the folder per table; ``commit`` makes them
+        visible. Since nothing is visible before the commit, ``concurrent`` may
+        run the tables' writes as simultaneous Spark jobs instead.
         """
         attempt = uuid.uuid4().hex[:12]
-        folders = {}
-        for spec in LOAD_ORDER:
-            if spec.name in inserts:
-                folder = f"{self.root}/raw/{spec.name}/{load}-{attempt}"
-                inserts[spec.name].select(*spec.column_names).write.mode("errorifexists").parquet(folder)
-                folders[spec.name] = folder
+        folders = {spec.name: f"{self.root}/raw/{spec.name}/{load}-{attempt}" for spec in LOAD_ORDER
+                   if spec.name in inserts}
+
+        def write(name: str) -> None:
+            inserts[name].select(*SPECS[name].column_names).write.mode("errorifexists").parquet(folders[name])
+
+        if concurrent and len(folders) > 1:
+            with ThreadPoolExecutor(max_workers=len(folders)) as pool:
+                list(pool.map(write, folders))
+        else:
+            for name in folders:
+                write(name)
         return attempt, folders
 
     def written_rows(self, name: str, folder: str) -> DataFrame:

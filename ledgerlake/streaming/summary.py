@@ -59,7 +59,7 @@ def apply_delivery(state: SummaryStreamState, landing_rows: Ledger, label: str)
         return
     stored = state.kept.ledger(commits)
     new = new_kept_rows(stored, landing_rows)
-    attempt, folders = state.kept.write_rows(label, {t: new[t] for t in SUMMARY_TABLES})
+    attempt, folders = state.kept.write_rows(label, {t: new[t] for t in SUMMARY_TABLES}, concurrent=True)
     written = {t: state.kept.written_rows(t, folders[t]) for t in SUMMARY_TABLES}
     apply_deltas(state.summary, deltas_of_new_rows(stored, written), label, committed=committed)
     state.kept.commit(label, attempt, folders, {t: landing_rows.table(t) for t in SUMMARY_TABLES}, "loaded")
