@@ -205,7 +205,9 @@ def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_checks(spark: SparkSession, folder: str) -> DataFrame:
     """The declared suite of 38 checks with failure count and status per check."""
-    return checks.run_checks(_ledger(spark, folder))
+    ledger = _ledger(spark, folder)
+    models = new_run_folder(spark, "models") if checks.models_worth_writing(ledger) else None
+    return checks.run_checks(ledger, models_folder=models)
 
 
 # Rates ---------------------------------------------------------------------

@@ -186,6 +186,18 @@ def materialize_models(ledger: Ledger, folder: str) -> dict[str, DataFrame]:
     return out
 
 
+# From this many offered bets on, the check suite writes its models first.
+MATERIALIZE_MODELS_ROWS = 50_000_000
+
+
+def models_worth_writing(ledger: Ledger, threshold: int = MATERIALIZE_MODELS_ROWS) -> bool:
+    """Whether the suite should write its models first: the bets table, the largest, is big.
+
+    Counting a Parquet table reads only its file footers.
+    """
+    return ledger.games.count() >= threshold
+
+
 def run_checks(ledger: Ledger, summary: DataFrame | None = None, models_folder: str | None = None) -> DataFrame:
     """The 38 declared checks: model, column_name, check, failures, status.
 
@@ -193,7 +205,7 @@ def run_checks(ledger: Ledger, summary: DataFrame | None = None, models_folder:
     (``materialize_models``); otherwise they stay lazy in one plan. Lazy is
     quicker on small tables, where re-computing a pruned model costs less
     than writing it; on large ones each fact table would be de-duplicated
-    and shuffled once per check, so the monthly job materializes.
+    and shuffled once per check (``models_worth_writing`` decides).
     """
     if models_folder is None:
         models = {name: build(ledger) for name, build in ROW_MODELS.items()}

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.operators.dedup import first_offered
 from ledgerlake.plans import marts, reports, staging
-from ledgerlake.plans.checks import RUN_CHECKS_SQL, run_checks
+from ledgerlake.plans.checks import RUN_CHECKS_SQL, models_worth_writing, run_checks
 from ledgerlake.plans.loading import load
 from ledgerlake.plans.reports import SUMMARY_ORDERED_SQL
 from ledgerlake.plans.sql_common import summary_ctes
@@ -90,7 +90,8 @@ def monthly_etl_run(spark: SparkSession, offered: Ledger, root: str, label: str
         publish_views(spark, stored)
         status["models"] = "ok"
         summary = table_scan(spark, "monthly_summary").checkpoint()
-        checks = run_checks(stored, summary, models_folder=f"{root}/models/{label}-{uuid.uuid4().hex[:12]}")
+        models = f"{root}/models/{label}-{uuid.uuid4().hex[:12]}" if models_worth_writing(stored) else None
+        checks = run_checks(stored, summary, models_folder=models)
         status["checks"] = "ok" if checks.where(F.col("status") != "pass").isEmpty() else "failed"
         if status["checks"] == "ok":
             try:

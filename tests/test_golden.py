@@ -166,3 +166,11 @@ def test_unconverted_by_month_golden(spark):
     assert rows == {(d("2023-01-01"), "deposit", "EUR", "no_rate"): (1, m("50.00")),
                     (d("2023-02-01"), "deposit", "EUR", "zero_rate"): (1, m("40.00")),
                     (d("2024-02-01"), "bet", "GBP", "no_rate"): (1, m("7.00"))}
+
+
+def test_checks_on_written_models_match_lazy_models(spark):
+    lg = golden(spark)
+    lazy = sorted(tuple(r) for r in checks.run_checks(lg).collect())
+    written = checks.run_checks(lg, models_folder=new_run_folder(spark, "test-models"))
+    assert sorted(tuple(r) for r in written.collect()) == lazy
+    assert checks.models_worth_writing(lg, threshold=3) and not checks.models_worth_writing(lg)
