@@ -158,7 +158,7 @@ def require_non_empty(spark: SparkSession, folder: str) -> DataFrame:
 def write_reports(spark: SparkSession, folder: str) -> DataFrame:
     """Write monthly_dynamics and by_country as the new current reports; refuses an empty mart."""
     store = ReportStore(spark, new_run_folder(spark, "reports"))
-    return pipeline.write_reports(_summary(spark, folder), store)
+    return pipeline.write_reports(_summary(spark, folder).checkpoint(), store)
 
 
 # Checks --------------------------------------------------------------------
@@ -205,9 +205,7 @@ def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_checks(spark: SparkSession, folder: str) -> DataFrame:
     """The declared suite of 38 checks with failure count and status per check."""
-    ledger = _ledger(spark, folder)
-    models = new_run_folder(spark, "models") if checks.models_worth_writing(ledger) else None
-    return checks.run_checks(ledger, models_folder=models)
+    return checks.run_checks(_ledger(spark, folder))
 
 
 # Rates ---------------------------------------------------------------------

@@ -26,6 +26,7 @@ from ledgerlake.plans import staging
 from ledgerlake.plans.marts import monthly_summary, summary_of_staged
 from ledgerlake.plans.sql_common import kept_ctes, summary_ctes
 from ledgerlake.schemas import ACCEPTED_COUNTRIES, ACCEPTED_CURRENCIES, ACCEPTED_TIERS, OFFERED_TABLES
+from ledgerlake.session import new_run_folder
 from ledgerlake.sources.tables import Ledger
 
 TOTAL_COLUMNS = ("total_deposits_usd", "total_withdrawals_usd", "total_bets_usd")
@@ -186,31 +187,14 @@ def materialize_models(ledger: Ledger, folder: str) -> dict[str, DataFrame]:
     return out
 
 
-# From this many offered bets on, the check suite writes its models first.
-MATERIALIZE_MODELS_ROWS = 50_000_000
-
-
-def models_worth_writing(ledger: Ledger, threshold: int = MATERIALIZE_MODELS_ROWS) -> bool:
-    """Whether the suite should write its models first: the bets table, the largest, is big.
-
-    Counting a Parquet table reads only its file footers.
-    """
-    return ledger.games.count() >= threshold
-
-
 def run_checks(ledger: Ledger, summary: DataFrame | None = None, models_folder: str | None = None) -> DataFrame:
     """The 38 declared checks: model, column_name, check, failures, status.
 
-    With ``models_folder`` the row-level models are first written there
-    (``materialize_models``); otherwise they stay lazy in one plan. Lazy is
-    quicker on small tables, where re-computing a pruned model costs less
-    than writing it; on large ones each fact table would be de-duplicated
-    and shuffled once per check (``models_worth_writing`` decides).
+    The row-level models are first written to ``models_folder`` (by default a new folder of the
+    session's shared one), so each table is de-duplicated once however many checks read it.
     """
-    if models_folder is None:
-        models = {name: build(ledger) for name, build in ROW_MODELS.items()}
-    else:
-        models = materialize_models(ledger, models_folder)
+    spark = ledger.games.sparkSession
+    models = materialize_models(ledger, models_folder or new_run_folder(spark, "models"))
     players = models["stg_players"]
     providers = staging.stg_providers_map(ledger)
     titles = staging.stg_games_map(ledger)

@@ -81,6 +81,7 @@ def rate_versions(ledger: Ledger, run_months: list[dt.date]):
     versions = changes.select(
         "currency", "day", F.col("as_of").alias("from_b"), F.lead("as_of").over(w).alias("to_b"),
         "rate_to_usd", (F.row_number().over(w) == 1).alias("first_version"))
+    versions = versions.checkpoint()  # counted here and joined later
     n = versions.count()
     return versions, span.last_date, n
 
@@ -103,14 +104,15 @@ def cell_events(ledger: Ledger, run_months: list[dt.date] | None = None) -> Data
         v = broadcast_if_small(versions, n_versions)
         lookup = F.when(F.col("txn_date").isNotNull(), F.least(F.col("txn_date"), F.lit(last_date)))
         keyed = txns.withColumn("_lookup", lookup)
-        joined = keyed.join(v, (keyed["currency"] == v["currency"]) & (keyed["_lookup"] == v["day"]), "left").select(
+        # A version that ends by the transaction's delivery never applies to it, so it is left out of the
+        # match; the last version of a day has no end, so every matched transaction keeps one.
+        applies = v["to_b"].isNull() | (v["to_b"] > keyed["kept_batch"])
+        joined = keyed.join(v, (keyed["currency"] == v["currency"]) & (keyed["_lookup"] == v["day"]) & applies, "left").select(
             keyed["kind"], keyed["player_id"], keyed["txn_date"], keyed["amount"], keyed["kept_batch"],
             v["from_b"], v["to_b"], v["rate_to_usd"], v["first_version"])
 
-    # A version that ends by the transaction's delivery never applies to it: drop it at once, so
-    # a transaction meets only the versions from its delivery on (usually one). It is counted once,
-    # on the version in force at its delivery, or on its first version when none was yet.
-    joined = joined.where(F.col("to_b").isNull() | (F.col("to_b") > F.col("kept_batch")))
+    # A transaction is counted once: on the version in force at its delivery, or on its first version
+    # when none was yet.
     counted = F.coalesce(F.col("first_version") | (F.col("from_b") <= F.col("kept_batch")), F.lit(True))
     # Pre-aggregate per player before the player join (map-side combine absorbs heavy players).
     pre = joined.groupBy("player_id", month_start("txn_date").alias("month"), "kind", "kept_batch", "from_b",

@@ -26,7 +26,7 @@ def read_csv_text(spark: SparkSession, path: str, n_fields: int, multi_line: boo
     """Read a CSV file or folder as ``n_fields`` string columns f1..fN, '' for empty fields."""
     schema = ", ".join(f"f{i} string" for i in range(1, n_fields + 1))
     df = (spark.read.schema(schema).option("header", True).option("escape", '"').option("mode", "FAILFAST")
-          .option("nullValue", _NO_NULL_TEXT).option("multiLine", multi_line).option("encoding", "UTF-8")
+          .option("nullValue", _NO_NULL_TEXT).option("multiLine", multi_line).option("columnPruning", False).option("encoding", "UTF-8")
           .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
           .csv(path))
     return df.select(*[F.coalesce(F.col(f"f{i}"), F.lit("")).alias(f"f{i}") for i in range(1, n_fields + 1)])

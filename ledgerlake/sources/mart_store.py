@@ -66,8 +66,3 @@ class VersionedMart:
                           F.lit(version).alias("_version"))
         out.write.mode("append").parquet(f"{self.root}/{version}")
         return version
-
-    def changed_rows(self, target: DataFrame) -> DataFrame:
-        """Rows of ``target`` that are new or differ from the current mart (null-safe)."""
-        cols = [f.name for f in self.schema.fields]
-        return target.select(*cols).exceptAll(self.current().select(*cols))

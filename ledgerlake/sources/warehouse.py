@@ -3,7 +3,7 @@
 Layout under a warehouse root (a shared file-system folder)::
 
     <root>/raw/<table>/<load>-<attempt>/part-*.parquet   rows a load inserted
-    <root>/raw/_commits/<load>-<attempt>/part-*.parquet  one record per table
+    <root>/commits/<load>-<attempt>/part-*.parquet  one record per table
 
 A load writes its rows for every table first, parents before children, into
 folders nobody reads yet, and then writes its commit record in a single file.
@@ -49,7 +49,7 @@ class RawWarehouse:
 
     @property
     def commits_folder(self) -> str:
-        return f"{self.root}/raw/_commits"
+        return f"{self.root}/commits"
 
     def commit_log(self) -> DataFrame:
         """All commit records (one row per load and table)."""

@@ -69,3 +69,14 @@ def test_typed_ingest_flags_unparsable_values(spark):
     assert rows[3]["amount"] is None and rows[3]["currency"] == "" and not rows[3]["ok"]
     assert rows[4]["game_date"] is None and not rows[4]["ok"]
     assert rows[5]["player_id"] is None and not rows[5]["ok"]
+
+
+@pytest.mark.parametrize("line", ["7", "7,Name,extra"])
+def test_a_wrong_field_count_fails_even_when_few_columns_are_read(spark, line):
+    folder = new_run_folder(spark, "test-csv-short")
+    _write_text(spark, folder, "providers_map", ["id,provider_name", "1,Alpha", line])
+    scan = csv_source.csv_scan(spark, folder, tables=["providers_map"])
+    with pytest.raises(Exception, match="MALFORMED|FAILFAST|malformed"):
+        scan.count()
+    with pytest.raises(Exception, match="MALFORMED|FAILFAST|malformed"):
+        csv_source.read_csv_text(spark, f"{folder}/providers_map.csv", 2).select("f1").collect()

@@ -168,9 +168,8 @@ def test_unconverted_by_month_golden(spark):
                     (d("2024-02-01"), "bet", "GBP", "no_rate"): (1, m("7.00"))}
 
 
-def test_checks_on_written_models_match_lazy_models(spark):
+def test_checks_do_not_depend_on_the_models_folder(spark):
     lg = golden(spark)
-    lazy = sorted(tuple(r) for r in checks.run_checks(lg).collect())
+    default = sorted(tuple(r) for r in checks.run_checks(lg).collect())
     written = checks.run_checks(lg, models_folder=new_run_folder(spark, "test-models"))
-    assert sorted(tuple(r) for r in written.collect()) == lazy
-    assert checks.models_worth_writing(lg, threshold=3) and not checks.models_worth_writing(lg)
+    assert sorted(tuple(r) for r in written.collect()) == default
