@@ -134,6 +134,7 @@ def find_licenses(docs: DataFrame, templates: dict[str, str] | None = None, cove
     """One row per notice: doc_id, license, start_word, end_word (exclusive), matched_words and coverage of the template.
 
     Words are runs of letters and digits; case and punctuation don't count. Null and empty texts have no notices.
+    A notice is sure to be found if at least five words in a row are unchanged, so the shortest ones only when intact.
     ``templates`` maps names to notice texts and is held by every task, so keep it to some thousands.
     """
     index = TemplateIndex(templates or TEMPLATES)
