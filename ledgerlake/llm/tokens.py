@@ -9,6 +9,9 @@ import numpy as np
 
 # Characters that str.split() takes for white space and the vocabulary's splitter does not.
 ODD_SPACE = re.compile("[\x1c-\x1f]")
+# The vocabulary spells bytes as visible characters: printable Latin-1 as itself, the others from U+0100 on.
+_VISIBLE = [b for b in range(256) if chr(b).isprintable() and b not in (0x20, 0xA0, 0xAD)]
+SPELLING = {b: 256 + k for k, b in enumerate(sorted(set(range(256)) - set(_VISIBLE)))}
 
 
 class WordTokenizer:
@@ -41,8 +44,10 @@ class WordTokenizer:
 
     def _word(self, word: str) -> bytes:
         body, end = (word[:-1], word[-1]) if word[-1] in ".," else (word, "")
-        if body.isascii() and body.isalpha():  # one piece for the splitter: the model can be asked directly
-            ids = [t.id for t in self.model.tokenize(body.lower())]
+        # Latin-1 letters alone are one piece for the splitter and in normal form: the model can be asked directly
+        if body.isalpha() and max(body) < "\u0100":
+            spelt = body.lower()
+            ids = [t.id for t in self.model.tokenize(spelt if spelt.isascii() else spelt.encode().decode("latin-1").translate(SPELLING))]
             if end:
                 ids += [t.id for t in self.model.tokenize(end)]
             return np.array(ids, "<u4").tobytes()
