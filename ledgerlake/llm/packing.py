@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
+from ledgerlake.llm.storage import small_batches
 from ledgerlake.llm.tokens import WordTokenizer
 
 WINDOW = 2048
@@ -144,4 +145,5 @@ def pack(docs: DataFrame, tokenizer_file: str) -> DataFrame:
         if rows := list(packer.flush()):
             yield table(rows)
 
+    small_batches(docs.sparkSession)
     return docs.select("doc_id", "text").mapInArrow(run, SCHEMA)

@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
@@ -14,6 +14,9 @@ from ledgerlake.llm.words import SPACE, Block, blocks
 from ledgerlake.session import new_run_folder
 
 CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+# Whole texts are handed to Python this many rows at a time, so neither side buffers much; fuller batches aren't faster.
+MAX_BATCH_ROWS = 500
 
 
 def stored(df: DataFrame, label: str) -> DataFrame:
@@ -33,10 +36,17 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def small_batches(spark: SparkSession) -> None:
+    """Lower the session's Arrow batch size to ``MAX_BATCH_ROWS`` if it is larger or unlimited."""
+    if not 0 < int(spark.conf.get(BATCH_ROWS)) <= MAX_BATCH_ROWS:
+        spark.conf.set(BATCH_ROWS, str(MAX_BATCH_ROWS))
+
+
 def text_udf(per_block: Callable[..., pa.Array], returns: DataType, gaps: np.ndarray = SPACE):
     """A column function over texts that works on whole blocks of them (see ``words.Block``).
 
-    Further columns are handed on as the block's slices of them.
+    Further columns are handed on as the block's slices of them. Using it makes the
+    session's Arrow batches small.
     """
 
     def run(texts: pa.Array, *more: pa.Array) -> pa.Array:
@@ -44,4 +54,10 @@ def text_udf(per_block: Callable[..., pa.Array], returns: DataType, gaps: np.nda
         return pa.concat_arrays(out) if out else pa.nulls(0)
 
     run.__annotations__ = {"texts": pa.Array, "more": pa.Array, "return": pa.Array}
-    return F.arrow_udf(run, returns)
+    udf = F.arrow_udf(run, returns)
+
+    def column(*columns: str | Column) -> Column:
+        small_batches(SparkSession.active())
+        return udf(*columns)
+
+    return column
