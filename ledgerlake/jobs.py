@@ -42,6 +42,11 @@ def monthly_summary_by_provider(spark: SparkSession, folder: str) -> DataFrame:
     return marts.monthly_summary_by_provider(_ledger(spark, folder))
 
 
+def provider_card(spark: SparkSession, folder: str) -> DataFrame:
+    """The monthly summary by provider name."""
+    return marts.provider_card(_ledger(spark, folder))
+
+
 def monthly_summary_by_currency(spark: SparkSession, folder: str) -> DataFrame:
     """The monthly summary split further by each transaction's own currency code."""
     return marts.monthly_summary_by_currency(_ledger(spark, folder))

@@ -145,10 +145,25 @@ def monthly_summary_by_currency(ledger: Ledger) -> DataFrame:
     return summary_by(ledger, ("currency",))
 
 
+def provider_card(ledger: Ledger) -> DataFrame:
+    """The summary measures per month and provider name.
+
+    Names are taken exactly as stored and providers that share one share a row. Transactions whose provider is
+    NULL or unknown stay, under a NULL name. The by-provider mart is aggregated first, so names meet a few rows only.
+    """
+    names = ledger.providers_map.select(F.col("id").alias("provider_id"), "provider_name")
+    measures = [F.sum(c).cast(USD_TOTAL if c.endswith("_usd") else "bigint").alias(c) for c in SUMMARY_MEASURES]
+    named = monthly_summary_by_provider(ledger).join(names, "provider_id", "left")
+    return named.groupBy("month", "provider_name").agg(*measures)
+
+
 # Reference SQL (DuckDB) stating what the marts return; tests compare with it.
 MONTHLY_SUMMARY_SQL = f"WITH {SUMMARY_CTES}\nSELECT * FROM summary"
 MONTHLY_SUMMARY_BY_PROVIDER_SQL = summary_grain_sql("provider_id")
 MONTHLY_SUMMARY_BY_CURRENCY_SQL = summary_grain_sql("currency")
+PROVIDER_CARD_SQL = f"""WITH {SUMMARY_CTES}
+SELECT month, provider_name, {measures_sql()}
+FROM joined LEFT JOIN providers_map ON providers_map.id = joined.provider_id GROUP BY month, provider_name"""
 UNION_TRANSACTIONS_SQL = (f"WITH {conv_ctes()}\nSELECT kind, CAST(date_trunc('month', txn_date) AS DATE) AS month, "
                           "player_id, amount_usd FROM conv")
 JOIN_PLAYER_COUNTRY_SQL = f"WITH {SUMMARY_CTES}\nSELECT kind, id, month, country, amount_usd FROM joined"

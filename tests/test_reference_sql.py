@@ -29,6 +29,7 @@ CASES = {
     "monthly_summary": (jobs.monthly_summary, marts.MONTHLY_SUMMARY_SQL),
     "monthly_summary_by_provider": (jobs.monthly_summary_by_provider, marts.MONTHLY_SUMMARY_BY_PROVIDER_SQL),
     "monthly_summary_by_currency": (jobs.monthly_summary_by_currency, marts.MONTHLY_SUMMARY_BY_CURRENCY_SQL),
+    "provider_card": (jobs.provider_card, marts.PROVIDER_CARD_SQL),
     "tag_transactions": (jobs.tag_transactions, staging.TAG_TRANSACTIONS_SQL),
     "union_transactions": (jobs.union_transactions, marts.UNION_TRANSACTIONS_SQL),
     "join_player_country": (jobs.join_player_country, marts.JOIN_PLAYER_COUNTRY_SQL),
