@@ -22,7 +22,7 @@ class WordTokenizer:
 
     _loaded: dict[str, "WordTokenizer"] = {}
 
-    def __init__(self, path: str, max_words: int = 1_000_000):
+    def __init__(self, path: str, max_words: int = 100_000):
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core
