@@ -362,3 +362,8 @@ def build_models(spark: SparkSession, folder: str) -> DataFrame:
 def monthly_etl_run(spark: SparkSession, folder: str) -> DataFrame:
     """The monthly job: load, models, checks and reports, with a status per stage."""
     return pipeline.monthly_etl_run(spark, _ledger(spark, folder), new_run_folder(spark, "etl"))
+
+
+def clean_load_etl_run(spark: SparkSession, folder: str) -> DataFrame:
+    """The monthly job on the rows that keep all rules; the others are set aside with a reason and counted."""
+    return pipeline.clean_load_etl_run(spark, _ledger(spark, folder), new_run_folder(spark, "clean-etl"))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from ledgerlake.operators.dedup import insert_if_absent
 from ledgerlake.plans.sql_common import kept_sql
 from ledgerlake.plans.validation import LOAD_VIOLATIONS_SQL, candidates, foreign_key_orphans, row_rule_violations
+from ledgerlake.plans.views import follow_load
 from ledgerlake.schemas import LOAD_ORDER, MAP_TABLES, OFFERED_TABLES, SPECS
 from ledgerlake.sources.tables import Ledger
 from ledgerlake.sources.warehouse import RawWarehouse
@@ -52,7 +53,8 @@ def load(warehouse: RawWarehouse, offered: Ledger, label: str, row_rules_checked
 
     Validates every offered row first; on any violation the load is recorded
     as rejected and nothing is written. Each rule check stops at the first
-    violation found. Returns the commit record.
+    violation found. Published views of this warehouse show the new rows at
+    once. Returns the commit record.
     """
     stored = warehouse.ledger()
     rejected = not row_rules_checked and not row_rule_violations(offered).isEmpty()
@@ -62,7 +64,10 @@ def load(warehouse: RawWarehouse, offered: Ledger, label: str, row_rules_checked
         for spec in LOAD_ORDER:
             inserts[spec.name] = candidates(offered, spec.name, spec.column_names, stored)
     status = "rejected" if rejected else "loaded"
-    return warehouse.write(label, inserts, {s.name: offered.table(s.name) for s in LOAD_ORDER}, status)
+    record = warehouse.write(label, inserts, {s.name: offered.table(s.name) for s in LOAD_ORDER}, status)
+    if not rejected:
+        follow_load(warehouse)
+    return record
 
 
 def load_raw(spark: SparkSession, ledger: Ledger, root: str, label: str = "full") -> DataFrame:

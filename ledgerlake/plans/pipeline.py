@@ -9,45 +9,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.operators.dedup import first_offered
-from ledgerlake.plans import marts, reports, staging
+from ledgerlake.plans import reports
 from ledgerlake.plans.checks import RUN_CHECKS_SQL, run_checks
 from ledgerlake.plans.loading import load
+from ledgerlake.plans.quarantine import load_good_rows
 from ledgerlake.plans.reports import SUMMARY_ORDERED_SQL
 from ledgerlake.plans.sql_common import summary_ctes
 from ledgerlake.plans.validation import LOAD_VIOLATIONS_SQL
+from ledgerlake.plans.views import MODELS, publish_views, publish_warehouse
 from ledgerlake.schemas import SPECS
 from ledgerlake.sources.report_store import ReportStore
 from ledgerlake.sources.tables import Ledger, table_scan
 from ledgerlake.sources.warehouse import RawWarehouse
 
-MODELS = {
-    "stg_players": staging.stg_players,
-    "stg_providers_map": staging.stg_providers_map,
-    "stg_games_map": staging.stg_games_map,
-    "stg_currency_rates": staging.stg_currency_rates,
-    "stg_deposits": staging.stg_deposits,
-    "stg_withdrawals": staging.stg_withdrawals,
-    "stg_games": staging.stg_games,
-    "monthly_summary": marts.monthly_summary,
-}
-
-
 def stored_view(ledger: Ledger) -> Ledger:
     """What an insert-if-absent load of ``ledger`` into empty tables would store."""
     return replace(ledger, **{name: first_offered(df, SPECS[name].key) for name, df in ledger.items()
                               if SPECS[name].offered})
 
 
-def publish_views(spark: SparkSession, stored: Ledger) -> list[str]:
-    """Register the seven staging models and the mart as temporary views over ``stored``.
-
-    A view keeps the file list it was made with, so call this again after a load.
-    """
-    for name, build in MODELS.items():
-        build(stored).createOrReplaceTempView(name)
-    return list(MODELS)
-
-
 def build_models(spark: SparkSession, stored: Ledger) -> DataFrame:
     """Publish the eight views and return view_name, row_count read back through SQL."""
     frames = [spark.sql(f"SELECT '{v}' AS view_name, CAST(count(*) AS BIGINT) AS row_count FROM {v}")
@@ -87,7 +67,7 @@ def monthly_etl_run(spark: SparkSession, offered: Ledger, root: str, label: str
     status["load"] = "ok" if all(r["status"] == "loaded" for r in record) else "failed"
     if status["load"] == "ok":
         stored = warehouse.ledger()
-        publish_views(spark, stored)
+        publish_warehouse(warehouse)
         status["models"] = "ok"
         summary = table_scan(spark, "monthly_summary").checkpoint()
         checks = run_checks(stored, summary, models_folder=f"{root}/models/{label}-{uuid.uuid4().hex[:12]}")
@@ -102,6 +82,32 @@ def monthly_etl_run(spark: SparkSession, offered: Ledger, root: str, label: str
     return spark.createDataFrame(rows, "stage string, status string")
 
 
+def clean_load_etl_run(spark: SparkSession, offered: Ledger, root: str, label: str = "run") -> DataFrame:
+    """The monthly job with broken rows set aside: stage, item, outcome, row_count.
+
+    'load' has each table's rows by outcome, 'models' each view's rows, 'checks' the number of checks passed and
+    'reports' the rows written; without a pass of all checks the reports are skipped, and an empty mart fails them.
+    """
+    warehouse = RawWarehouse(spark, f"{root}/warehouse")
+    loaded = load_good_rows(warehouse, offered, label).select(
+        F.lit("load").alias("stage"), F.col("table_name").alias("item"), "outcome", "row_count")
+    publish_warehouse(warehouse)
+    summary = table_scan(spark, "monthly_summary").checkpoint()
+    rows = [("models", v, "ok", (summary if v == "monthly_summary" else table_scan(spark, v)).count()) for v in MODELS]
+    checks = run_checks(warehouse.ledger(), summary, models_folder=f"{root}/models/{label}-{uuid.uuid4().hex[:12]}")
+    passed, total = checks.agg(F.count_if(F.col("status") == "pass"), F.count("*")).first()
+    rows.append(("checks", "run_checks", "ok" if passed == total else "failed", passed))
+    written = {"monthly_dynamics": 0, "by_country": 0}
+    outcome = "skipped"
+    if passed == total:
+        outcome = "failed" if summary.isEmpty() else "ok"
+    if outcome == "ok":
+        written |= {r["report"]: r["count"] for r in write_reports(
+            summary, ReportStore(spark, f"{root}/reports")).groupBy("report").count().collect()}
+    rows += [("reports", report, outcome, n) for report, n in written.items()]
+    return loaded.unionByName(spark.createDataFrame(rows, "stage string, item string, outcome string, row_count bigint"))
+
+
 # Reference SQL (DuckDB) stating what the job returns; tests compare with it.
 _MODEL_RELATIONS = {
     "stg_players": "kept_players", "stg_providers_map": "providers_map", "stg_games_map": "games_map",

@@ -97,6 +97,11 @@ class RawWarehouse:
         attempt, folders = self.write_rows(load, inserts if status == "loaded" else {})
         return self.commit(load, attempt, folders, offered, status)
 
+    @staticmethod
+    def new_attempt() -> str:
+        """A label that no other load attempt has."""
+        return uuid.uuid4().hex[:12]
+
     def write_rows(self, load: str, inserts: dict[str, DataFrame],
                    concurrent: bool = False) -> tuple[str, dict[str, str]]:
         """Write the rows of one load attempt, parents first, into folders no reader sees yet.
@@ -105,7 +110,7 @@ class RawWarehouse:
         visible. Since nothing is visible before the commit, ``concurrent`` may
         run the tables' writes as simultaneous Spark jobs instead.
         """
-        attempt = uuid.uuid4().hex[:12]
+        attempt = self.new_attempt()
         folders = {spec.name: f"{self.root}/raw/{spec.name}/{load}-{attempt}" for spec in LOAD_ORDER
                    if spec.name in inserts}
 
@@ -159,7 +164,7 @@ class RawWarehouse:
         on each other and can be committed at once. The maps are offered whole
         in every run; the other tables offer that batch's rows.
         """
-        attempt = uuid.uuid4().hex[:12]
+        attempt = self.new_attempt()
         months = F.array(*[F.lit(b) for b in batches])
         frames = []
         for pos, spec in enumerate(LOAD_ORDER, start=1):
