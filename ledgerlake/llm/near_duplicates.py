@@ -4,7 +4,8 @@ Documents are sets of five-word shingles. Each is summed up by minwise tokens: t
 probability of their similarity. Several independent trees branch on selected tokens: documents that agree on the
 tokens of a path meet in its node. A small node is compared exhaustively. A large one has its members compared with
 its most central document, which ties groups of near copies together at linear cost, and branches again on further
-tokens, which separates documents that only share a common passage. With ``ROOT_TOKENS`` branches at the roots, a
+tokens, which separates documents that only share a common passage. In nodes that stay large, every member that no link
+ties to the node's anchor is compared with all others, block by block, so variants of a missing original are found. With ``ROOT_TOKENS`` branches at the roots, a
 pair of similarity 0.75 is missed with a probability of about 0.25 to that power. Every link is confirmed on full sets.
 """
 
@@ -12,13 +13,13 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, LongType, StructField, StructType
 
 from ledgerlake.llm.components import components
 from ledgerlake.llm.storage import stored, text_udf
-from ledgerlake.llm.words import LOWERED, U64, WORD_BASE, Block, distinct, mix
+from ledgerlake.llm.words import LOWERED, U64, WORD_BASE, Block, distinct, find, mix
 from ledgerlake.operators.sizing import broadcast_if_small
 
 SHINGLE = 5
@@ -30,6 +31,12 @@ SMALL_NODE = 12
 # Pairs that agree on fewer tokens are not compared in full; at similarity 0.75 one in a million does.
 MIN_AGREEMENT = 12
 SET_BITS = 54
+# Shingles in one side of a block of comparisons, about 4 MB.
+BLOCK_SHINGLES = 500_000
+# Shingles counted at once when two blocks are compared.
+COLUMNS = 2048
+# A loose member is compared in its largest node first, then in the next three, and so on: most are tied early.
+TURNS = (0, 1, 4, 16)
 
 
 def shingle_sets(b: Block) -> tuple[np.ndarray, np.ndarray]:
@@ -95,10 +102,107 @@ def _similar(a: pa.Array, b: pa.Array) -> pa.Array:
 _similar.__annotations__ = {"a": pa.Array, "b": pa.Array, "return": pa.Array}
 
 
-def candidate_pairs(sets: DataFrame) -> DataFrame:
-    """Distinct pairs (a, b), a < b, of ids in ``sets`` (id, tokens) that meet in a small node or with a large node's centre."""
+def _incidence(shingles: np.ndarray, doc: np.ndarray, n_docs: int, first: int, width: int) -> np.ndarray:
+    """Which documents hold which of the ``width`` shingles from number ``first`` on."""
+    out = np.zeros((n_docs, width), np.float32)
+    here = (shingles >= first) & (shingles < first + width)
+    out[doc[here], shingles[here] - first] = 1
+    return out
+
+
+def similar_matrix(a: list[np.ndarray], b: list[np.ndarray]) -> np.ndarray:
+    """Whether each set of ``a`` is similar enough to each of ``b``, by exact counts."""
+    flat = [np.concatenate(x) for x in (a, b)]
+    sizes = [np.array([len(x) for x in side]) for side in (a, b)]
+    both = np.intersect1d(*flat)
+    places = []
+    for h, n in zip(flat, sizes):
+        at, doc = find(both, h), np.repeat(np.arange(len(n)), n)
+        places.append((at[at >= 0], doc[at >= 0], len(n)))
+    common = np.zeros((len(a), len(b)), np.float32)
+    for first in range(0, len(both), COLUMNS):
+        width = min(COLUMNS, len(both) - first)
+        common += _incidence(*places[0], first, width) @ _incidence(*places[1], first, width).T
+    return 100 * common.astype(np.int64) >= SIMILAR_PERCENT * (sizes[0][:, None] + sizes[1] - common.astype(np.int64))
+
+
+def spanning_links(linked: np.ndarray) -> list[tuple[int, int]]:
+    """Few of the links (row, column) that connect all that ``linked`` connects."""
+    rows, columns, out = linked.any(1), linked.any(0), []
+    while rows.any():
+        a = np.array([rows.argmax()])
+        while len(a):
+            rows[a] = False
+            b = np.flatnonzero(columns & linked[a].any(0))
+            if not len(b):
+                break
+            columns[b] = False
+            out += zip(a[linked[np.ix_(a, b)].argmax(0)].tolist(), b.tolist())
+            a = np.flatnonzero(rows & linked[:, b].any(1))
+            if len(a):
+                out += zip(a.tolist(), b[linked[np.ix_(a, b)].argmax(1)].tolist())
+    return out
+
+
+def _compare_blocks(loose: pa.Table, members: pa.Table) -> pa.Table:
+    """Links between two blocks of one node that tie different components."""
+    found = []
+    if len(loose) and len(members):
+        sets = [[x.values.to_numpy() for x in side["s"]] for side in (loose, members)]
+        (a, ca), (b, cb) = ([side[c].to_numpy() for c in ("id", "component")] for side in (loose, members))
+        found = [(a[i], b[j], ca[i], cb[j]) for i, j in spanning_links(similar_matrix(*sets) & (ca[:, None] != cb))]
+    return pa.table({name: pa.array([x[k] for x in found], pa.int64()) for k, name in enumerate(("a", "b", "ca", "cb"))})
+
+
+def crowded_links(crowded: DataFrame, full: DataFrame, edges: DataFrame) -> DataFrame:
+    """Links (a, b) that ``edges`` lacks to connect all similar members of each node of ``crowded`` (node, id).
+
+    Each node has an anchor, its largest component so far. Members outside it are compared with the whole node, unless
+    a link found meanwhile ties them to the anchor. Two similar members are so either both tied to it or compared.
+    """
+    known = components(edges).withColumnRenamed("component", "c")
+    rows = crowded.join(known, "id", "left").select("node", "id", F.coalesce("c", "id").alias("component"))
+    anchors = (rows.groupBy("node", "component").count().groupBy("node")
+               .agg(F.max(F.struct("count", "component")).alias("most"), F.sum("count").alias("n"), F.count("*").alias("parts")).where("parts > 1"))
+    rows = rows.join(anchors.select("node", "n", F.col("most.component").alias("anchor")), "node")
+    turn = F.row_number().over(Window.partitionBy("id").orderBy(F.desc("n"), "node")) - 1
+    rows = stored(rows.select("node", "id", "component", "anchor", turn.alias("turn")), "crowded-nodes")
+    out = edges.limit(0)
+    for k, first in enumerate(TURNS):
+        now = F.col("turn") >= first
+        if k + 1 < len(TURNS):
+            now = now & (F.col("turn") < TURNS[k + 1])
+        loose = rows.where(now & (F.col("component") != F.col("anchor")))
+        sized = full.select(F.col("doc_id").alias("id"), "n")
+        blocks_of = [side.join(sized, "id").groupBy("node").agg(F.ceil(F.sum("n") / BLOCK_SHINGLES).alias(name))
+                     for side, name in ((loose, "na"), (rows.join(loose.select("node").distinct(), "node", "left_semi"), "nb"))]
+        blocks = stored(blocks_of[0].join(blocks_of[1], "node"), "crowded-blocks")
+        if blocks.isEmpty():
+            continue
+        sides = []
+        for side, own, other in ((loose, "na", "nb"), (rows, "nb", "na")):
+            mine = F.pmod(F.xxhash64("id"), F.col(own)).alias(own[1])
+            dealt = side.join(blocks, "node").select("node", "id", "component", mine, F.explode(F.sequence(F.lit(0).cast("long"), F.col(other) - 1)).alias(other[1]))
+            dealt = dealt.join(full.select(F.col("doc_id").alias("id"), "s"), "id")
+            # columns of its own, as both sides come from the same tables
+            sides.append(dealt.toDF(*dealt.columns).groupBy("node", "a", "b"))
+        found = stored(sides[0].cogroup(sides[1]).applyInArrow(_compare_blocks, "a long, b long, ca long, cb long"), "crowded-links")
+        out = out.unionByName(found.select("a", "b"))
+        merged = components(found.select(F.col("ca").alias("a"), F.col("cb").alias("b")))
+        for column in ("component", "anchor"):
+            new = merged.select(F.col("id").alias(column), F.col("component").alias("new"))
+            rows = rows.join(new, column, "left").withColumn(column, F.coalesce("new", column)).drop("new")
+        rows = stored(rows, "crowded-nodes")
+    return out
+
+
+def candidate_pairs(sets: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """Distinct pairs (a, b), a < b, of ids in ``sets`` (id, tokens) that meet in a small node or with a large node's centre.
+
+    Also the members (node, id) of nodes that are large on the last level, if any.
+    """
     roots = F.explode(F.transform(F.sequence(F.lit(0), F.lit(ROOT_TOKENS - 1)), lambda k: F.xxhash64(k, F.get("tokens", k))))
-    level, central, found = sets.select("id", roots.alias("node")), None, []
+    level, central, found, crowded = sets.select("id", roots.alias("node")), None, [], None
     for depth in range(LEVELS):
         sizes = level.groupBy("node").agg(F.count("*").alias("n")).where("n > 1")
         level = stored(level.join(sizes, "node"), f"nodes-{depth}")
@@ -117,23 +221,30 @@ def candidate_pairs(sets: DataFrame) -> DataFrame:
             chosen = [F.lit(ROOT_TOKENS) + F.pmod(F.xxhash64("node", F.lit(k)), F.lit(TOKENS - ROOT_TOKENS)).cast("int") for k in range(BRANCHES)]
             level = large.join(sets, "id").select("id", F.explode(F.array_distinct(F.array(
                 *[F.xxhash64("node", c, F.get("tokens", c)) for c in chosen]))).alias("node"))
+        else:
+            crowded = large.select("node", "id")
     out = found[0]
     for more in found[1:]:
         out = out.unionByName(more)
-    return out.distinct()
+    return out.distinct(), crowded
 
 
 def links(docs: DataFrame, sets: DataFrame) -> DataFrame:
     """Confirmed pairs (a, b) among the documents ``sets`` (id, tokens) stands for."""
     left, right = (sets.select(F.col("id").alias(x), F.col("tokens").alias(f"t{x}")) for x in "ab")
     agree = F.size(F.filter(F.zip_with("ta", "tb", lambda x, y: x == y), lambda same: same))
-    pairs = stored(candidate_pairs(sets).join(left, "a").join(right, "b").where(agree >= MIN_AGREEMENT).select("a", "b"), "candidates")
-    ids = stored(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "candidate-ids")
+    candidates, crowded = candidate_pairs(sets)
+    pairs = stored(candidates.join(left, "a").join(right, "b").where(agree >= MIN_AGREEMENT).select("a", "b"), "candidates")
+    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id"))
+    if crowded is not None:
+        ids = ids.unionByName(crowded.select(F.col("id").alias("doc_id")))
+    ids = stored(ids.distinct(), "candidate-ids")
     full = docs.select("doc_id", "text").join(broadcast_if_small(ids, ids.count()), "doc_id", "left_semi")
-    full = stored(full.select("doc_id", text_udf(_sets, ArrayType(LongType()))("text").alias("s")), "candidate-sets")
+    full = stored(full.select("doc_id", text_udf(_sets, ArrayType(LongType()))("text").alias("s")).withColumn("n", F.size("s")), "candidate-sets")
     left, right = (full.select(F.col("doc_id").alias(x), F.col("s").alias(f"s{x}")) for x in "ab")
     similar = F.arrow_udf(_similar, BooleanType())("sa", "sb")
-    return stored(pairs.join(left, "a").join(right, "b").where(similar).select("a", "b").distinct(), "links")
+    edges = stored(pairs.join(left, "a").join(right, "b").where(similar).select("a", "b").distinct(), "links")
+    return edges if crowded is None else edges.unionByName(crowded_links(crowded, full, edges))
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:

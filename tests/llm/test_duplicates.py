@@ -5,7 +5,7 @@ from __future__ import annotations
 import hashlib
 import random
 
-from corpus_rows import corpus, frame, words
+from corpus_rows import corpus, frame, prose, words
 from ledgerlake.llm import near_duplicates, repeats
 from ledgerlake.llm.components import components
 
@@ -50,6 +50,27 @@ def test_groups_match_all_pairs(spark):
         assert (r.n_shingles, r.component_id, r.kept) == (len(sets[r.doc_id]), component, r.doc_id == component)
 
 
+def test_variants_without_their_original_are_one_group(spark):
+    rng = random.Random(11)
+    original = prose(rng, 300)
+    texts = []
+    for i in range(1200):
+        text = list(original)
+        for k in rng.sample(range(300), rng.randrange(3, 7)):
+            text[k] = f"changed{i}x{k}"
+        texts.append(text)
+    sets = [{tuple(t[k:k + 5]) for k in range(296)} for t in texts]
+    links = []
+    for a in range(len(sets)):
+        for b in range(a):
+            common = len(sets[a] & sets[b])
+            if 100 * common >= 75 * (len(sets[a]) + len(sets[b]) - common):
+                links.append((a, b))
+    expected = _components(links)
+    rows = near_duplicates.near_duplicate_groups(frame(spark, [(i, " ".join(t), None, None, 0, "") for i, t in enumerate(texts)])).collect()
+    assert {r.doc_id: r.component_id for r in rows} == {i: expected.get(i, i) for i in range(len(texts))}
+
+
 def test_one_document_of_each_group_stays(spark):
     docs = frame(spark)
     left = near_duplicates.one_per_group(docs)
