@@ -1,13 +1,14 @@
 """Quality rules whose cutoffs are certified on labelled documents.
 
 Each rule measures one share of a text (symbols, repeated lines, repeated words, capitals)
-and rejects a document whose share lies above a cutoff. For every stratum (language) and rule
-the cutoffs are tested from the mildest to the strictest: a cutoff is certified while the exact
-binomial tail refutes that it rejects more than its part of ``max_false_rejection`` of good
-documents. The error probability is divided over all strata and rules (Bonferroni); within one
-chain no further correction is needed, as testing stops at the first failure. With probability
-``1 - error``, all rules together reject at most ``max_false_rejection`` of the good documents of
-every stratum. A stratum with too few labels gets no cutoffs, so it loses nothing to the rules.
+and rejects a document whose share lies above a cutoff. For every stratum (language) one chain
+of joint settings of all rules is tested from the mildest to the strictest: a setting is certified
+while the exact binomial tail refutes that it rejects more than ``max_false_rejection`` of good
+documents. The error probability is divided over the strata (Bonferroni); within a chain no further
+correction is needed, as testing stops at the first failure and the chain is laid without a look at
+the good documents it is tested on. With probability ``1 - error``, the rules reject at most
+``max_false_rejection`` of the good documents of every stratum. A stratum with too few labels gets
+no cutoffs, so it loses nothing to the rules.
 """
 
 from __future__ import annotations
@@ -30,6 +31,8 @@ MAX_REPEATED_PERCENT = 30
 REPEAT_WINDOW = 8
 # Shares are cut at multiples of 1 / STEPS.
 STEPS = 200
+# Good documents of other strata that suffice to lay a stratum's chain of settings.
+MIN_GUIDES = 150
 RULES = ("symbols", "repeated_lines", "repeated_words", "capitals")
 SYMBOLS = np.isin(np.arange(256), np.frombuffer(b"#*$%&|<>", np.uint8))
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words", "n_capitals")
@@ -114,47 +117,80 @@ def _beta_fraction(a: float, b: float, x: float) -> float:
     return out
 
 
-def choose_cutoff(steps: np.ndarray, good: np.ndarray, bad: np.ndarray, alpha: float, error: float) -> int | None:
-    """The certified cutoff that serves best: documents above it are rejected.
+def settings_chain(bad: np.ndarray, n_bad: np.ndarray, guide: np.ndarray, n_guide: np.ndarray) -> list[tuple[int, ...]]:
+    """Joint settings, each one step stricter than the one before in one rule.
 
-    ``good`` and ``bad`` count labelled documents at each of ``steps``. Of the certified cutoffs, the
-    one with the largest share of bad documents rejected less ten times that of good ones is taken,
-    the mildest if several tie; none if no certified cutoff gains anything.
+    ``bad`` and ``guide`` (good documents that take no part in the test) hold a row of steps per kind of document,
+    with their counts. The rule that catches most further bad documents for the good ones lost is tightened next, as
+    long as the share of bad ones gained is over ten times that of good ones lost.
     """
-    at_good, at_bad = np.zeros(STEPS + 1), np.zeros(STEPS + 1)
-    np.add.at(at_good, steps, good)
-    np.add.at(at_bad, steps, bad)
-    n, n_bad = int(at_good.sum()), at_bad.sum()
-    best, gain = None, 0.0
-    for cutoff in range(STEPS - 1, -1, -1):
-        rejected = int(at_good[cutoff + 1:].sum())
+    now, chain = [STEPS] * len(RULES), []
+    all_bad, all_guide = max(n_bad.sum(), 1), max(n_guide.sum(), 1)
+    while len(bad):
+        best, move = 0.0, None
+        for k in range(len(RULES)):
+            # caught[c]: the share with more than c steps
+            caught, lost = (np.bincount(x[:, k], n, STEPS + 1)[::-1].cumsum()[::-1][1:] / total
+                            for x, n, total in ((bad, n_bad, all_bad), (guide, n_guide, all_guide)))
+            value = np.where(caught > 10 * lost + 1e-12, caught / (lost + 1 / all_guide), 0)[::-1]
+            if value.max() > best + 1e-12:
+                best, move = value.max(), (k, STEPS - 1 - int(value.argmax()))
+        if move is None:
+            break
+        k, cutoff = move
+        while now[k] > cutoff:
+            now[k] -= 1
+            chain.append(tuple(now))
+        (bad, n_bad), (guide, n_guide) = ((x[x[:, k] <= cutoff], n[x[:, k] <= cutoff]) for x, n in ((bad, n_bad), (guide, n_guide)))
+    return chain
+
+
+def choose_setting(chain: list[tuple[int, ...]], good: np.ndarray, n_good: np.ndarray, bad: np.ndarray, n_bad: np.ndarray,
+                   alpha: float, error: float) -> tuple[int, ...] | None:
+    """The certified setting of the chain that serves best: documents above any of its cutoffs are rejected.
+
+    Of the certified settings, the one with the largest share of bad documents rejected less ten times that of
+    good ones is taken, the mildest if several tie; none if no certified setting gains anything.
+    """
+    n, best, gain = int(n_good.sum()), None, 0.0
+    for setting in chain:
+        rejected = int(n_good[(good > setting).any(1)].sum())
         if n == 0 or binomial_tail(rejected, n, alpha) > error:
             break
-        now = at_bad[cutoff + 1:].sum() / max(n_bad, 1) - 10 * rejected / n
+        now = n_bad[(bad > setting).any(1)].sum() / max(n_bad.sum(), 1) - 10 * rejected / n
         if now > gain + 1e-12:
-            best, gain = cutoff, now
+            best, gain = setting, now
     return best
 
 
 def certified_cutoffs(labelled: DataFrame, max_false_rejection: float = 0.02, error: float = 0.05) -> DataFrame:
-    """(stratum, cutoffs: map of rule to step) from rows (stratum, steps, good).
+    """(stratum, cutoffs: map of rule to step) from rows (doc_id, stratum, steps, good).
 
-    Labelled documents are first counted per stratum, rule and step, so one task never sees more
-    than a few hundred rows however many labels there are.
+    A stratum's chain is laid by its bad documents and the good ones of all other strata. If those are fewer than
+    ``MIN_GUIDES``, a quarter of its own good ones guide the chain too and are left out of the test. Labelled documents
+    are first counted per stratum and steps, so a task sees kinds of documents and not each of them.
     """
-    counts = (labelled.select("stratum", "good", F.explode("steps").alias("rule", "step"))
-              .groupBy("stratum", "rule", "step")
-              .agg(F.sum(F.col("good").cast("long")).alias("good"), F.sum((~F.col("good")).cast("long")).alias("bad")))
-    counts = stored(counts, "rule-counts")
-    tests = max(1, counts.select("stratum").distinct().count() * len(RULES))
-    alpha, level = max_false_rejection / len(RULES), error / tests
+    spare = (F.pmod(F.xxhash64("doc_id"), F.lit(4)) == 0).alias("spare")
+    steps = [F.col("steps")[rule].alias(rule) for rule in RULES]
+    counts = stored(labelled.select("stratum", "good", spare, *steps).groupBy("stratum", "good", "spare", *RULES).agg(F.count("*").alias("n")), "rule-counts")
+    strata = max(1, counts.select("stratum").distinct().count())
+    good = counts.where("good").groupBy(*RULES).agg(F.sum("n").alias("n")).toPandas()
+    level = error / strata
 
     def choose(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        cutoff = choose_cutoff(rows["step"].to_numpy(), rows["good"].to_numpy(), rows["bad"].to_numpy(), alpha, level)
-        found = [] if cutoff is None else [(*key, cutoff)]
+        def kinds(x: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+            return x[list(RULES)].to_numpy(np.int64).reshape(-1, len(RULES)), x["n"].to_numpy(np.int64)
+
+        own, bad = rows[rows["good"]], kinds(rows[~rows["good"]])
+        others = pd.concat([good, own[[*RULES, "n"]].assign(n=-own["n"])]).groupby(list(RULES), as_index=False)["n"].sum()
+        others = others[others["n"] > 0]
+        if others["n"].sum() < MIN_GUIDES:
+            others, own = pd.concat([others, own[own["spare"]][[*RULES, "n"]]]), own[~own["spare"]]
+        setting = choose_setting(settings_chain(*bad, *kinds(others)), *kinds(own), *bad, max_false_rejection, level)
+        found = [(*key, rule, cutoff) for rule, cutoff in zip(RULES, setting or ()) if cutoff < STEPS]
         return pd.DataFrame(found, columns=["stratum", "rule", "cutoff"])
 
-    chosen = counts.groupBy("stratum", "rule").applyInPandas(choose, "stratum string, rule string, cutoff int")
+    chosen = counts.groupBy("stratum").applyInPandas(choose, "stratum string, rule string, cutoff int")
     return stored(chosen.groupBy("stratum").agg(
         F.map_from_entries(F.collect_list(F.struct("rule", "cutoff"))).alias("cutoffs")), "rule-cutoffs")
 
@@ -168,7 +204,7 @@ def judge(measured: DataFrame, labels: DataFrame, **levels) -> DataFrame:
     rows = measured.withColumn("stratum", F.coalesce("stratum", F.lit(""))).withColumn("base_failed", base_failed(F.col("m")))
     labels = labels.where("doc_id is not null and quality is not null").groupBy("doc_id").agg(F.min("quality").alias("quality"))
     labelled = (rows.where("not base_failed").select("doc_id", "stratum", rule_steps(F.col("m")).alias("steps"))
-                .join(labels, "doc_id").select("stratum", "steps", (F.col("quality") == 1).alias("good")))
+                .join(labels, "doc_id").select("doc_id", "stratum", "steps", (F.col("quality") == 1).alias("good")))
     cutoffs = certified_cutoffs(labelled, **levels)
     rows = rows.join(broadcast_if_small(cutoffs, cutoffs.count()), "stratum", "left")
     steps = rule_steps(F.col("m"))

@@ -44,6 +44,15 @@ def test_certified_rules_reject_junk_and_keep_good(spark):
     assert kept == {i for i in range(3000) if i % 5}
 
 
+def test_small_language_gets_certified_rules(spark):
+    rng = random.Random(14)
+    langs = ["en"] * 1000 + ["de"] * 300
+    rows = [(i, " ".join(w + "$$$" if i % 5 == 0 else w for w in prose(rng, 60)), lang, "made up", 0, "") for i, lang in enumerate(langs)]
+    labels = spark.createDataFrame([(i, int(i % 5 > 0)) for i in range(len(rows))], LABELS)
+    kept = {r.doc_id for r in quality_rules.keep_good(frame(spark, rows), labels).collect()}
+    assert kept == {i for i in range(len(rows)) if i % 5}
+
+
 def test_search_returns_every_item_above_the_threshold():
     rng = random.Random(5)
     vocabulary = [f"w{i}" for i in range(300)]
