@@ -5,7 +5,7 @@ words scores 1. Every passage of every document is a query. Block-max WAND retur
 the threshold: items of similar length form blocks, and the sum of each query word's largest weight in a block
 bounds what any item there can score. That test is made for all passages at once and dismisses nearly all pairs
 of passage and block; the rest are searched list by list. A retrieved item counts as leaked if the passage also repeats its
-question and its answer, measured by runs of five words.
+question and its answer word by word in order; a changed, missing or added word costs one word.
 """
 
 from __future__ import annotations
@@ -25,7 +25,6 @@ from ledgerlake.llm.words import EXACT, PUNCTUATION, U64, Block, blocks, distinc
 K1, B = 1.2, 0.75
 # Items per block at least, and blocks at most.
 BLOCK_ITEMS, MAX_BLOCKS = 4, 64
-SHINGLE = 5
 # One index holds at most this many items; a larger test set is searched in several passes.
 MAX_INDEX_ITEMS = 100_000
 HIT = StructType([StructField("item_id", LongType()), StructField("start_word", LongType()), StructField("score", DoubleType()),
@@ -41,9 +40,15 @@ class Postings:
     top: float
 
 
-def item_parts(words: np.ndarray, shingles: np.ndarray) -> np.ndarray:
-    """What to look for of a part of an item: its five-word runs, or its words if it has fewer."""
-    return np.unique(shingles if len(shingles) else words)
+def edits(part: np.ndarray, passage: np.ndarray) -> int:
+    """The fewest changed, missing and added words between ``part`` and any stretch of ``passage``."""
+    at = np.arange(len(passage) + 1)
+    row = np.zeros(len(at), np.int64)
+    for word in part:
+        now = row + 1
+        now[1:] = np.minimum(now[1:], row[:-1] + (passage != word))
+        row = np.minimum.accumulate(now - at) + at
+    return int(row.min())
 
 
 class ItemIndex:
@@ -52,17 +57,12 @@ class ItemIndex:
     def __init__(self, items: list[tuple[int, str, str]]):
         items = sorted(items, key=lambda x: len(x[1] or "") + len(x[2] or ""))
         self.ids = [i for i, _, _ in items]
-        words, self.parts = [], []
+        words: list[np.ndarray] = []
         for part in (1, 2):
             for b in blocks(pa.array([x[part] for x in items], pa.string()), PUNCTUATION):
                 h = b.word_hashes(EXACT)
-                s, _, doc = b.shingles(h, SHINGLE)
-                cut = np.searchsorted(doc, np.arange(b.n_docs + 1))
-                for d in range(b.n_docs):
-                    own = h[b.word_offsets[d]: b.word_offsets[d + 1]]
-                    words.append(own)
-                    self.parts.append(item_parts(own, s[cut[d]: cut[d + 1]]))
-        n = len(items)
+                words += [h[b.word_offsets[d]: b.word_offsets[d + 1]] for d in range(b.n_docs)]
+        n, self.parts = len(items), words
         whole = [np.concatenate([words[i], words[n + i]]) for i in range(n)]
         lengths = np.array([len(w) for w in whole] or [0])
         self.longest, mean = max(1, int(lengths.max())), max(1.0, float(lengths.mean()))
@@ -144,26 +144,21 @@ class ItemIndex:
                 continue
             start = int(b.word_offsets[d]) + (p - int(first_step[d])) * step
             h = hashes[start: min(start + 2 * step, int(b.word_offsets[d + 1]))]
-            runs = _runs(h)
             for item, score in found:
-                shares = []
-                for part in (self.parts[item], self.parts[len(self.ids) + item]):
-                    here = np.isin(part, runs) | np.isin(part, h)
-                    shares.append(float(here.mean()) if len(part) else 1.0)
-                if min(shares) >= overlap and (d, item) not in best or min(shares) >= overlap and score > best[d, item][2]:
+                if (d, item) in best and score <= best[d, item][2]:
+                    continue
+                parts = self.parts[item], self.parts[len(self.ids) + item]
+                lost = [edits(part, h) for part in parts]
+                # one word may differ in a part however short it is, but not too many in the whole item
+                if (all(n <= max(1, (1 - overlap) * len(part)) for n, part in zip(lost, parts))
+                        and sum(lost) <= (1 - overlap) * sum(map(len, parts))):
+                    shares = [1 - n / max(1, len(part)) for n, part in zip(lost, parts)]
                     best[d, item] = (self.ids[item], start - int(b.word_offsets[d]), score, *shares)
         for (d, _), hit in sorted(best.items()):
             out[d].append(hit)
         return out
 
 
-def _runs(h: np.ndarray) -> np.ndarray:
-    """Hashes of all five-word runs of one passage."""
-    one = Block(0, np.zeros(0, np.uint8), np.zeros(2, np.int64))
-    one.word_offsets = np.array([0, len(h)])
-    return one.shingles(h, SHINGLE)[0]
-
-
 def question_and_answer(items: DataFrame) -> DataFrame:
     """Split plain test items (item_id, text): the last sentence is the answer, the rest the question.
 
@@ -178,7 +173,8 @@ def question_and_answer(items: DataFrame) -> DataFrame:
 def find_leaks(docs: DataFrame, items: DataFrame, threshold: float = 0.75, overlap: float = 0.75) -> DataFrame:
     """One row per document and test item it repeats: doc_id, item_id, start_word, score, question_overlap, answer_overlap.
 
-    ``items`` has item_id, question and answer. Case and punctuation don't count. Null or empty texts match
+    ``items`` has item_id, question and answer. Case and punctuation don't count.
+    The overlaps are the shares of words repeated in order; a single word may differ even in a short answer. Null or empty texts match
     nothing, nor do items without words; a missing answer counts as found. Repeated documents each get rows.
     """
     parts = max(1, -(-items.count() // MAX_INDEX_ITEMS))

@@ -7,8 +7,10 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 from corpus_rows import corpus, frame, prose, words
 from ledgerlake.llm import decontamination, licenses, quality_rules, toxicity
+from ledgerlake.llm.words import PUNCTUATION, blocks
 
 LABELS = "doc_id long, quality int"
 
@@ -80,6 +82,17 @@ def test_planted_items_are_found_and_others_left(spark):
     assert decontamination.without_leaks(docs, asked).count() == docs.count() - 20
 
 
+def test_items_with_one_changed_word_are_found():
+    rng = random.Random(15)
+    items = [(i, " ".join(prose(rng, 20 + i)), " ".join(prose(rng, 1 + i % 7))) for i in range(12)]
+    index = decontamination.ItemIndex(items)
+    for i, question, answer in items:
+        whole = f"{question} {answer}".split()
+        texts = [" ".join(prose(rng, 30) + whole[:k] + ["changed"] + whole[k + 1:] + prose(rng, 30)) for k in range(len(whole))]
+        found = [hits for b in blocks(pa.array(texts), PUNCTUATION) for hits in index.leaks(b, 0.75, 0.75)]
+        assert [[hit[0] for hit in hits] for hits in found] == [[i]] * len(whole)
+
+
 def test_license_notices_whole_and_with_changed_words(spark):
     docs = frame(spark, [(1, "x y. Released under the MIT license! More", None, None, 0, ""),
                          (2, "permission is hereby granted free of charge to any one person obtaining copy of this software and associated "
