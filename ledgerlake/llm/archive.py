@@ -21,7 +21,7 @@ def _header(name: str, value: Column) -> Column:
 
 
 def record_header(record_type: Column, page_id: Column, url: Column, digest: Column, length: Column,
-                  refers_to: Column) -> Column:
+                  refers_to: Column, date: Column) -> Column:
     """The WARC/1.1 header block of a record, with the empty line that ends it.
 
     Line breaks in a URL would end its header early, so they are percent-encoded. A null URL gives no target header.
@@ -29,6 +29,7 @@ def record_header(record_type: Column, page_id: Column, url: Column, digest: Col
     safe_url = F.replace(F.replace(url, F.lit("\r"), F.lit("%0D")), F.lit("\n"), F.lit("%0A"))
     return F.concat(
         F.lit("WARC/1.1\r\n"), _header("WARC-Type", record_type),
+        _header("WARC-Date", F.date_format(F.to_utc_timestamp(date, F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'")),
         _header("WARC-Record-ID", F.concat(F.lit("<urn:page:"), page_id.cast("string"), F.lit(">"))),
         F.coalesce(_header("WARC-Target-URI", safe_url), F.lit("")),
         _header("WARC-Payload-Digest", F.concat(F.lit("sha256:"), digest)),
@@ -52,7 +53,7 @@ class Archive:
     def write(self, pages: DataFrame) -> None:
         """Archive one record per row of ``pages`` (page_id, url, html); a null html is an empty payload.
 
-        Of records with equal payloads of at least ``MIN_REVISIT_BYTES`` bytes, the one with the smallest
+        Every record is dated with the time of this call. Of records with equal payloads of at least ``MIN_REVISIT_BYTES`` bytes, the one with the smallest
         ``page_id`` (null counts as largest) is the response and the others revisit it. Smaller payloads are
         stored once too, but each of their records is a response. A page_id names a record: rows that repeat it
         with the same payload are archived as copies of one record.
@@ -66,7 +67,7 @@ class Archive:
         revisit = (F.col("length") >= MIN_REVISIT_BYTES) & ~F.col("page_id").eqNullSafe(F.col("first_id"))
         kind = F.when(revisit, F.lit("revisit")).otherwise(F.lit("response"))
         header = record_header(kind, F.coalesce(F.col("page_id").cast("string"), F.lit("none")), F.col("url"), F.col("digest"),
-                               F.col("length"), F.when(revisit, F.col("first_id")))
+                               F.col("length"), F.when(revisit, F.col("first_id")), F.current_timestamp())
         (records.join(first, "digest").select("page_id", "digest", header.alias("header"))
          .write.parquet(f"{self.folder}/headers"))
 
@@ -89,9 +90,22 @@ class Archive:
             "record", F.concat(F.col("header").cast("binary"), F.col("payload"), F.lit(RECORD_END)))
 
 
+def split_record(record: Column) -> tuple[Column, Column]:
+    """The header block and the payload of a record's bytes, split at the first empty line and by Content-Length.
+
+    A record that does not end where its header says raises an error.
+    """
+    header = F.concat(F.substring_index(record.cast("string"), "\r\n\r\n", 1), F.lit("\r\n\r\n"))
+    start, length = F.octet_length(header), header_value(header, "Content-Length").cast("int")
+    whole = F.substring(record, start + length + 1, F.octet_length(record)).eqNullSafe(F.lit(RECORD_END))
+    return header, F.when(whole, F.substring(record, start + 1, length)).otherwise(F.raise_error(F.lit("a record's length is not as its header says")))
+
+
 def archive_report(records: DataFrame) -> DataFrame:
-    """Per archived record what its header and payload say: size, digest, type and the record it revisits."""
-    return records.select(
+    """Per archived record what its bytes say: size, digest, type and the record it revisits."""
+    header, payload = split_record(F.col("record"))
+    parts = records.select("page_id", header.alias("header"), payload.alias("payload"))
+    return parts.select(
         "page_id", F.octet_length("payload").cast("long").alias("payload_bytes"), F.sha2("payload", 256).alias("payload_digest"),
         header_value(F.col("header"), "WARC-Type").alias("record_type"),
         F.regexp_extract(header_value(F.col("header"), "WARC-Refers-To"), r"<urn:page:(-?\d+)>", 1).cast("long").alias("refers_to"))

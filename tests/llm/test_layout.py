@@ -5,14 +5,17 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import re
 import zlib
 from collections import defaultdict
 
 import numpy as np
+import pytest
 from corpus_rows import corpus, frame
 from ledgerlake.llm import archive, chat, packing, sharding
 from ledgerlake.llm.tokens import WordTokenizer
 from ledgerlake.session import new_run_folder
+from pyspark.sql import functions as F
 
 
 def test_shards_are_even_and_slots_gapless(spark):
@@ -94,3 +97,8 @@ def test_archive_returns_every_record(spark):
     for r in store.records().collect():
         assert bytes(r.record) == r.header.encode() + bytes(r.payload) + b"\r\n\r\n"
         assert f"Content-Length: {len(r.payload)}\r\n\r\n" in r.header
+        assert re.search(r"\r\nWARC-Date: \d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ\r\n", r.header)
+    # the report reads the record's bytes and nothing else
+    damaged = store.records().withColumn("record", F.concat("record", F.lit(b"x")))
+    with pytest.raises(Exception, match="length"):
+        archive.archive_report(damaged).collect()
