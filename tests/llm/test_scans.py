@@ -102,6 +102,16 @@ def test_license_notices_whole_and_with_changed_words(spark):
     assert found == [(1, "MIT", 5), (2, "MIT-text", 27)]
 
 
+def test_related_licenses_are_told_apart():
+    rng = random.Random(16)
+    names = list(licenses.TEMPLATES)
+    texts = [" ".join([*prose(rng, 40), licenses.TEMPLATES[name], *prose(rng, 40)]) for name in names]
+    index = licenses.TemplateIndex(licenses.TEMPLATES, licenses.DISTINGUISHING)
+    found = [hits for b in blocks(pa.array(texts), PUNCTUATION) for hits in index.scan(b, 0.8)]
+    assert [max(hits, key=lambda x: x["matched_words"])["license"] for hits in found] == names
+    assert all(max(hit["coverage"] for hit in hits) == 1 for hits in found)
+
+
 def test_severity_orders_held_out_documents(spark):
     rng = random.Random(7)
     rows, grades = [], []
