@@ -12,16 +12,24 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerlake.plans import (
     audits,
     checks,
+    churn,
+    corrections,
     history,
     loading,
     marts,
     pipeline,
+    player_reviews,
     rates,
     reports,
+    retrying,
+    revaluation,
+    sql_models,
     staging,
+    titles,
     validation,
 )
 from ledgerlake.session import new_run_folder
+from ledgerlake.sources.raw_tables import RawTables
 from ledgerlake.sources.report_store import ReportStore
 from ledgerlake.sources.tables import Ledger
 
@@ -30,6 +38,12 @@ def _ledger(spark: SparkSession, folder: str) -> Ledger:
     return Ledger.from_parquet(spark, folder)
 
 
+def _raw_tables(spark: SparkSession, label: str) -> RawTables:
+    """New raw tables in a database and a folder of their own."""
+    folder = new_run_folder(spark, label)
+    return RawTables(spark, folder.rsplit("/", 1)[1].replace("-", "_"), folder).create()
+
+
 # Marts -------------------------------------------------------------------
 
 def monthly_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -355,8 +369,16 @@ def create_raw_tables(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def build_models(spark: SparkSession, folder: str) -> DataFrame:
-    """Publish the seven staging models and the mart as views over the stored tables; row count per view."""
-    return pipeline.build_models(spark, pipeline.stored_view(_ledger(spark, folder)))
+    """Store the kept rows, publish the staging models and the mart as SQL views over them; row count per view."""
+    raw = _raw_tables(spark, "models")
+    raw.store("kept", pipeline.stored_view(_ledger(spark, folder)))
+    sql_models.publish_sql_views(spark, raw.database)
+    return sql_models.view_sizes(spark, raw.database)
+
+
+def quarantine_retry_loads(spark: SparkSession, folder: str) -> DataFrame:
+    """Replay the monthly deliveries; rows whose parent has not arrived wait and are tried again in every later run."""
+    return retrying.retrying_loads(_raw_tables(spark, "retrying"), _ledger(spark, folder))
 
 
 def monthly_etl_run(spark: SparkSession, folder: str) -> DataFrame:
@@ -367,3 +389,35 @@ def monthly_etl_run(spark: SparkSession, folder: str) -> DataFrame:
 def clean_load_etl_run(spark: SparkSession, folder: str) -> DataFrame:
     """The monthly job on the rows that keep all rules; the others are set aside with a reason and counted."""
     return pipeline.clean_load_etl_run(spark, _ledger(spark, folder), new_run_folder(spark, "clean-etl"))
+
+
+# Reviews ---------------------------------------------------------------------
+
+def churn_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every active player with the learned probability of stopping within a quarter."""
+    return churn.churn_scores(_ledger(spark, folder))
+
+
+def unplayed_cashouts(spark: SparkSession, folder: str) -> DataFrame:
+    """Withdrawals by players who have placed no bet since their latest deposit."""
+    return player_reviews.unplayed_cashouts(_ledger(spark, folder))
+
+
+def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """How many players of each month of registration are active in each later month."""
+    return player_reviews.cohort_retention(_ledger(spark, folder))
+
+
+def fx_revaluation(spark: SparkSession, folder: str) -> DataFrame:
+    """The cash held per currency at each month's end, revalued, with the exchange gain or loss."""
+    return revaluation.fx_revaluation(_ledger(spark, folder))
+
+
+def correction_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the monthly summary is off because later corrections are ignored."""
+    return corrections.correction_impact(_ledger(spark, folder))
+
+
+def top_titles(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten titles with the highest stakes of each month."""
+    return titles.top_titles(_ledger(spark, folder))

@@ -195,9 +195,15 @@ def run_checks(ledger: Ledger, summary: DataFrame | None = None, models_folder:
     """
     spark = ledger.games.sparkSession
     models = materialize_models(ledger, models_folder or new_run_folder(spark, "models"))
+    models |= {"stg_providers_map": staging.stg_providers_map(ledger), "stg_games_map": staging.stg_games_map(ledger)}
+    return check_models(models, summary)
+
+
+def check_models(models: dict[str, DataFrame], summary: DataFrame | None = None) -> DataFrame:
+    """The 38 declared checks over the seven staging models by name, and the monthly summary of them."""
     players = models["stg_players"]
-    providers = staging.stg_providers_map(ledger)
-    titles = staging.stg_games_map(ledger)
+    providers = models["stg_providers_map"]
+    titles = models["stg_games_map"]
     rates = models["stg_currency_rates"]
     deposits = models["stg_deposits"]
     withdrawals = models["stg_withdrawals"]

@@ -22,14 +22,23 @@ from ledgerlake.schemas import LOAD_ORDER, SPECS
 _NO_NULL_TEXT = "\u0000"
 
 
-def read_csv_text(spark: SparkSession, path: str, n_fields: int, multi_line: bool = False) -> DataFrame:
-    """Read a CSV file or folder as ``n_fields`` string columns f1..fN, '' for empty fields."""
+# Where a line stands: its file, the part of it that one task reads, and its place there.
+LINE_PLACE = ("_file", "_part", "_line")
+
+
+def read_csv_text(spark: SparkSession, path: str, n_fields: int, multi_line: bool = False, with_place: bool = False) -> DataFrame:
+    """Read a CSV file or folder as ``n_fields`` string columns f1..fN, '' for empty fields.
+
+    ``with_place`` adds the columns ``LINE_PLACE``, which order the lines as they stand in the files.
+    """
     schema = ", ".join(f"f{i} string" for i in range(1, n_fields + 1))
     df = (spark.read.schema(schema).option("header", True).option("escape", '"').option("mode", "FAILFAST")
           .option("nullValue", _NO_NULL_TEXT).option("multiLine", multi_line).option("columnPruning", False).option("encoding", "UTF-8")
           .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
           .csv(path))
-    return df.select(*[F.coalesce(F.col(f"f{i}"), F.lit("")).alias(f"f{i}") for i in range(1, n_fields + 1)])
+    place = (F.col("_metadata.file_name"), F.col("_metadata.file_block_start"), F.monotonically_increasing_id()) if with_place else ()
+    return df.select(*[F.coalesce(F.col(f"f{i}"), F.lit("")).alias(f"f{i}") for i in range(1, n_fields + 1)],
+                     *[c.alias(name) for c, name in zip(place, LINE_PLACE)])
 
 
 def csv_scan(spark: SparkSession, folder: str, tables=None, multi_line: bool = False) -> DataFrame:
@@ -53,16 +62,16 @@ def _typed(field: Column, data_type: str) -> Column:
     return F.when(field != "", field.try_cast(data_type))
 
 
-def typed_ingest(spark: SparkSession, path: str, table: str = "games", multi_line: bool = False) -> DataFrame:
+def typed_ingest(spark: SparkSession, path: str, table: str = "games", multi_line: bool = False, with_place: bool = False) -> DataFrame:
     """Type a table's CSV text by position into its raw schema, with ``ok`` per line.
 
     ``ok`` is false when any numeric or date field is empty or fails to parse;
-    text fields stay text, an empty field being ''.
+    text fields stay text, an empty field being ''. ``with_place`` adds ``LINE_PLACE``.
     """
     spec = SPECS[table]
-    text = read_csv_text(spark, path, len(spec.columns), multi_line)
+    text = read_csv_text(spark, path, len(spec.columns), multi_line, with_place)
     cols = [_typed(F.col(f"f{i}"), t).alias(c) for i, (c, t) in enumerate(spec.columns, start=1)]
-    typed = text.select(*cols)
+    typed = text.select(*cols, *(LINE_PLACE if with_place else ()))
     checked = [F.col(c).isNotNull() for c, t in spec.columns if t != "string"]
     return typed.select("*", reduce(lambda a, b: a & b, checked).alias("ok"))
 

@@ -15,17 +15,26 @@ from ledgerlake import jobs
 from ledgerlake.plans import (
     audits,
     checks,
+    corrections,
     history,
     loading,
     marts,
     pipeline,
+    player_reviews,
     rates,
     reports,
+    revaluation,
     staging,
+    titles,
     validation,
 )
 
 CASES = {
+    "unplayed_cashouts": (jobs.unplayed_cashouts, player_reviews.UNPLAYED_CASHOUTS_SQL),
+    "cohort_retention": (jobs.cohort_retention, player_reviews.COHORT_RETENTION_SQL),
+    "fx_revaluation": (jobs.fx_revaluation, revaluation.FX_REVALUATION_SQL),
+    "correction_impact": (jobs.correction_impact, corrections.CORRECTION_IMPACT_SQL),
+    "top_titles": (jobs.top_titles, titles.TOP_TITLES_SQL),
     "monthly_summary": (jobs.monthly_summary, marts.MONTHLY_SUMMARY_SQL),
     "monthly_summary_by_provider": (jobs.monthly_summary_by_provider, marts.MONTHLY_SUMMARY_BY_PROVIDER_SQL),
     "monthly_summary_by_currency": (jobs.monthly_summary_by_currency, marts.MONTHLY_SUMMARY_BY_CURRENCY_SQL),
