@@ -39,9 +39,9 @@ def _ledger(spark: SparkSession, folder: str) -> Ledger:
 
 
 def _raw_tables(spark: SparkSession, label: str) -> RawTables:
-    """New raw tables in a database and a folder of their own."""
+    """Raw tables, not created yet, in a database and a folder of their own."""
     folder = new_run_folder(spark, label)
-    return RawTables(spark, folder.rsplit("/", 1)[1].replace("-", "_"), folder).create()
+    return RawTables(spark, folder.rsplit("/", 1)[1].replace("-", "_"), folder)
 
 
 # Marts -------------------------------------------------------------------
@@ -370,7 +370,7 @@ def create_raw_tables(spark: SparkSession, folder: str) -> DataFrame:
 
 def build_models(spark: SparkSession, folder: str) -> DataFrame:
     """Store the kept rows, publish the staging models and the mart as SQL views over them; row count per view."""
-    raw = _raw_tables(spark, "models")
+    raw = _raw_tables(spark, "models").create()
     raw.store("kept", pipeline.stored_view(_ledger(spark, folder)))
     sql_models.publish_sql_views(spark, raw.database)
     return sql_models.view_sizes(spark, raw.database)

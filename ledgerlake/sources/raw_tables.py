@@ -106,9 +106,8 @@ class RawTables:
 
     def commit(self, load: str, label: str, counts: dict[str, dict[str, int]]) -> None:
         """Make a load visible, with its ``counts`` per table."""
-        rows = [(label, i, s.name, *[counts.get(s.name, {}).get(c, 0) for c in COUNTS], load) for i, s in enumerate(LOAD_ORDER, 1)]
-        schema = self.table("loads").schema
-        self.spark.createDataFrame(rows, schema).coalesce(1).write.insertInto(f"{self.database}.loads")
+        rows = [f"('{label}', {i}, '{s.name}', {', '.join(str(counts.get(s.name, {}).get(c, 0)) for c in COUNTS)})" for i, s in enumerate(LOAD_ORDER, 1)]
+        self.spark.sql(f"INSERT INTO {self.database}.loads PARTITION (load = '{load}') SELECT /*+ COALESCE(1) */ * FROM VALUES {', '.join(rows)}")
 
     def store(self, label: str, rows: Ledger) -> None:
         """Store unique, checked ``rows`` as they are."""
