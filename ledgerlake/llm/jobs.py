@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.llm import archive, decontamination, licenses, near_duplicates, packing, quality_rules, repeats, sharding
+from ledgerlake.llm import archive, decontamination, licenses, near_duplicates, packing, quality_rules, repeats, sharding, toxicity
 from ledgerlake.session import new_run_folder
 
 VOCABULARY = "word_bpe_49k.json"
@@ -58,6 +58,12 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     return repeats.repeats_report(table(spark, folder, "documents"))
 
 
+def toxicity_severity(spark: SparkSession, folder: str) -> DataFrame:
+    """Expected toxicity severity of every document."""
+    docs = table(spark, folder, "documents")
+    return toxicity.severity(docs, toxicity.fit_from_labels(docs, table(spark, folder, "labels")))
+
+
 def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Archive all pages in a new folder and report what reading the records back gives."""
     store = archive.Archive(spark, new_run_folder(spark, "archive"))

@@ -14,14 +14,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType
 
-from ledgerlake.llm.storage import stored, text_udf
+from ledgerlake.llm.storage import text_udf
 from ledgerlake.llm.words import LOWERED, PUNCTUATION, U64, Block, distinct
+from ledgerlake.operators.sizing import broadcast_if_small
 
 BUCKET_BITS = 18
 # The model is fitted on at most about this many labelled documents, drawn by hash from all of them.
 MAX_TRAINING_DOCS = 10_000
 MIN_DOCS, MAX_DOC_SHARE = 5, 0.3
 L1, ROUNDS = 0.002, 300
+# Marker words are in at least this share of the toxic documents, and so many times as often there as in others. A toxic
+# document with more of them than these limits has the next grade.
+MARKER_SHARE, MARKER_TIMES, MARKER_LIMITS = 0.02, 50, (2, 4)
 
 
 def _features(b: Block) -> tuple[np.ndarray, np.ndarray]:
@@ -73,7 +77,7 @@ class SeverityModel:
         for _ in range(15):  # largest eigenvalue, for the step size
             v = back(times(v))
             scale = float(np.linalg.norm(v)) or 1.0
-            v /= scale
+            v = v / scale
         step = 1 / (0.5 * scale / n + 1e-9)
         shares = np.array([(grades <= k).mean() for k in range(top)]).clip(1e-4, 1 - 1e-4)
         t = np.log(shares / (1 - shares))
@@ -97,10 +101,11 @@ class SeverityModel:
         return cls(weights, t)
 
 
-def fit_severity(docs: DataFrame, grades: DataFrame, max_docs: int = MAX_TRAINING_DOCS) -> SeverityModel:
-    """Fit on (doc_id, grade) with grades from 0; at most about ``max_docs`` labelled documents reach the driver.
+def training_lists(docs: DataFrame, grades: DataFrame, max_docs: int) -> tuple[list[np.ndarray], np.ndarray]:
+    """The word buckets and grades of at most about ``max_docs`` graded documents (doc_id, grade), drawn by hash from all.
 
-    Every toxic grade keeps its documents as far as the bound allows: grade 0 fills at most three quarters of it.
+    Every toxic grade keeps its documents as far as the bound allows: grade 0 fills at most three quarters of it. The short
+    list of drawn ids goes to the documents, so texts are read once and never shuffled.
     """
     grades = grades.where("doc_id is not null and grade is not null").groupBy("doc_id").agg(F.max("grade").alias("grade"))
     counts = {r.zero: r["count"] for r in grades.groupBy((F.col("grade") == 0).alias("zero")).count().collect()}
@@ -108,8 +113,30 @@ def fit_severity(docs: DataFrame, grades: DataFrame, max_docs: int = MAX_TRAININ
     clean = F.lit(0.75 * max_docs / max(1, counts.get(True, 0)))
     toxic = F.lit(0.25 * max_docs / max(1, counts.get(False, 0)))
     drawn = grades.where(luck < F.when(F.col("grade") == 0, clean).otherwise(toxic))
-    rows = stored(docs.join(drawn, "doc_id").select(features("text").alias("x"), "grade"), "severity-features").toPandas()
-    return SeverityModel.fit([np.asarray(x, np.int64) for x in rows["x"]], rows["grade"].to_numpy(np.int64))
+    rows = docs.select("doc_id", "text").join(broadcast_if_small(drawn, drawn.count()), "doc_id").select(features("text").alias("x"), "grade").toPandas()
+    return [np.asarray(x, np.int64) for x in rows["x"]], rows["grade"].to_numpy(np.int64)
+
+
+def grades_by_markers(lists: list[np.ndarray], toxic: np.ndarray) -> np.ndarray:
+    """Grade 0 for documents that are not toxic, and 1, 2 or 3 for toxic ones by how many marker words they hold."""
+    size = 1 << BUCKET_BITS
+    inside, outside = (np.bincount(np.concatenate([x for x, t in zip(lists, toxic) if t == side] or [np.zeros(0, np.int64)]), minlength=size)
+                       for side in (1, 0))
+    n_toxic, n_clean = int((toxic == 1).sum()), int((toxic == 0).sum())
+    marker = (inside >= max(1, MARKER_SHARE * n_toxic)) & (inside * n_clean > MARKER_TIMES * outside * n_toxic)
+    hits = np.array([marker[x].sum() for x in lists], np.int64)
+    return np.where(toxic == 1, 1 + np.searchsorted(MARKER_LIMITS, hits, "left"), 0)
+
+
+def fit_severity(docs: DataFrame, grades: DataFrame, max_docs: int = MAX_TRAINING_DOCS) -> SeverityModel:
+    """Fit on (doc_id, grade) with grades from 0; at most about ``max_docs`` labelled documents reach the driver."""
+    return SeverityModel.fit(*training_lists(docs, grades, max_docs))
+
+
+def fit_from_labels(docs: DataFrame, labels: DataFrame, max_docs: int = MAX_TRAINING_DOCS) -> SeverityModel:
+    """Fit on (doc_id, toxic) with labels 0 and 1; marker words found in the labelled documents grade the toxic ones."""
+    lists, toxic = training_lists(docs, labels.select("doc_id", F.col("toxic").alias("grade")), max_docs)
+    return SeverityModel.fit(lists, grades_by_markers(lists, toxic))
 
 
 def severity(docs: DataFrame, model: SeverityModel, flag_at: float = 0.3) -> DataFrame:

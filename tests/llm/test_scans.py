@@ -112,6 +112,47 @@ def test_related_licenses_are_told_apart():
     assert all(max(hit["coverage"] for hit in hits) == 1 for hits in found)
 
 
+def test_marker_words_grade_toxic_documents():
+    """Made-up word numbers: 1 to 6 are only in toxic documents, 7 is in all."""
+    toxic = [[7, *range(1, 1 + n)] for n in (0, 1, 2, 3, 4, 5, 6)] * 20
+    lists = [np.array(x) for x in toxic + [[7]] * 400]
+    grades = toxicity.grades_by_markers(lists, np.array([1] * len(toxic) + [0] * 400))
+    assert grades.tolist() == [1, 1, 1, 2, 2, 3, 3] * 20 + [0] * 400
+    assert toxicity.grades_by_markers([], np.zeros(0, np.int64)).tolist() == []
+
+
+def test_severity_fit_is_the_most_likely(spark):
+    """No small change of the fitted weights or thresholds makes the penalised likelihood better."""
+    rng = np.random.default_rng(3)
+    lists = [np.flatnonzero(rng.random(6) < 0.25) for _ in range(400)]
+    grades = np.array([min(2, int((x < 3).sum() * 0.8 + rng.random() * 1.5)) for x in lists])
+    model = toxicity.SeverityModel.fit(lists, grades, l1=0.0, rounds=4000)
+
+    def loss(weights: np.ndarray, thresholds: np.ndarray) -> float:
+        total = 0.0
+        for x, grade in zip(lists, grades):
+            at = [0.0, *(1 / (1 + np.exp(weights[x].sum() - t)) for t in thresholds), 1.0]
+            total -= np.log(at[grade + 1] - at[grade])
+        return total / len(lists)
+
+    weights, thresholds = model.weights[:6].astype(float), model.thresholds
+    best = loss(weights, thresholds)
+    used = np.flatnonzero(weights)
+    assert len(used) >= 3
+    for step in (-0.05, 0.05):
+        assert all(loss(weights + step * (np.arange(6) == i), thresholds) > best for i in used)
+        assert all(loss(weights, thresholds + step * (np.arange(2) == k)) > best for k in range(2))
+
+
+def test_severity_fits_labels_beside_clashing_columns(spark):
+    docs = frame(spark, [(i, "awful vile words" if i % 4 == 0 else "kind words", "en", "a", 1) for i in range(200)], "doc_id long, text string, toxic string, grade string, n_chars int")
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(100)] + [(None, 1), (7, None)], "doc_id long, toxic int")
+    found = toxicity.severity(docs, toxicity.fit_from_labels(docs, labels)).collect()
+    assert all(r.toxic == (r.doc_id % 4 == 0) for r in found) and len(found) == 200
+    nothing = toxicity.fit_from_labels(docs.limit(0), labels)
+    assert toxicity.severity(docs, nothing).where("toxic").count() == 0
+
+
 def test_severity_orders_held_out_documents(spark):
     rng = random.Random(7)
     rows, grades = [], []
