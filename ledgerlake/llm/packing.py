@@ -24,7 +24,7 @@ from ledgerlake.llm.tokens import WordTokenizer
 WINDOW = 2048
 # A cut at a document's end is free; these are the padding tokens that other cuts are worth.
 SENTENCE_CUT, FORCED_CUT = 4, 16
-# Stretches without a sentence end may be cut at every such step.
+# A sentence that no window holds may be cut at every such step.
 FORCED_STEP = 32
 # Windows are fixed once this many tokens wait; the last two stay open, as later documents may change them.
 HORIZON = 128 * WINDOW
@@ -32,20 +32,16 @@ SCHEMA = ("doc_id bigint, start bigint, length bigint, ids_crc32 bigint, doc_tok
           "sequence_id bigint, offset bigint")
 
 
-def cut_points(sentence_ends: np.ndarray, doc_ends: np.ndarray, total: int) -> tuple[np.ndarray, np.ndarray]:
+def cut_points(sentence_ends: np.ndarray, doc_ends: np.ndarray, total: int, window: int = WINDOW) -> tuple[np.ndarray, np.ndarray]:
     """Places where a window may end, ascending, and the penalty of each."""
     penalty = np.full(total + 1, -1, np.int16)
-    penalty[np.arange(0, total, FORCED_STEP)] = FORCED_CUT
-    # a forced cut is offered only where no sentence ends within the step before it
-    near = np.zeros(total + 1, np.int32)
-    near[sentence_ends] = 1
-    near = near.cumsum()
-    forced = np.arange(FORCED_STEP, total, FORCED_STEP)
-    penalty[forced[near[forced] > near[forced - FORCED_STEP]]] = -1
     penalty[sentence_ends] = SENTENCE_CUT
     penalty[doc_ends] = 0
     penalty[[0, total]] = 0
     at = np.flatnonzero(penalty >= 0)
+    for i in np.flatnonzero(np.diff(at) > window):
+        penalty[at[i] + FORCED_STEP: at[i + 1]: FORCED_STEP] = FORCED_CUT
+    at = np.flatnonzero(penalty >= 0)
     return at, penalty[at]
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+from struct import pack
 
 import numpy as np
 
@@ -17,19 +18,23 @@ SPELLING = {b: 256 + k for k, b in enumerate(sorted(set(range(256)) - set(_VISIB
 class WordTokenizer:
     """Ids of a vocabulary that drops white space and never joins across it, so words are encoded one by one.
 
-    The memory is emptied when it holds ``max_words`` words, so a worker's size is bounded.
+    The memory is emptied when it takes about ``max_bytes``, so a worker's size is bounded.
     """
 
+    # What Python needs for a remembered word besides its letters and ids.
+    ENTRY_BYTES = 150
+
     _loaded: dict[str, "WordTokenizer"] = {}
 
-    def __init__(self, path: str, max_words: int = 100_000):
+    def __init__(self, path: str, max_bytes: int = 48 << 20):
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core
         self.tokenizer = Tokenizer.from_file(path)
         self.model = self.tokenizer.model
-        self.max_words = max_words
+        self.max_bytes, self.held = max_bytes, 0
         self.known: dict[str, bytes] = {}
+        self.marks = {mark: self.encode(mark) for mark in ("", ".", ",")}
 
     @classmethod
     def load(cls, path: str) -> "WordTokenizer":
@@ -45,13 +50,13 @@ class WordTokenizer:
     def _word(self, word: str) -> bytes:
         body, end = (word[:-1], word[-1]) if word[-1] in ".," else (word, "")
         # Latin-1 letters alone are one piece for the splitter and in normal form: the model can be asked directly
-        if body.isalpha() and max(body) < "\u0100":
-            spelt = body.lower()
-            ids = [t.id for t in self.model.tokenize(spelt if spelt.isascii() else spelt.encode().decode("latin-1").translate(SPELLING))]
-            if end:
-                ids += [t.id for t in self.model.tokenize(end)]
-            return np.array(ids, "<u4").tobytes()
-        return self.encode(word)
+        if body.isascii() and body.isalpha():
+            ids = [t.id for t in self.model.tokenize(body.lower())]
+        elif body.isalpha() and max(body) < "\u0100":
+            ids = [t.id for t in self.model.tokenize(body.lower().encode().decode("latin-1").translate(SPELLING))]
+        else:
+            return self.encode(word)
+        return pack(f"<{len(ids)}I", *ids) + self.marks[end]
 
     def ids(self, text: str) -> bytes:
         if ODD_SPACE.search(text):
@@ -60,11 +65,13 @@ class WordTokenizer:
         try:
             return b"".join(map(known.__getitem__, words))
         except KeyError:
-            if len(known) >= self.max_words:
+            if self.held >= self.max_bytes:
                 known.clear()
+                self.held = 0
             for word in words:
                 if word not in known:
-                    known[word] = self._word(word)
+                    known[word] = ids = self._word(word)
+                    self.held += self.ENTRY_BYTES + len(word) + len(ids)
             return b"".join(map(known.__getitem__, words))
 
     def sentence_ends(self) -> np.ndarray:

@@ -46,6 +46,17 @@ def test_best_cuts_match_trying_all():
         assert sum(15 - (b - a) + penalty[at.index(b)] for a, b in zip(cuts, cuts[1:])) == best[-1]
 
 
+def test_sentences_that_fit_a_window_are_not_cut():
+    rng = random.Random(9)
+    ends = np.cumsum([rng.choice([3, 20, 90, 250]) for _ in range(300)])
+    ends = ends[ends < 9000].tolist()
+    ends += [9000, 9000 + 700, 9700 + 60]  # one sentence is longer than a window of 256
+    at, penalty = packing.cut_points(np.array(ends), np.array(ends[5::9]), ends[-1], 256)
+    cuts = packing.best_cuts(at.tolist(), penalty.tolist(), 256)
+    inside = [c for c in cuts if c not in {0, *ends}]
+    assert max(np.diff(cuts)) <= 256 and inside and all(9000 < c < 9700 for c in inside)
+
+
 def test_packed_pieces_hold_every_id_once(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     tokenizer = WordTokenizer(path)
