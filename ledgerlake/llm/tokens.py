@@ -26,7 +26,7 @@ class WordTokenizer:
 
     _loaded: dict[str, "WordTokenizer"] = {}
 
-    def __init__(self, path: str, max_bytes: int = 48 << 20):
+    def __init__(self, path: str, max_bytes: int = 64 << 20):
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core
