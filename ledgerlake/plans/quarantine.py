@@ -85,3 +85,9 @@ def load_good_rows(warehouse: RawWarehouse, offered: Ledger, label: str) -> Data
 def quarantine_folder(warehouse: RawWarehouse, table: str) -> str:
     """Where the rows of ``table`` that were set aside lie, by load, with their ``reason``."""
     return f"{warehouse.root}/quarantine/{table}"
+
+
+def set_aside_rows(warehouse: RawWarehouse, table: str) -> DataFrame:
+    """The rows of ``table`` that committed loads have set aside; a load that stopped before its commit is not among them."""
+    loads = [c.folder.rsplit("/", 1)[1] for c in warehouse.commits() if c.table_name == table and c.folder]
+    return warehouse.spark.read.parquet(quarantine_folder(warehouse, table)).where(F.col("load").isin(loads))

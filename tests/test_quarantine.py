@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from dataclasses import replace
 
+import pytest
+
 from ledger_rows import d, frame, golden, ledger, m
 from ledgerlake.plans import loading, pipeline, views
-from ledgerlake.plans.quarantine import quarantine_folder
+from ledgerlake.plans.quarantine import load_good_rows, quarantine_folder, set_aside_rows
 from ledgerlake.session import new_run_folder
 from ledgerlake.sources.warehouse import RawWarehouse
 
@@ -52,6 +54,20 @@ def test_each_row_gets_its_first_reason(spark):
     assert warehouse.table("deposits").count() == 2
 
 
+def test_a_stopped_load_sets_nothing_aside_twice(spark, monkeypatch):
+    warehouse = RawWarehouse(spark, new_run_folder(spark, "test-stopped"))
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(warehouse, "commit", stop)
+        with pytest.raises(RuntimeError, match="stopped"):
+            load_good_rows(warehouse, _broken(spark), "run")
+    load_good_rows(warehouse, _broken(spark), "run").collect()
+    assert sorted(r["id"] for r in set_aside_rows(warehouse, "deposits").collect()) == [2, 3, 4, 5]
+
+
 def test_an_empty_delivery_fails_the_reports(spark):
     report = pipeline.clean_load_etl_run(spark, ledger(spark), new_run_folder(spark, "test-clean")).collect()
     assert [(r["outcome"], r["row_count"]) for r in report if r["stage"] == "reports"] == [("failed", 0)] * 2
