@@ -16,7 +16,7 @@ from ledgerlake.plans.quarantine import load_good_rows
 from ledgerlake.plans.reports import SUMMARY_ORDERED_SQL
 from ledgerlake.plans.sql_common import summary_ctes
 from ledgerlake.plans.validation import LOAD_VIOLATIONS_SQL
-from ledgerlake.plans.views import MODELS, publish_views, publish_warehouse
+from ledgerlake.plans.views import MODELS, publish_warehouse
 from ledgerlake.schemas import SPECS
 from ledgerlake.sources.report_store import ReportStore
 from ledgerlake.sources.tables import Ledger, table_scan
@@ -28,16 +28,6 @@ def stored_view(ledger: Ledger) -> Ledger:
                               if SPECS[name].offered})
 
 
-def build_models(spark: SparkSession, stored: Ledger) -> DataFrame:
-    """Publish the eight views and return view_name, row_count read back through SQL."""
-    frames = [spark.sql(f"SELECT '{v}' AS view_name, CAST(count(*) AS BIGINT) AS row_count FROM {v}")
-              for v in publish_views(spark, stored)]
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
-
-
 def write_reports(summary: DataFrame, store: ReportStore) -> DataFrame:
     """Write monthly_dynamics and by_country as the store's new current run.
 

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.money import USD_ROW, month_start, usd_amount
+from ledgerlake.functions.money import USD_ROW, cast_date, cast_money, month_start, usd_amount
 from ledgerlake.operators.asof import asof_join
 from ledgerlake.operators.dedup import first_offered
 from ledgerlake.plans.sql_common import conv_ctes, kept_ctes
@@ -84,7 +84,8 @@ def converted_transactions(ledger: Ledger, kinds: Sequence[str] = ALL_KINDS,
 def stage_transactions(ledger: Ledger, kind: str) -> DataFrame:
     extra = ("game_id",) if kind == "bet" else ()
     staged = converted_transactions(ledger, (kind,), STAGED_COLUMNS, extra)
-    return staged.select(*STAGED_COLUMNS, "rate_to_usd", F.col("amount_usd").cast(USD_ROW), *extra)
+    typed = [cast_money(c).alias(c) if c == "amount" else c for c in STAGED_COLUMNS]
+    return staged.select(*typed, "rate_to_usd", F.col("amount_usd").cast(USD_ROW), *extra)
 
 
 def stg_deposits(ledger: Ledger) -> DataFrame:
@@ -104,7 +105,7 @@ def stg_games(ledger: Ledger) -> DataFrame:
 
 def stg_players(ledger: Ledger) -> DataFrame:
     """One row per kept player, values exactly as first offered."""
-    return kept_players(ledger)
+    return kept_players(ledger).withColumn("registration_date", cast_date("registration_date"))
 
 
 def stg_providers_map(ledger: Ledger) -> DataFrame:
@@ -117,7 +118,7 @@ def stg_games_map(ledger: Ledger) -> DataFrame:
 
 def stg_currency_rates(ledger: Ledger) -> DataFrame:
     """One row per kept (date, currency); later corrections are ignored."""
-    return kept_rates(ledger)
+    return kept_rates(ledger).withColumn("date", cast_date("date"))
 
 
 def tag_transactions(ledger: Ledger) -> DataFrame:

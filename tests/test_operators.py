@@ -8,6 +8,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
+from ledgerlake.functions import money
 from ledgerlake.operators.asof import asof_join, daily_fill
 from ledgerlake.operators.dedup import first_offered, insert_if_absent
 from ledgerlake.operators.ordering import ordered_position
@@ -151,3 +152,9 @@ def test_grain_check_counts_null_keys(spark):
                                "month date, country string")
     got = {(r["country"], r["n"]) for r in duplicate_groups(df, ["month", "country"]).collect()}
     assert got == {("DE", 2), (None, 2)}
+
+
+def test_casts_keep_days_and_cents(spark):
+    row = spark.sql("SELECT timestamp'2024-02-29 23:59:59' AS seen, '1.005' AS text, date'2024-02-01' AS month").select(
+        money.cast_date("seen"), money.cast_money("text"), money.month_to_timestamp("month")).first()
+    assert tuple(row) == (dt.date(2024, 2, 29), Decimal("1.01"), dt.datetime(2024, 2, 1))
