@@ -4,8 +4,11 @@ Documents are sets of five-word shingles. Each is summed up by minwise tokens: t
 probability of their similarity. Several independent trees branch on selected tokens: documents that agree on the
 tokens of a path meet in its node. A small node is compared exhaustively. A large one has its members compared with
 its most central document, which ties groups of near copies together at linear cost, and branches again on further
-tokens, which separates documents that only share a common passage. In nodes that stay large, every member that no link
-ties to the node's anchor is compared with all others, block by block, so variants of a missing original are found. With ``ROOT_TOKENS`` branches at the roots, a
+tokens, which separates documents that only share a common passage. Where branching no longer separates, a node is a
+crowd of much the same texts. Crowds around one group form a pool, so each document is in few of them. Members that no
+link ties to the pool's largest group meet a few others first, which ties nearly all; those still loose are compared
+with the whole pool, block by block, so variants of a missing original are found. With
+``ROOT_TOKENS`` branches at the roots, a
 pair of similarity 0.75 is missed with a probability of about 0.25 to that power. Every link is confirmed on full sets.
 """
 
@@ -25,9 +28,11 @@ from ledgerlake.operators.sizing import broadcast_if_small
 SHINGLE = 5
 SIMILAR_PERCENT = 75
 TOKENS, ROOT_TOKENS = 32, 16
-# Eight trees of two branches at the root; deeper nodes have two branches as well.
-BRANCHES, LEVELS = 2, 3
+# A large node has two branches, on two tokens, down to this many levels.
+BRANCHES, LEVELS = 2, 8
 SMALL_NODE = 12
+# A branch that keeps more than this share of its node's members does not separate them.
+CROWD_SHARE = 0.7
 # Pairs that agree on fewer tokens are not compared in full; at similarity 0.75 one in a million does.
 MIN_AGREEMENT = 12
 SET_BITS = 54
@@ -35,8 +40,8 @@ SET_BITS = 54
 BLOCK_SHINGLES = 500_000
 # Shingles counted at once when two blocks are compared.
 COLUMNS = 2048
-# A loose member is compared in its largest node first, then in the next three, and so on: most are tied early.
-TURNS = (0, 1, 4, 16)
+# Loose members of a pool are compared with about so many of its members first, and then with all.
+PARTNERS = (64, 512, None)
 
 
 def shingle_sets(b: Block) -> tuple[np.ndarray, np.ndarray]:
@@ -157,52 +162,55 @@ def _compare_blocks(loose: pa.Table, members: pa.Table) -> pa.Table:
 def crowded_links(crowded: DataFrame, full: DataFrame, edges: DataFrame) -> DataFrame:
     """Links (a, b) that ``edges`` lacks to connect all similar members of each node of ``crowded`` (node, id).
 
-    Each node has an anchor, its largest component so far. Members outside it are compared with the whole node, unless
-    a link found meanwhile ties them to the anchor. Two similar members are so either both tied to it or compared.
+    A node's anchor is its largest component so far, and nodes of one anchor form a pool. Members outside the anchor are
+    compared with ever more of the pool, at last with all of it, until a link ties them to the anchor. Two similar
+    members are so either both tied to it or compared.
     """
     known = components(edges).withColumnRenamed("component", "c")
-    rows = crowded.join(known, "id", "left").select("node", "id", F.coalesce("c", "id").alias("component"))
+    rows = stored(crowded.join(known, "id", "left").select("node", "id", F.coalesce("c", "id").alias("component")), "crowded-nodes")
     anchors = (rows.groupBy("node", "component").count().groupBy("node")
-               .agg(F.max(F.struct("count", "component")).alias("most"), F.sum("count").alias("n"), F.count("*").alias("parts")).where("parts > 1"))
-    rows = rows.join(anchors.select("node", "n", F.col("most.component").alias("anchor")), "node")
-    turn = F.row_number().over(Window.partitionBy("id").orderBy(F.desc("n"), "node")) - 1
-    rows = stored(rows.select("node", "id", "component", "anchor", turn.alias("turn")), "crowded-nodes")
+               .agg(F.max(F.struct("count", "component")).alias("most"), F.count("*").alias("parts")).where("parts > 1"))
+    rows = stored(rows.join(anchors.select("node", F.col("most.component").alias("pool")), "node").select("pool", "id", "component").distinct()
+                  .withColumn("anchor", F.col("pool")), "crowded-pools")
+    sized = full.select(F.col("doc_id").alias("id"), "n")
+    members = rows.groupBy("pool").agg(F.count("*").alias("members"))
     out = edges.limit(0)
-    for k, first in enumerate(TURNS):
-        now = F.col("turn") >= first
-        if k + 1 < len(TURNS):
-            now = now & (F.col("turn") < TURNS[k + 1])
-        loose = rows.where(now & (F.col("component") != F.col("anchor")))
-        sized = full.select(F.col("doc_id").alias("id"), "n")
-        blocks_of = [side.join(sized, "id").groupBy("node").agg(F.ceil(F.sum("n") / BLOCK_SHINGLES).alias(name))
-                     for side, name in ((loose, "na"), (rows.join(loose.select("node").distinct(), "node", "left_semi"), "nb"))]
-        blocks = stored(blocks_of[0].join(blocks_of[1], "node"), "crowded-blocks")
+    for turn, wanted in enumerate(PARTNERS):
+        loose, partners = rows.where("component <> anchor"), rows
+        if wanted is not None:
+            luck = F.pmod(F.xxhash64("id", F.lit(turn)), F.col("members"))
+            partners = rows.join(members, "pool").where(luck < wanted).drop("members")
+        blocks_of = [side.join(sized, "id").groupBy("pool").agg(F.ceil(F.sum("n") / BLOCK_SHINGLES).alias(name))
+                     for side, name in ((loose, "na"), (partners, "nb"))]
+        blocks = stored(blocks_of[0].join(blocks_of[1], "pool"), "crowded-blocks")
         if blocks.isEmpty():
             continue
         sides = []
-        for side, own, other in ((loose, "na", "nb"), (rows, "nb", "na")):
+        for side, own, other in ((loose, "na", "nb"), (partners, "nb", "na")):
             mine = F.pmod(F.xxhash64("id"), F.col(own)).alias(own[1])
-            dealt = side.join(blocks, "node").select("node", "id", "component", mine, F.explode(F.sequence(F.lit(0).cast("long"), F.col(other) - 1)).alias(other[1]))
+            dealt = side.join(blocks, "pool").select("pool", "id", "component", mine, F.explode(F.sequence(F.lit(0).cast("long"), F.col(other) - 1)).alias(other[1]))
             dealt = dealt.join(full.select(F.col("doc_id").alias("id"), "s"), "id")
             # columns of its own, as both sides come from the same tables
-            sides.append(dealt.toDF(*dealt.columns).groupBy("node", "a", "b"))
+            sides.append(dealt.toDF(*dealt.columns).groupBy("pool", "a", "b"))
         found = stored(sides[0].cogroup(sides[1]).applyInArrow(_compare_blocks, "a long, b long, ca long, cb long"), "crowded-links")
         out = out.unionByName(found.select("a", "b"))
+        if wanted is None:
+            break
         merged = components(found.select(F.col("ca").alias("a"), F.col("cb").alias("b")))
         for column in ("component", "anchor"):
             new = merged.select(F.col("id").alias(column), F.col("component").alias("new"))
             rows = rows.join(new, column, "left").withColumn(column, F.coalesce("new", column)).drop("new")
-        rows = stored(rows, "crowded-nodes")
+        rows = stored(rows, "crowded-pools")
     return out
 
 
 def candidate_pairs(sets: DataFrame) -> tuple[DataFrame, DataFrame | None]:
     """Distinct pairs (a, b), a < b, of ids in ``sets`` (id, tokens) that meet in a small node or with a large node's centre.
 
-    Also the members (node, id) of nodes that are large on the last level, if any.
+    Also the members (node, id) of large nodes that branching does not separate, if any.
     """
     roots = F.explode(F.transform(F.sequence(F.lit(0), F.lit(ROOT_TOKENS - 1)), lambda k: F.xxhash64(k, F.get("tokens", k))))
-    level, central, found, crowded = sets.select("id", roots.alias("node")), None, [], None
+    level, central, found, crowded = sets.select("id", roots.alias("node"), F.lit(None).cast("long").alias("above")), None, [], None
     for depth in range(LEVELS):
         sizes = level.groupBy("node").agg(F.count("*").alias("n")).where("n > 1")
         level = stored(level.join(sizes, "node"), f"nodes-{depth}")
@@ -217,12 +225,13 @@ def candidate_pairs(sets: DataFrame) -> tuple[DataFrame, DataFrame | None]:
         centres = large.join(central, "id").groupBy("node").agg(F.max(F.struct("weight", (-F.col("id")).alias("id"))).alias("c"))
         pairs = large.join(centres.select("node", (-F.col("c.id")).alias("c")), "node").where("id <> c")
         found.append(pairs.select(F.least("id", "c").alias("a"), F.greatest("id", "c").alias("b")))
+        crowd = F.coalesce(F.col("n") > CROWD_SHARE * F.col("above"), F.lit(False)) | F.lit(depth + 1 == LEVELS)
+        stuck = large.where(crowd).select("node", "id")
+        crowded = stuck if crowded is None else crowded.unionByName(stuck)
         if depth + 1 < LEVELS:
             chosen = [F.lit(ROOT_TOKENS) + F.pmod(F.xxhash64("node", F.lit(k)), F.lit(TOKENS - ROOT_TOKENS)).cast("int") for k in range(BRANCHES)]
-            level = large.join(sets, "id").select("id", F.explode(F.array_distinct(F.array(
-                *[F.xxhash64("node", c, F.get("tokens", c)) for c in chosen]))).alias("node"))
-        else:
-            crowded = large.select("node", "id")
+            level = large.where(~crowd).join(sets, "id").select("id", F.explode(F.array_distinct(F.array(
+                *[F.xxhash64("node", c, F.get("tokens", c)) for c in chosen]))).alias("node"), F.col("n").alias("above"))
     out = found[0]
     for more in found[1:]:
         out = out.unionByName(more)
@@ -269,6 +278,14 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
         "kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.col("component_id").isNull()))
 
 
+def _without_copies(docs: DataFrame) -> DataFrame:
+    """The rows without a doc_id whose shingles no row with one has exactly."""
+    sketch = text_udf(_sketch, SKETCH)("text").alias("k")
+    named = docs.where("doc_id is not null").select(sketch).where("k.n_shingles > 0").select("k.set1", "k.set2").distinct()
+    lone = docs.where("doc_id is null").select(F.struct(*docs.columns).alias("row"), sketch).select("row", "k.set1", "k.set2")
+    return lone.join(named, ["set1", "set2"], "left_anti").select("row.*")
+
+
 def one_per_group(docs: DataFrame) -> DataFrame:
     """The documents with one of each near-duplicate group left, with their own columns.
 
@@ -278,6 +295,8 @@ def one_per_group(docs: DataFrame) -> DataFrame:
     gone = found.where("not kept").select("doc_id").distinct()
     repeated = found.where("kept and doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id")
     kept = docs.join(broadcast_if_small(gone, gone.count()), "doc_id", "left_anti")
+    if not found.where("doc_id is null and not kept").isEmpty():
+        kept = kept.where("doc_id is not null").unionByName(_without_copies(docs))
     n = repeated.count()
     if n:
         few = broadcast_if_small(repeated, n)

@@ -71,6 +71,25 @@ def test_variants_without_their_original_are_one_group(spark):
     assert {r.doc_id: r.component_id for r in rows} == {i: expected.get(i, i) for i in range(len(texts))}
 
 
+def test_documents_around_a_shared_passage_match_all_pairs(spark):
+    rng = random.Random(12)
+    passage, texts = prose(rng, 120), []
+    for i in range(500):  # half of each text is the passage; every fifth repeats the one before but for a word
+        own = [f"own{i}x{k}" for k in range(100)]
+        if i % 5 == 4:
+            own = [*texts[-1][120:219], f"own{i}"]
+        texts.append([*passage, *own])
+    rows = near_duplicates.near_duplicate_groups(frame(spark, [(i, " ".join(t), None, None, 0, "") for i, t in enumerate(texts)])).collect()
+    assert {r.doc_id: r.component_id for r in rows} == {i: i - (i % 5 == 4) for i in range(len(texts))}
+
+
+def test_rows_without_an_id_go_if_a_document_equals_them(spark):
+    rows = [(1, "one text that is here twice in all", None, None, 0, ""), (None, "one text that is here twice in all", None, None, 0, ""),
+            (None, "another text that only nameless rows hold", None, None, 0, ""), (None, None, None, None, 0, ""), (2, None, None, None, 0, "")]
+    left = near_duplicates.one_per_group(frame(spark, rows)).select("doc_id", "text").collect()
+    assert sorted(map(tuple, left), key=str) == sorted([rows[i][:2] for i in (0, 2, 3, 4)], key=str)
+
+
 def test_one_document_of_each_group_stays(spark):
     docs = frame(spark)
     left = near_duplicates.one_per_group(docs)
