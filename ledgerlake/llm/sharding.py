@@ -19,8 +19,10 @@ from ledgerlake.llm.storage import stored
 # Samples drawn per range, and how often overfull ranges are subdivided at most.
 SAMPLES_PER_RANGE = 16
 SUBDIVISIONS = 4
-# A group of equal keys stays together up to this share of a shard; a larger one is cut between records.
+# A group of equal keys stays together up to this share of a shard, or up to the largest record's size, as shards can't
+# be more even than that; a larger group is cut between records.
 WHOLE_GROUP = 0.002
+LOWEST = -(1 << 63)
 
 
 def range_of(splitters: list[tuple[int, int]]) -> Column:
@@ -52,15 +54,24 @@ def _quantiles(sample: list[tuple[int, int]], parts: int) -> list[tuple[int, int
     return [sample[len(sample) * i // parts] for i in range(1, parts)] if sample else []
 
 
-def split_points(rows: DataFrame, total: int, ranges: int) -> tuple[list[tuple[int, int]], dict[int, tuple[int, int]]]:
+def _between_groups(rows: DataFrame, points: list[tuple[int, int]], whole: float) -> list[tuple[int, int]]:
+    """Move splitters inside a group of up to ``whole`` in size to the group's beginning."""
+    heads = rows.sparkSession.createDataFrame([(k,) for k in {k for k, _ in points}], "key long")  # as few as the ranges
+    sizes = rows.join(F.broadcast(heads), "key").groupBy("key").agg(F.sum("size").alias("size"))
+    light = {r.key for r in sizes.where(F.col("size") <= whole).collect()}
+    return sorted({(k, LOWEST if k in light else tie) for k, tie in points})
+
+
+def split_points(rows: DataFrame, total: int, ranges: int, whole: float) -> tuple[list[tuple[int, int]], dict[int, tuple[int, int]]]:
     """Splitters for about ``ranges`` ranges of equal size, and each range's (size, count).
 
     About ``ranges * SAMPLES_PER_RANGE`` keys reach the driver. Ranges of more than twice the
-    wanted size are subdivided again, unless they hold copies of one record only.
+    wanted size are subdivided again, unless they hold copies of one record only. Groups of equal keys up to ``whole``
+    in size are not split.
     """
-    wanted = max(1, total // ranges)
+    wanted = max(1, total // ranges, int(2 * whole))
     rate = SAMPLES_PER_RANGE / wanted
-    points = sorted(set(_quantiles(_draw(rows, F.col("size") * F.lit(rate), 0), ranges)))
+    points = _between_groups(rows, _quantiles(_draw(rows, F.col("size") * F.lit(rate), 0), max(1, total // wanted)), whole)
     for seed in range(1, SUBDIVISIONS + 2):
         placed = rows.withColumn("range", range_of(points))
         sizes = {r["range"]: (r.size, r.n) for r in placed.groupBy("range").agg(
@@ -74,9 +85,10 @@ def split_points(rows: DataFrame, total: int, ranges: int) -> tuple[list[tuple[i
             low, high = (points[k - 1] if k else None), (points[k] if k < len(points) else None)
             own = [x for x in drawn if (low is None or x >= low) and (high is None or x < high)]
             more.update(_quantiles(own, -(-size // wanted)))
-        if len(more) == len(points):
+        finer = _between_groups(rows, list(more), whole)
+        if finer == points:
             break
-        points = sorted(more)
+        points = finer
     return points, sizes
 
 
@@ -84,22 +96,23 @@ def shard_by_size(records: DataFrame, shards: int, ranges: int | None = None) ->
     """Add ``shard`` (0 to ``shards - 1``) and ``slot`` (its place there, gapless from 0) to ``records``.
 
     ``records`` has ``key`` and ``tie`` (longs, not null; together they order the records) and ``size``
-    (long, above 0); keep texts out of it. Shards hold near-equal sums of ``size``. Records with equal keys
-    stay in one shard unless they are too many for that. Records that tie in everything are interchangeable.
+    (long, above 0); keep texts out of it. Shards hold near-equal sums of ``size``: each cut is at the record or group
+    edge nearest to the even one. Records with equal keys stay in one shard unless they are too many for that. Records that tie in everything are interchangeable.
     An empty table gives an empty result.
     """
     rows = stored(records, "shard-records")
-    total = rows.agg(F.coalesce(F.sum("size"), F.lit(0))).first()[0]
+    total, largest = rows.agg(F.coalesce(F.sum("size"), F.lit(0)), F.coalesce(F.max("size"), F.lit(0))).first()
     spark = rows.sparkSession
     ranges = ranges or max(16 * shards, 4 * int(spark.conf.get("spark.sql.shuffle.partitions")))
-    points, sizes = split_points(rows, total, ranges)
+    per_shard = max(1.0, total / shards)
+    whole = max(WHOLE_GROUP * per_shard, float(largest))
+    points, sizes = split_points(rows, total, ranges, whole)
     before, at_size, at_row = [], 0, 0
     for k in sorted(sizes):
         before.append((k, at_size, at_row))
         at_size, at_row = at_size + sizes[k][0], at_row + sizes[k][1]
     # one row per range, so its size is that of the splitters
     offsets = F.broadcast(spark.createDataFrame(before, "range int, size_before long, rows_before long"))
-    per_shard = max(1.0, total / shards)
     in_range = Window.partitionBy("range").orderBy("key", "tie", "size")
     same_key = Window.partitionBy("range", "key")
     placed = (rows.withColumn("range", range_of(points)).join(offsets, "range")
@@ -108,7 +121,7 @@ def shard_by_size(records: DataFrame, shards: int, ranges: int | None = None) ->
               .withColumn("begin", F.col("end") - F.col("size"))
               .withColumn("group_size", F.sum("size").over(same_key))
               .withColumn("group_begin", F.min("begin").over(same_key)))
-    at = F.when(F.col("group_size") <= WHOLE_GROUP * per_shard, F.col("group_begin")).otherwise(F.col("begin"))
+    at = F.when(F.col("group_size") <= whole, F.col("group_begin") + F.col("group_size") / 2).otherwise(F.col("begin") + F.col("size") / 2)
     placed = stored(placed.withColumn("shard", F.least(F.lit(shards - 1), F.floor(at / F.lit(per_shard))).cast("int"))
                     .select(*rows.columns, "shard", "row"), "shard-places")
     first = F.broadcast(placed.groupBy("shard").agg(F.min("row").alias("first_row")))  # one row per shard
@@ -125,5 +138,5 @@ def shard_documents(docs: DataFrame, shards: int = 16) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
     records = docs.select("doc_id", (F.octet_length(text) + 1).cast("long").alias("size"),
                           F.crc32(text.cast("binary")).alias("text_crc32"), F.xxhash64(text).alias("key"),
-                          F.coalesce("doc_id", F.lit(-(1 << 63))).alias("tie"))
+                          F.coalesce("doc_id", F.lit(LOWEST)).alias("tie"))
     return shard_by_size(records, shards).select("doc_id", "size", "text_crc32", "shard", "slot")

@@ -32,6 +32,20 @@ def test_shards_are_even_and_slots_gapless(spark):
     assert sharding.shard_documents(frame(spark, [])).count() == 0
 
 
+def test_copies_share_a_shard(spark):
+    rng = random.Random(18)
+    texts = ["long " * 300, *("x" * rng.randrange(20, 500) + str(i) for i in range(150))]
+    rows = [(i, texts[i % 151], None, None, 0, "") for i in range(302)]
+    found = sharding.shard_documents(frame(spark, rows), 8).collect()
+    shards, sizes = defaultdict(set), defaultdict(int)
+    for r in found:
+        sizes[r.shard] += r.size
+        if r.doc_id % 151:
+            shards[r.doc_id % 151].add(r.shard)
+    assert all(len(s) == 1 for s in shards.values()) and len(sizes) == 8
+    assert max(abs(n - sum(sizes.values()) / 8) for n in sizes.values()) <= 1501
+
+
 def test_best_cuts_match_trying_all():
     rng = random.Random(3)
     for _ in range(200):
