@@ -11,7 +11,9 @@ question and its answer word by word in order; a changed, missing or added word
 from __future__ import annotations
 
 from bisect import bisect_left
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +27,7 @@ from ledgerlake.llm.words import EXACT, PUNCTUATION, U64, Block, blocks, distinc
 K1, B = 1.2, 0.75
 # Items per block at least, and blocks at most.
 BLOCK_ITEMS, MAX_BLOCKS = 4, 64
-# One index holds at most this many items; a larger test set is searched in several passes.
+# One index holds at most this many items; a larger test set is searched in several passes, with the same results.
 MAX_INDEX_ITEMS = 100_000
 HIT = StructType([StructField("item_id", LongType()), StructField("start_word", LongType()), StructField("score", DoubleType()),
                   StructField("question_overlap", DoubleType()), StructField("answer_overlap", DoubleType())])
@@ -40,6 +42,46 @@ class Postings:
     top: float
 
 
+@dataclass
+class ItemCounts:
+    """What BM25 and the passage size need to know of all items, whichever index they are in."""
+
+    items: int
+    words: int
+    longest: int
+    vocabulary: np.ndarray
+    having: np.ndarray  # how many items have each word of the vocabulary
+
+    @classmethod
+    def of(cls, items: list[np.ndarray]) -> ItemCounts:
+        terms = np.concatenate([np.zeros(0, U64), *map(np.unique, items)])
+        lengths = [len(w) for w in items]
+        return cls(len(items), sum(lengths), max([1, *lengths]), *np.unique(terms, return_counts=True))
+
+    def __add__(self, other: ItemCounts) -> ItemCounts:
+        vocabulary = np.union1d(self.vocabulary, other.vocabulary)
+        having = np.zeros(len(vocabulary), np.int64)
+        for x in (self, other):
+            having[np.searchsorted(vocabulary, x.vocabulary)] += x.having
+        return ItemCounts(self.items + other.items, self.words + other.words, max(self.longest, other.longest), vocabulary, having)
+
+
+def item_words(items: list[tuple[int, str, str]]) -> list[np.ndarray]:
+    """Word hashes of all questions, then of all answers."""
+    words: list[np.ndarray] = []
+    for part in (1, 2):
+        for b in blocks(pa.array([x[part] for x in items], pa.string()), PUNCTUATION):
+            h = b.word_hashes(EXACT)
+            words += [h[b.word_offsets[d]: b.word_offsets[d + 1]] for d in range(b.n_docs)]
+    return words
+
+
+def whole_items(words: list[np.ndarray]) -> list[np.ndarray]:
+    """Each item's question and answer in one, from ``item_words``."""
+    n = len(words) // 2
+    return [np.concatenate([words[i], words[n + i]]) for i in range(n)]
+
+
 def edits(part: np.ndarray, passage: np.ndarray) -> int:
     """The fewest changed, missing and added words between ``part`` and any stretch of ``passage``."""
     at = np.arange(len(passage) + 1)
@@ -52,28 +94,28 @@ def edits(part: np.ndarray, passage: np.ndarray) -> int:
 
 
 class ItemIndex:
-    """Items as rows (item_id, question, answer); an item without words is never found."""
+    """Items as rows (item_id, question, answer); an item without words is never found.
 
-    def __init__(self, items: list[tuple[int, str, str]]):
+    ``counts`` covers all items of the test set if this index holds only some.
+    """
+
+    def __init__(self, items: list[tuple[int, str, str]], counts: ItemCounts | None = None):
         items = sorted(items, key=lambda x: len(x[1] or "") + len(x[2] or ""))
         self.ids = [i for i, _, _ in items]
-        words: list[np.ndarray] = []
-        for part in (1, 2):
-            for b in blocks(pa.array([x[part] for x in items], pa.string()), PUNCTUATION):
-                h = b.word_hashes(EXACT)
-                words += [h[b.word_offsets[d]: b.word_offsets[d + 1]] for d in range(b.n_docs)]
-        n, self.parts = len(items), words
-        whole = [np.concatenate([words[i], words[n + i]]) for i in range(n)]
-        lengths = np.array([len(w) for w in whole] or [0])
-        self.longest, mean = max(1, int(lengths.max())), max(1.0, float(lengths.mean()))
-        counts = [np.unique(w, return_counts=True) for w in whole]
-        self.vocabulary, df = np.unique(np.concatenate([c[0] for c in counts] or [np.zeros(0, U64)]), return_counts=True)
-        idf = np.log1p((n - df + 0.5) / (df + 0.5))
+        n, self.parts = len(items), item_words(items)
+        whole = whole_items(self.parts)
+        own = ItemCounts.of(whole)
+        counts = counts or own
+        self.longest, mean = counts.longest, max(1.0, counts.words / max(1, counts.items))
+        self.vocabulary = own.vocabulary
+        df = counts.having[np.searchsorted(counts.vocabulary, own.vocabulary)]
+        idf = np.log1p((counts.items - df + 0.5) / (df + 0.5))
         term, item, weight = [], [], []
-        for i, (terms, tf) in enumerate(counts):
+        for i, words in enumerate(whole):
+            terms, tf = np.unique(words, return_counts=True)
             if len(terms):
                 at = np.searchsorted(self.vocabulary, terms)
-                w = idf[at] * tf * (K1 + 1) / (tf + K1 * (1 - B + B * lengths[i] / mean))
+                w = idf[at] * tf * (K1 + 1) / (tf + K1 * (1 - B + B * len(words) / mean))
                 term.append(at), item.append(np.full(len(at), i)), weight.append(w / w.sum())
         term, item, weight = (np.concatenate(x) if x else np.zeros(0, int) for x in (term, item, weight))
         width = max(BLOCK_ITEMS, -(-n // MAX_BLOCKS))
@@ -170,6 +212,18 @@ def question_and_answer(items: DataFrame) -> DataFrame:
                         F.when(split, F.regexp_extract("text", parts, 2)).alias("answer"))
 
 
+def indexes(items: DataFrame) -> Iterator[ItemIndex]:
+    """The items in as few indexes as hold them, all weighted by the counts of the whole test set."""
+    parts = max(1, -(-items.count() // MAX_INDEX_ITEMS))
+
+    def part(k: int) -> list[tuple[int, str, str]]:
+        own = items.where(F.pmod(F.xxhash64("item_id", "question"), F.lit(parts)) == k)
+        return [tuple(r) for r in own.select("item_id", F.lower("question"), F.lower("answer")).collect()]
+
+    counts = reduce(ItemCounts.__add__, (ItemCounts.of(whole_items(item_words(part(k)))) for k in range(parts)))
+    return (ItemIndex(part(k), counts) for k in range(parts))
+
+
 def find_leaks(docs: DataFrame, items: DataFrame, threshold: float = 0.75, overlap: float = 0.75) -> DataFrame:
     """One row per document and test item it repeats: doc_id, item_id, start_word, score, question_overlap, answer_overlap.
 
@@ -177,11 +231,8 @@ def find_leaks(docs: DataFrame, items: DataFrame, threshold: float = 0.75, overl
     The overlaps are the shares of words repeated in order; a single word may differ even in a short answer. Null or empty texts match
     nothing, nor do items without words; a missing answer counts as found. Repeated documents each get rows.
     """
-    parts = max(1, -(-items.count() // MAX_INDEX_ITEMS))
     out = None
-    for k in range(parts):
-        own = items.where(F.pmod(F.xxhash64("item_id", "question"), F.lit(parts)) == k)
-        index = ItemIndex([tuple(r) for r in own.select("item_id", F.lower("question"), F.lower("answer")).collect()])
+    for index in indexes(items):
         hits = text_udf(lambda b, index=index: pa.array(
             [[dict(zip(HIT.names, hit)) for hit in d] for d in index.leaks(b, threshold, overlap)],
             pa.list_(pa.struct([("item_id", pa.int64()), ("start_word", pa.int64()), *[(n, pa.float64()) for n in HIT.names[2:]]]))),
@@ -191,11 +242,9 @@ def find_leaks(docs: DataFrame, items: DataFrame, threshold: float = 0.75, overl
     return out
 
 
-def without_leaks(docs: DataFrame, items: DataFrame, **levels) -> DataFrame:
+def without_leaks(docs: DataFrame, items: DataFrame, threshold: float = 0.75, overlap: float = 0.75) -> DataFrame:
     """The documents that repeat no test item, with their own columns; texts are not shuffled."""
-    if items.count() > MAX_INDEX_ITEMS:
-        return docs.join(find_leaks(docs, items, **levels).select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
-    index = ItemIndex([tuple(r) for r in items.select("item_id", F.lower("question"), F.lower("answer")).collect()])
-    clean = text_udf(lambda b: pa.array([not d for d in index.leaks(b, levels.get("threshold", 0.75), levels.get("overlap", 0.75))], pa.bool_()),
-                     BooleanType(), PUNCTUATION)
-    return docs.where(clean(F.lower("text")))
+    for index in indexes(items):
+        clean = text_udf(lambda b, index=index: pa.array([not d for d in index.leaks(b, threshold, overlap)], pa.bool_()), BooleanType(), PUNCTUATION)
+        docs = docs.where(clean(F.lower("text")))
+    return docs

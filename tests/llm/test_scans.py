@@ -82,6 +82,26 @@ def test_planted_items_are_found_and_others_left(spark):
     assert decontamination.without_leaks(docs, asked).count() == docs.count() - 20
 
 
+def test_items_in_several_indexes_are_found_alike(spark, monkeypatch):
+    rng = random.Random(17)
+    asked = spark.createDataFrame([(i, " ".join(prose(rng, 8 + 3 * i, 90)), " ".join(prose(rng, 4, 90))) for i in range(30)],
+                                  "item_id long, question string, answer string")
+    rows = []
+    for r in asked.collect():
+        w = f"{r.question} {r.answer}".split()
+        w[r.item_id % len(w)] = "changed"
+        rows.append((r.item_id, " ".join(prose(rng, 40) + w + prose(rng, 40)), None, None, 0, ""))
+    docs = frame(spark, [*rows, (None, rows[3][1], None, None, 0, ""), (77, "clean", None, None, 0, "")])
+
+    def found() -> tuple[list, list]:
+        hits = [(r.doc_id, r.item_id, r.start_word, round(r.score, 9)) for r in decontamination.find_leaks(docs, asked).collect()]
+        return sorted(hits, key=str), [r.doc_id for r in decontamination.without_leaks(docs, asked).collect()]
+
+    together = found()
+    monkeypatch.setattr(decontamination, "MAX_INDEX_ITEMS", 8)
+    assert found() == together and together[1] == [77] and len(together[0]) >= 31
+
+
 def test_items_with_one_changed_word_are_found():
     rng = random.Random(15)
     items = [(i, " ".join(prose(rng, 20 + i)), " ".join(prose(rng, 1 + i % 7))) for i in range(12)]
