@@ -14,6 +14,7 @@ from ledgerlake.plans import (
     checks,
     churn,
     corrections,
+    drift,
     history,
     loading,
     marts,
@@ -421,3 +422,8 @@ def correction_impact(spark: SparkSession, folder: str) -> DataFrame:
 def top_titles(spark: SparkSession, folder: str) -> DataFrame:
     """The ten titles with the highest stakes of each month."""
     return titles.top_titles(_ledger(spark, folder))
+
+
+def delivery_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the amounts of each delivery lie from those of the delivery before, per table and currency."""
+    return drift.delivery_drift(_ledger(spark, folder))

@@ -16,6 +16,7 @@ from ledgerlake.plans import (
     audits,
     checks,
     corrections,
+    drift,
     history,
     loading,
     marts,
@@ -30,6 +31,7 @@ from ledgerlake.plans import (
 )
 
 CASES = {
+    "delivery_drift": (jobs.delivery_drift, drift.DELIVERY_DRIFT_SQL),
     "unplayed_cashouts": (jobs.unplayed_cashouts, player_reviews.UNPLAYED_CASHOUTS_SQL),
     "cohort_retention": (jobs.cohort_retention, player_reviews.COHORT_RETENTION_SQL),
     "fx_revaluation": (jobs.fx_revaluation, revaluation.FX_REVALUATION_SQL),

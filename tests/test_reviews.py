@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledger_rows import d, ledger, m
-from ledgerlake.plans import churn, corrections, player_reviews, revaluation, titles
+from ledgerlake.plans import churn, corrections, drift, player_reviews, revaluation, titles
 from ledgerlake.sources.tables import Ledger
 
 JAN, FEB = d("2023-01-01"), d("2023-02-01")
@@ -92,3 +92,14 @@ def test_churn_without_a_past_is_even(spark, played):
     assert churn.churn_scores(played).count() == 0
     later = churn.churn_scores(played, dt.date(2023, 2, 1)).collect()
     assert {(r.player_id, r.txns_12m, r.churned, r.churn_probability) for r in later} == {(1, 5, False, 0.5), (2, 3, True, 0.5)}
+
+
+def test_delivery_drift(spark):
+    def line(batch, number, amount, currency):
+        return number, 1, JAN, 1, amount and m(amount), currency, batch, number
+
+    first = [line(JAN, 1, "1.00", "USD"), line(JAN, 2, "2.00", "USD"), line(JAN, 3, "3000.00", "USD"), line(JAN, 3, "3000.00", "USD"), line(JAN, 4, "-5.00", None)]
+    second = [line(FEB, 1, "2.00", "USD"), line(FEB, 2, "5000.00", "USD"), line(FEB, 3, None, "EUR"), line(FEB, 4, "0.00", None)]
+    found = {r.currency: tuple(r)[3:] for r in drift.delivery_drift(ledger(spark, deposits=first + second)).collect()}
+    # up to 3000.00 lie all dollar amounts of the first delivery and half of the second
+    assert found == {"USD": (2, 3, 0.5), None: (1, 1, 1.0)}
