@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 # Smaller payloads are cheaper to repeat than to refer to, so their records never become revisits.
 MIN_REVISIT_BYTES = 100
 RECORD_END = b"\r\n\r\n"
+# What WARC/1.1 calls a revisit whose payload equals that of the record it refers to.
+SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
 def _header(name: str, value: Column) -> Column:
@@ -34,6 +36,7 @@ def record_header(record_type: Column, page_id: Column, url: Column, digest: Col
         F.coalesce(_header("WARC-Target-URI", safe_url), F.lit("")),
         _header("WARC-Payload-Digest", F.concat(F.lit("sha256:"), digest)),
         F.coalesce(_header("WARC-Refers-To", F.concat(F.lit("<urn:page:"), refers_to.cast("string"), F.lit(">"))), F.lit("")),
+        F.when(refers_to.isNotNull(), _header("WARC-Profile", F.lit(SAME_PAYLOAD))).otherwise(F.lit("")),
         _header("Content-Length", length.cast("string")), F.lit("\r\n"))
 
 

@@ -3,9 +3,9 @@ r"""Chat training windows with a reversible template.
 A turn is written ``<|role|>\ntext<|end|>\n``. Inside texts, ``\`` becomes ``\\`` and ``<|`` becomes ``<\|``, so no
 text can forge a mark and every text can be read back.
 
-A long conversation is cut into windows at turn boundaries: with ``budget`` tokens for new turns, a turn belongs to
-the window that holds its first token in the running sum of turn sizes. Every later window starts with the
-conversation's system turn and the last ``history`` turns before it, so an answer is never without its question.
+A long conversation is cut into windows of at most ``budget`` tokens at turn boundaries: running sums of turn sizes
+decide how many turns a window takes. Every later window starts with the conversation's system turn and the last
+``history`` turns before it, which count towards its budget, so an answer is seldom without its question.
 Each assistant text is a training target in the one window where it is new; repeated turns are masked.
 """
 
@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 
 END = "<|end|>\n"
 TARGET_ROLE, KEPT_ROLE = "assistant", "system"
+# Windows are filled in stretches of this many turns, so that the longest conversation is not one row.
+STRETCH = 1000
 
 
 def escape(text: Column) -> Column:
@@ -31,32 +33,51 @@ def turn_tokens(text: Column) -> Column:
     return F.ceil(F.char_length(text) / 4) + 4
 
 
+def window_turns(rows: DataFrame, budget: int, history: int) -> DataFrame:
+    """(conv_id, window, at, new): which turns each window holds, from ``rows`` (conv_id, at, role, text).
+
+    A window is named after its first new turn. That turn decides what is repeated before it: the system turn and as
+    many turns of history as fit beside it, or nothing where not even the system turn does.
+    """
+    order = Window.partitionBy("conv_id").orderBy("at")
+    sized = rows.select("conv_id", "at", turn_tokens(F.col("text")).alias("size"), (F.col("role") == KEPT_ROLE).alias("keep")).withColumn(
+        "kept", F.first(F.when(F.col("keep"), F.struct("at", "size")), ignorenulls=True).over(order.rowsBetween(Window.unboundedPreceding, -1)))
+    choices = []
+    for k in range(history, -1, -1):
+        # the last k turns, and the system turn unless it is one of them
+        apart = F.col("kept.at") < F.col("at") - k
+        held = sum((F.lag("size", i).over(order) for i in range(1, k + 1)), F.when(apart, F.col("kept.size")).otherwise(0))
+        turns = F.array_compact(F.array(F.when(apart, F.col("kept.at")), *[F.col("at") - i for i in range(k, 0, -1)]))
+        choices.append(F.when(held + F.col("size") <= budget, F.struct(held.cast("long").alias("size"), turns.alias("turns"))))
+    nothing = F.struct(F.lit(0).cast("long").alias("size"), F.array().cast("array<int>").alias("turns"))
+    sized = sized.select("conv_id", "at", "size", F.coalesce(*choices, nothing).alias("again"))
+
+    def place(done, turn):
+        fits = done["used"] + turn["size"] <= budget
+        return F.struct(F.array_append(done["windows"], F.when(fits, F.element_at(done["windows"], -1)).otherwise(turn["at"])).alias("windows"),
+                        (F.when(fits, done["used"]).otherwise(turn["again"]["size"]) + turn["size"]).alias("used"))
+
+    stretches = sized.groupBy("conv_id", F.floor(F.col("at") / STRETCH)).agg(F.sort_array(F.collect_list(F.struct("at", "size", "again"))).alias("turns"))
+    full = F.struct(F.array().cast("array<int>").alias("windows"), F.lit(budget).cast("long").alias("used"))
+    placed = stretches.withColumn("windows", F.aggregate("turns", full, place)["windows"]).select(
+        "conv_id", F.inline(F.arrays_zip("turns", "windows"))).select("conv_id", F.col("windows").alias("window"), "turns.*")
+    repeated = F.when(F.col("at") == F.col("window"), F.col("again.turns")).otherwise(F.array().cast("array<int>"))
+    held = F.concat(F.array(F.struct("at", F.lit(True).alias("new"))), F.transform(repeated, lambda t: F.struct(t.alias("at"), F.lit(False).alias("new"))))
+    return placed.select("conv_id", "window", F.inline(held))
+
+
 def chat_windows(turns: DataFrame, budget: int = 1024, history: int = 2) -> DataFrame:
     """(conv_id, window, repeated, text, loss) from turns (conv_id, turn, role, text).
 
-    ``repeated`` counts the turns at the window's start that earlier windows hold already. ``loss`` lists the
-    (start, length) of the training targets in ``text``, in characters. Turns follow ``turn``; equal or null
-    numbers are ordered by role and text. A null role or text is empty. Turns are never cut, so one that is
-    larger than the budget gets a larger window.
+    ``window`` is the position of the window's first new turn, from 0. ``repeated`` counts the turns at its start that
+    earlier windows hold already. ``loss`` lists the (start, length) of the training targets in ``text``, in characters.
+    Turns follow ``turn``; equal or null numbers are ordered by role and text. A null role or text is empty. Turns are
+    never cut, so a window exceeds the budget only where a single turn does, which it then holds alone.
     """
     rows = turns.select("conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
-    order = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
-    before = order.rowsBetween(Window.unboundedPreceding, -1)
-    rows = (rows.withColumn("at", F.row_number().over(order))
-            .withColumn("window", F.floor(F.coalesce(F.sum(turn_tokens(F.col("text"))).over(before), F.lit(0)) / budget))
-            .withColumn("opens", ~F.col("window").eqNullSafe(F.lag("window").over(order)))
-            .withColumn("kept_turn", F.first(F.when(F.col("role") == KEPT_ROLE, F.struct("at", "role", "text")), ignorenulls=True).over(before)))
-    # a turn is new in its own window and history in the window that opens up to ``history`` turns later
-    for k in range(1, history + 1):
-        rows = rows.withColumn(f"later_{k}", F.when(F.lead("opens", k).over(order), F.lead("window", k).over(order)))
-    own = F.struct("window", "at", "role", "text", F.lit(True).alias("new"))
-    as_history = [F.when(F.col(f"later_{k}").isNotNull(), F.struct(
-        F.col(f"later_{k}").alias("window"), "at", "role", "text", F.lit(False).alias("new"))) for k in range(1, history + 1)]
-    # the first new turn of a later window brings the system turn along, unless that is history anyway
-    kept = F.when(F.col("opens") & (F.col("kept_turn.at") < F.col("at") - history), F.struct(
-        "window", F.col("kept_turn.at").alias("at"), F.col("kept_turn.role").alias("role"), F.col("kept_turn.text").alias("text"),
-        F.lit(False).alias("new")))
-    placed = rows.select("conv_id", F.explode(F.array_compact(F.array(own, *as_history, kept))).alias("t")).select("conv_id", "t.*")
+    rows = rows.select("conv_id", (F.row_number().over(Window.partitionBy("conv_id").orderBy("turn", "role", "text")) - 1).alias("at"), "role", "text")
+    held = window_turns(rows, budget, history).withColumnsRenamed({"conv_id": "_conv", "at": "_at"})
+    placed = rows.join(held, F.col("conv_id").eqNullSafe(F.col("_conv")) & (F.col("at") == F.col("_at")))
     role = F.replace(F.replace("role", F.lit("\\"), F.lit("\\\\")), F.lit("|"), F.lit("\\|"))
     head = F.concat(F.lit("<|"), role, F.lit("|>\n"))
     body = escape(F.col("text"))

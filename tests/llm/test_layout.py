@@ -110,6 +110,29 @@ def test_chat_windows_read_back(spark):
     assert later and all(r.text.startswith("<|system|>\n") and r.repeated == 3 for r in later)
 
 
+def test_chat_windows_keep_their_budget(spark, monkeypatch):
+    # made-up turns: one is larger than a window, and the system turn does not fit beside another
+    monkeypatch.setattr(chat, "STRETCH", 50)
+    chars = [400] + [random.Random(i).randrange(0, 1200) for i in range(1, 130)]
+    chars[40], chars[60] = 9000, 3800
+    rows = [(7, i, "system" if i == 0 else ("user", "assistant")[i % 2], "x" * n) for i, n in enumerate(chars)]
+    turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    size = [-(-n // 4) + 4 for n in chars]
+    ordered = turns.selectExpr("conv_id", "int(turn) AS at", "role", "text")
+    windows = defaultdict(list)
+    for r in chat.window_turns(ordered, 1024, 2).collect():
+        windows[r.window].append((r.at, r.new))
+    assert sorted(at for held in windows.values() for at, new in held if new) == list(range(130))
+    for first, held in windows.items():
+        used, again = sum(size[at] for at, _ in held), sorted(at for at, new in held if not new)
+        assert used <= 1024 or held == [(40, True)]
+        # no more history would have fitted beside the first new turn
+        options = [sorted({0, *range(first - k, first)}) for k in (2, 1, 0) if first > k]
+        assert again == next((o for o in options if sum(size[at] for at in o) + size[first] <= 1024), [])
+    assert windows[60] == [(60, True)]
+    assert chat.chat_windows(turns.limit(0)).count() == 0
+
+
 def test_archive_returns_every_record(spark):
     big = "<p>" + "x" * 200
     rows = [(3, "u3", big), (1, "u\r\n1", big), (2, None, "small"), (4, "u4", "small"), (5, "u5", None), (6, "u6", "é" * 60), (1, "u\r\n1", big)]
@@ -122,6 +145,7 @@ def test_archive_returns_every_record(spark):
     for r in store.records().collect():
         assert bytes(r.record) == r.header.encode() + bytes(r.payload) + b"\r\n\r\n"
         assert f"Content-Length: {len(r.payload)}\r\n\r\n" in r.header
+        assert ("WARC-Type: revisit" in r.header) == (f"WARC-Profile: {archive.SAME_PAYLOAD}\r\n" in r.header)
         assert re.search(r"\r\nWARC-Date: \d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ\r\n", r.header)
     # the report reads the record's bytes and nothing else
     damaged = store.records().withColumn("record", F.concat("record", F.lit(b"x")))
