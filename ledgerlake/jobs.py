@@ -10,17 +10,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake.plans import (
+    affordability,
     audits,
     checks,
     churn,
     corrections,
     drift,
+    funding,
     history,
     loading,
     marts,
     pipeline,
     player_reviews,
     rates,
+    related,
     reports,
     retrying,
     revaluation,
@@ -427,3 +430,18 @@ def top_titles(spark: SparkSession, folder: str) -> DataFrame:
 def delivery_drift(spark: SparkSession, folder: str) -> DataFrame:
     """How far the amounts of each delivery lie from those of the delivery before, per table and currency."""
     return drift.delivery_drift(_ledger(spark, folder))
+
+
+def cashout_funding(spark: SparkSession, folder: str) -> DataFrame:
+    """Which deposits each withdrawal pays back, oldest first, and how much of it is winnings."""
+    return funding.cashout_funding(_ledger(spark, folder))
+
+
+def affordability_checks(spark: SparkSession, folder: str) -> DataFrame:
+    """The days on which a player's net deposits call for an affordability check, at most one a year."""
+    return affordability.affordability_checks(_ledger(spark, folder))
+
+
+def related_titles(spark: SparkSession, folder: str) -> DataFrame:
+    """For each title, the five others whose players overlap most with its own."""
+    return related.related_titles(_ledger(spark, folder))

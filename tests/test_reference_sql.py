@@ -13,16 +13,19 @@ import pytest
 from compare import assert_same_rows
 from ledgerlake import jobs
 from ledgerlake.plans import (
+    affordability,
     audits,
     checks,
     corrections,
     drift,
+    funding,
     history,
     loading,
     marts,
     pipeline,
     player_reviews,
     rates,
+    related,
     reports,
     revaluation,
     staging,
@@ -31,6 +34,9 @@ from ledgerlake.plans import (
 )
 
 CASES = {
+    "cashout_funding": (jobs.cashout_funding, funding.CASHOUT_FUNDING_SQL),
+    "affordability_checks": (jobs.affordability_checks, affordability.AFFORDABILITY_CHECKS_SQL),
+    "related_titles": (jobs.related_titles, related.RELATED_TITLES_SQL),
     "delivery_drift": (jobs.delivery_drift, drift.DELIVERY_DRIFT_SQL),
     "unplayed_cashouts": (jobs.unplayed_cashouts, player_reviews.UNPLAYED_CASHOUTS_SQL),
     "cohort_retention": (jobs.cohort_retention, player_reviews.COHORT_RETENTION_SQL),

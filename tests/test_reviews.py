@@ -4,14 +4,17 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import random
+from collections import defaultdict, deque
 from dataclasses import replace
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from ledger_rows import d, ledger, m
-from ledgerlake.plans import churn, corrections, drift, player_reviews, revaluation, titles
+from ledgerlake.plans import affordability, churn, corrections, drift, funding, player_reviews, related, revaluation, titles
 from ledgerlake.sources.tables import Ledger
 
 JAN, FEB = d("2023-01-01"), d("2023-02-01")
@@ -103,3 +106,65 @@ def test_delivery_drift(spark):
     found = {r.currency: tuple(r)[3:] for r in drift.delivery_drift(ledger(spark, deposits=first + second)).collect()}
     # up to 3000.00 lie all dollar amounts of the first delivery and half of the second
     assert found == {"USD": (2, 3, 0.5), None: (1, 1, 1.0)}
+
+
+def _random_payments(seed: int, players: int, days: int, n: int) -> list[tuple]:
+    """n payments of whole cents, some of them zero, without an amount or without a player."""
+    rng = random.Random(seed)
+    return [(i, rng.choice([*range(players), None]), JAN + dt.timedelta(rng.randrange(days)), 1,
+             None if rng.random() < 0.05 else m(f"{rng.randrange(0, 9000) / 100:.2f}"), rng.choice(["USD", "USD", "EUR"])) for i in range(n)]
+
+
+def test_withdrawals_use_up_deposits_in_order(spark):
+    deposits, withdrawals = _random_payments(1, 4, 12, 150), _random_payments(2, 4, 12, 150)
+    expected, purses = [], defaultdict(deque)
+    for day, kind, ident, player, amount, currency in sorted(
+            (r[2], kind, r[0], r[1], r[4], r[5]) for kind, rows in enumerate((deposits, withdrawals)) for r in rows if r[4] and r[1] is not None):
+        purse = purses[player, currency]
+        if kind == 0:
+            purse.append([ident, day, amount])
+            continue
+        while amount and purse:
+            paid = min(amount, purse[0][2])
+            expected.append((ident, purse[0][0], player, currency, day, purse[0][1], paid))
+            amount, purse[0][2] = amount - paid, purse[0][2] - paid
+            if not purse[0][2]:
+                purse.popleft()
+        if amount:
+            expected.append((ident, None, player, currency, day, None, amount))
+    found = [tuple(r) for r in funding.cashout_funding(ledger(spark, deposits=deposits, withdrawals=withdrawals)).collect()]
+    assert sorted(found, key=str) == sorted(expected, key=str)
+
+
+def test_affordability_checks_are_a_year_apart(spark):
+    deposits, withdrawals = _random_payments(3, 3, 900, 700), _random_payments(4, 3, 900, 200)
+    given = ledger(spark, deposits=deposits, withdrawals=withdrawals, currency_rates=[(JAN, "USD", m("1.000000")), (JAN, "EUR", m("0.500000"))])
+    signed = [(r[1], r[2], sign * r[4] * (2 if r[5] == "EUR" else 1)) for sign, rows in ((1, deposits), (-1, withdrawals)) for r in rows if r[4] is not None]
+    expected, last = [], {}
+    for player, day in sorted({(r[1], r[2]) for r in deposits if r[1] is not None}):
+        net = sum(usd for p, at, usd in signed if p == player and 0 <= (day - at).days < 30)
+        if net > 200 and (player not in last or (day - last[player][0]).days >= 365):
+            last[player] = day, last.get(player, (None, 0))[1] + 1
+            expected.append((player, day, last[player][1], net))
+    assert expected and _rows(affordability.affordability_checks(given)) == expected
+
+
+def test_related_titles_in_small_blocks(spark, monkeypatch):
+    rng = random.Random(5)
+    bets = [(i, rng.choice([*range(40), None]), JAN, m("1.00"), "USD", 1, rng.choice([*range(13), None])) for i in range(400)]
+    given = ledger(spark, games_map=[(i, "Dice", 1) for i in range(12)], games=bets)
+    players = defaultdict(set)
+    for _, player, _, _, _, _, title in bets:
+        if player is not None and title is not None and title < 12:
+            players[title].add(player)
+    expected = []
+    for a in players:
+        shares = sorted((-len(players[a] & players[b]) / len(players[a] | players[b]), b) for b in players if b != a and players[a] & players[b])
+        expected += [(a, i, b, len(players[a] & players[b]), -share) for i, (share, b) in enumerate(shares[:5], 1)]
+    assert _rows(related.related_titles(given)) == sorted(expected)
+    # several blocks, more of them than a task holds at once
+    sets = [sorted(t for t in players if p in players[t]) for p in range(40)]
+    for name, value in (("BLOCK", 5), ("PLAYERS", 7), ("HELD", 2)):
+        monkeypatch.setattr(related, name, value)
+    counted = pd.concat(related.shared_players(iter([pd.DataFrame({"titles": [s for s in sets if s]})]))).groupby(["game_id", "related_game_id"])["players"].sum()
+    assert counted.to_dict() == {(a, b): len(players[a] & players[b]) for a in players for b in players if players[a] & players[b]}
