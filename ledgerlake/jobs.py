@@ -23,6 +23,7 @@ from ledgerlake.plans import (
     pipeline,
     player_reviews,
     rates,
+    recalls,
     related,
     reports,
     retrying,
@@ -380,6 +381,14 @@ def build_models(spark: SparkSession, folder: str) -> DataFrame:
     return sql_models.view_sizes(spark, raw.database)
 
 
+def recall_delivery(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the kept rows, then take back one faulty delivery; the rows that went and what is stored instead."""
+    raw, offers = _raw_tables(spark, "recall").create(), _ledger(spark, folder)
+    raw.store("kept", pipeline.stored_view(offers))
+    sql_models.publish_sql_views(spark, raw.database)
+    return recalls.recall_delivery(raw, offers)
+
+
 def quarantine_retry_loads(spark: SparkSession, folder: str) -> DataFrame:
     """Replay the monthly deliveries; rows whose parent has not arrived wait and are tried again in every later run."""
     return retrying.retrying_loads(_raw_tables(spark, "retrying"), _ledger(spark, folder))

@@ -57,13 +57,14 @@ def retrying_loads(raw: RawTables, ledger: Ledger) -> DataFrame:
     offered again in each later run. Of the others, the first offered of a key that is not stored is stored, and the rest are
     repeats. Both maps come whole with the first run.
     """
-    done = {r.label: r.load for r in raw.create().table("loads").select("label", "load").distinct().collect()}
+    runs = raw.create().table("loads").where("recalled is null")
+    done = {r.label: r.load for r in runs.select("label", "load").distinct().collect()}
     last = done[max(done)] if done else None
     batches = [b.isoformat() for b in delivered_batches(ledger)]
     pending = [b for b in batches if b not in done]
     if pending:
         _run_pending(raw, ledger, pending, last)
-    return raw.table("loads").select(F.col("label").cast("date").alias("batch_month"), "table_name", "offered",
+    return raw.table("loads").where("recalled is null").select(F.col("label").cast("date").alias("batch_month"), "table_name", "offered",
                                      F.col("stored").alias("inserted"), "repeats", "set_aside", "waiting")
 
 

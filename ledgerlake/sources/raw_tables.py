@@ -6,10 +6,12 @@ not at all, in every session that reads them. A load that stops earlier leaves r
 
 Rows are partitioned by load and bucketed by key. A later load therefore moves only what it delivers: stored rows are
 neither shuffled nor de-duplicated again, as their keys are unique. Rows that a load holds back lie beside the stored ones.
+A load may also recall a delivery, whose rows are then no longer shown; offer none of them again.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -45,7 +47,7 @@ class RawTables:
         """Create the database and its tables when absent; existing ones keep their rows."""
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION '{self.location}/tables'")
         counts = ", ".join(f"{c} bigint" for c in COUNTS)
-        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.database}.loads (label string, position int, table_name string, {counts}, load string) "
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.database}.loads (label string, position int, table_name string, {counts}, recalled date, load string) "
                        "USING parquet PARTITIONED BY (load)")
         for spec in LOAD_ORDER:
             columns = ", ".join(f"`{c}` {t}" for c, t in spec.columns)
@@ -54,7 +56,8 @@ class RawTables:
                 f"CREATE TABLE IF NOT EXISTS {self.database}.{spec.name}_rows ({columns}, reason string, until string, load string, outcome string) "
                 f"USING parquet PARTITIONED BY (load, outcome) CLUSTERED BY ({', '.join(f'`{k}`' for k in spec.key)}) INTO {self.buckets} BUCKETS")
             committed = f"FROM {self.database}.{spec.name}_rows WHERE load IN (SELECT /*+ BROADCAST(loads) */ load FROM {self.database}.loads) AND outcome"
-            self.spark.sql(f"CREATE VIEW IF NOT EXISTS {self.database}.{spec.name} AS SELECT {names} {committed} = '{STORED}'")
+            shown = (f" AND NOT EXISTS (SELECT /*+ BROADCAST(loads) */ 1 FROM {self.database}.loads WHERE recalled = batch_month)" if spec.offered else "")
+            self.spark.sql(f"CREATE VIEW IF NOT EXISTS {self.database}.{spec.name} AS SELECT {names} {committed} = '{STORED}'{shown}")
             self.spark.sql(f"CREATE VIEW IF NOT EXISTS {self.database}.{spec.name}_{SET_ASIDE} AS SELECT {names}, reason {committed} = '{SET_ASIDE}'")
         return self
 
@@ -104,9 +107,14 @@ class RawTables:
         self.insert(name, new.withColumns({"load": F.lit(load), "outcome": F.lit(STORED)}).observe(seen, F.count("*").alias("n")))
         return seen.get["n"]
 
-    def commit(self, load: str, label: str, counts: dict[str, dict[str, int]]) -> None:
-        """Make a load visible, with its ``counts`` per table."""
-        rows = [f"('{label}', {i}, '{s.name}', {', '.join(str(counts.get(s.name, {}).get(c, 0)) for c in COUNTS)})" for i, s in enumerate(LOAD_ORDER, 1)]
+    def recalled(self) -> list[dt.date]:
+        """The deliveries that have been recalled."""
+        return [r.recalled for r in self.table("loads").where("recalled is not null").select("recalled").distinct().collect()]
+
+    def commit(self, load: str, label: str, counts: dict[str, dict[str, int]], recalls: dt.date | None = None) -> None:
+        """Make a load visible, with its ``counts`` per table, and the delivery that it ``recalls`` invisible."""
+        recalled = f"DATE '{recalls}'" if recalls else "CAST(NULL AS DATE)"
+        rows = [f"('{label}', {i}, '{s.name}', {', '.join(str(counts.get(s.name, {}).get(c, 0)) for c in COUNTS)}, {recalled})" for i, s in enumerate(LOAD_ORDER, 1)]
         self.spark.sql(f"INSERT INTO {self.database}.loads PARTITION (load = '{load}') SELECT /*+ COALESCE(1) */ * FROM VALUES {', '.join(rows)}")
 
     def store(self, label: str, rows: Ledger) -> None:

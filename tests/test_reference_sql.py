@@ -25,6 +25,7 @@ from ledgerlake.plans import (
     pipeline,
     player_reviews,
     rates,
+    recalls,
     related,
     reports,
     revaluation,
@@ -36,6 +37,7 @@ from ledgerlake.plans import (
 CASES = {
     "cashout_funding": (jobs.cashout_funding, funding.CASHOUT_FUNDING_SQL),
     "affordability_checks": (jobs.affordability_checks, affordability.AFFORDABILITY_CHECKS_SQL),
+    "recall_delivery": (jobs.recall_delivery, recalls.RECALL_DELIVERY_SQL),
     "related_titles": (jobs.related_titles, related.RELATED_TITLES_SQL),
     "delivery_drift": (jobs.delivery_drift, drift.DELIVERY_DRIFT_SQL),
     "unplayed_cashouts": (jobs.unplayed_cashouts, player_reviews.UNPLAYED_CASHOUTS_SQL),
