@@ -20,12 +20,13 @@ from ledgerlake.operators.quality import (
     check_not_null as not_null,
     check_relationships as relationships,
     duplicate_groups,
+    first_offered_orphans,
     missing_key_counts,
 )
 from ledgerlake.plans import staging
 from ledgerlake.plans.marts import monthly_summary, summary_of_staged
 from ledgerlake.plans.sql_common import kept_ctes, summary_ctes
-from ledgerlake.schemas import ACCEPTED_COUNTRIES, ACCEPTED_CURRENCIES, ACCEPTED_TIERS, OFFERED_TABLES
+from ledgerlake.schemas import ACCEPTED_COUNTRIES, ACCEPTED_CURRENCIES, ACCEPTED_TIERS, OFFER_ORDER, OFFERED_TABLES, SPECS
 from ledgerlake.session import new_run_folder
 from ledgerlake.sources.tables import Ledger
 
@@ -75,30 +76,28 @@ def check_accepted_values(ledger: Ledger) -> DataFrame:
     return _union_all(frames)
 
 
-def relationship_uses(ledger: Ledger) -> list[tuple[str, str, DataFrame, DataFrame]]:
-    """The six declared referential checks: (child model, column, child rows, parent rows)."""
-    players = staging.kept_players(ledger, ("id",))
-    providers = ledger.providers_map.select("id")
-    titles = ledger.games_map.select("id")
-
-    def kept(kind, col):
-        return staging.kept_transactions(ledger, (kind,), ("id", col), with_kind=False)
-
-    return [
-        ("games_map", "provider_id", ledger.games_map.select("id", "provider_id"), providers),
-        ("deposits", "player_id", kept("deposit", "player_id"), players),
-        ("deposits", "provider_id", kept("deposit", "provider_id"), providers),
-        ("withdrawals", "player_id", kept("withdrawal", "player_id"), players),
-        ("games", "player_id", kept("bet", "player_id"), players),
-        ("games", "game_id", kept("bet", "game_id"), titles),
-    ]
+# The six declared referential checks: child table, column, parent table.
+RELATIONSHIPS = (
+    ("games_map", "provider_id", "providers_map"),
+    ("deposits", "player_id", "players"),
+    ("deposits", "provider_id", "providers_map"),
+    ("withdrawals", "player_id", "players"),
+    ("games", "player_id", "players"),
+    ("games", "game_id", "games_map"),
+)
 
 
 def check_relationships(ledger: Ledger) -> DataFrame:
     """Kept child rows whose non-NULL key has no parent: model, column_name, id, value."""
-    frames = [relationships(child, col, parent, carry=["id"]).select(
-        F.lit(model).alias("model"), F.lit(col).alias("column_name"), "id", "value")
-        for model, col, child, parent in relationship_uses(ledger)]
+    frames = []
+    for model, col, parent in RELATIONSHIPS:
+        child, parents = ledger.table(model), ledger.table(parent)  # each parent id offered is kept once
+        if SPECS[model].offered:
+            orphans = first_offered_orphans(child.select("id", col, *OFFER_ORDER), ("id",), col, parents)
+            orphans = orphans.select("id", F.col(col).alias("value"))
+        else:
+            orphans = relationships(child, col, parents, carry=["id"])
+        frames.append(orphans.select(F.lit(model).alias("model"), F.lit(col).alias("column_name"), "id", "value"))
     return _union_all(frames)
 
 

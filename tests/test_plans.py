@@ -5,7 +5,10 @@ from __future__ import annotations
 import os
 import re
 
+from ledger_rows import d, ledger, m
 from ledgerlake import jobs
+from ledgerlake.operators.quality import missing_key_counts
+from ledgerlake.plans import checks
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
 PAIRWISE_NODES = ("BroadcastNestedLoopJoin", "CartesianProduct")
@@ -47,3 +50,24 @@ def test_all_queries_free_of_python_and_pairwise_joins(spark, data_root):
                  "dedup_report", "effective_rate_by_day", "unconverted_transactions"):
         plan = _plan(getattr(jobs, name)(spark, folder))
         assert not [n for n in PYTHON_NODES + PAIRWISE_NODES if n in plan], name
+
+
+def _busy_player(spark):
+    """One player places nearly all bets; two bets name a player who is missing, one of them only in a later offer."""
+    bets = [(i, 1, d("2023-01-10"), m("1.00"), "USD", 1, 1) for i in range(1, 40)]
+    bets += [(40, 9, d("2023-01-10"), m("1.00"), "USD", 1, 1), (1, 9, d("2023-01-10"), m("1.00"), "USD", 1, 1)]
+    return ledger(spark, providers_map=[(1, "Alpha")], games_map=[(1, "Dice", 1)], games=bets,
+                  players=[(1, d("2023-01-01"), "vip", "DE")])
+
+
+def test_missing_keys_are_counted_without_joining_all_rows(spark):
+    made = _busy_player(spark)
+    missing = missing_key_counts(made.games, "player_id", made.players)
+    assert "Join" not in _plan(missing)
+    assert [tuple(r) for r in missing.collect()] == [(9, 2)]
+
+
+def test_relationship_checks_do_not_gather_a_busy_players_rows(spark):
+    found = checks.check_relationships(_busy_player(spark))
+    assert "hashpartitioning(player_id" not in _plan(found)
+    assert [tuple(r) for r in found.collect()] == [("games", "player_id", 40, 9)]
