@@ -8,15 +8,16 @@ functions report the violations so a rejected load can be repaired.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.operators.dedup import first_offered, not_stored
-from ledgerlake.operators.quality import missing_key_counts
+from ledgerlake.operators.quality import check_relationships, first_offered_orphans
 from ledgerlake.plans.sql_common import kept_sql
-from ledgerlake.schemas import LOAD_ORDER, SPECS
+from ledgerlake.schemas import LOAD_ORDER, OFFER_ORDER, SPECS
 from ledgerlake.sources.tables import Ledger
 
 
@@ -39,10 +40,9 @@ def candidates(offered: Ledger, table: str, columns, stored: Ledger | None = Non
 
 
 def _parent_keys(offered: Ledger, stored: Ledger | None, parent: str, column: str) -> DataFrame:
-    keys = candidates(offered, parent, [column], stored).select(F.col(column).alias("_pk"))
-    if stored is not None:
-        keys = keys.unionByName(stored.table(parent).select(F.col(column).alias("_pk")))
-    return keys
+    """The keys stored after the load, some of them repeated: of each one offered, a row is stored."""
+    keys = offered.table(parent).select(column)
+    return keys if stored is None else keys.unionByName(stored.table(parent).select(column))
 
 
 def _row_id(table: str):
@@ -83,19 +83,23 @@ def foreign_key_orphans(ledger: Ledger, stored: Ledger | None = None) -> DataFra
     Parents are this load's candidates plus the ``stored`` rows. Columns:
     table_name, column_name, id, batch_month, line_no, value.
     """
-    frames = []
-    parents = {}
-    for spec in LOAD_ORDER:
-        for fk in spec.foreign_keys:
-            if fk.parent not in parents:
-                parents[fk.parent] = _parent_keys(ledger, stored, fk.parent, fk.parent_column)
-            row_cols = ["id", fk.column] + (["batch_month", "line_no"] if spec.offered else [])
-            child = candidates(ledger, spec.name, row_cols, stored).where(F.col(fk.column).isNotNull())
-            missing = missing_key_counts(child, fk.column, parents[fk.parent], "_pk").select("_missing")
-            orphan = child.join(missing, child[fk.column] == missing["_missing"], "left_semi")
-            frames.append(orphan.select(F.lit(spec.name).alias("table_name"), F.lit(fk.column).alias("column_name"),
-                                        *_row_id(spec.name), F.col(fk.column).alias("value")))
-    return _union_all(frames)
+    def orphans(use: tuple) -> DataFrame:
+        spec, fk = use
+        parents = _parent_keys(ledger, stored, fk.parent, fk.parent_column)
+        if spec.offered:
+            child = ledger.table(spec.name).select("id", fk.column, *OFFER_ORDER)
+            found = first_offered_orphans(child, spec.key, fk.column, parents, fk.parent_column)
+            found = found.withColumn("value", F.col(fk.column))
+        else:
+            found = check_relationships(ledger.table(spec.name), fk.column, parents, fk.parent_column, carry=["id"])
+        if stored is not None:
+            found = not_stored(found, stored.table(spec.name), spec.key)
+        return found.select(F.lit(spec.name).alias("table_name"), F.lit(fk.column).alias("column_name"),
+                            *_row_id(spec.name), "value")
+
+    uses = [(spec, fk) for spec in LOAD_ORDER for fk in spec.foreign_keys]
+    with ThreadPoolExecutor(max_workers=len(uses)) as pool:  # short jobs that do not depend on each other
+        return _union_all(list(pool.map(orphans, uses)))
 
 
 def enforce_foreign_keys(ledger: Ledger) -> DataFrame:

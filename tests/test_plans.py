@@ -8,7 +8,7 @@ import re
 from ledger_rows import d, ledger, m
 from ledgerlake import jobs
 from ledgerlake.operators.quality import missing_key_counts
-from ledgerlake.plans import checks
+from ledgerlake.plans import checks, validation
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
 PAIRWISE_NODES = ("BroadcastNestedLoopJoin", "CartesianProduct")
@@ -71,3 +71,9 @@ def test_relationship_checks_do_not_gather_a_busy_players_rows(spark):
     found = checks.check_relationships(_busy_player(spark))
     assert "hashpartitioning(player_id" not in _plan(found)
     assert [tuple(r) for r in found.collect()] == [("games", "player_id", 40, 9)]
+
+
+def test_foreign_key_search_does_not_gather_a_busy_players_rows(spark):
+    found = validation.enforce_foreign_keys(_busy_player(spark))
+    assert "hashpartitioning(player_id" not in _plan(found)
+    assert [tuple(r) for r in found.collect()] == [("games", "player_id", 40, 9)]
