@@ -77,3 +77,9 @@ def test_foreign_key_search_does_not_gather_a_busy_players_rows(spark):
     found = validation.enforce_foreign_keys(_busy_player(spark))
     assert "hashpartitioning(player_id" not in _plan(found)
     assert [tuple(r) for r in found.collect()] == [("games", "player_id", 40, 9)]
+
+
+def test_load_violations_do_not_gather_a_busy_players_rows(spark):
+    found = validation.load_violations(_busy_player(spark))
+    assert "hashpartitioning(player_id" not in _plan(found)
+    assert [(r.id, r.rule) for r in found.collect()] == [(40, "foreign_key:player_id")]
