@@ -34,7 +34,7 @@ from ledgerlake.plans import (
     validation,
 )
 from ledgerlake.session import new_run_folder
-from ledgerlake.sources.raw_tables import RawTables
+from ledgerlake.sources.raw_tables import RawTables, buckets_for
 from ledgerlake.sources.report_store import ReportStore
 from ledgerlake.sources.tables import Ledger
 
@@ -43,10 +43,10 @@ def _ledger(spark: SparkSession, folder: str) -> Ledger:
     return Ledger.from_parquet(spark, folder)
 
 
-def _raw_tables(spark: SparkSession, label: str) -> RawTables:
-    """Raw tables, not created yet, in a database and a folder of their own."""
+def _raw_tables(spark: SparkSession, label: str, offers: Ledger) -> RawTables:
+    """Raw tables large enough for ``offers``, not created yet, in a database and a folder of their own."""
     folder = new_run_folder(spark, label)
-    return RawTables(spark, folder.rsplit("/", 1)[1].replace("-", "_"), folder)
+    return RawTables(spark, folder.rsplit("/", 1)[1].replace("-", "_"), folder, buckets_for(offers))
 
 
 # Marts -------------------------------------------------------------------
@@ -375,15 +375,17 @@ def create_raw_tables(spark: SparkSession, folder: str) -> DataFrame:
 
 def build_models(spark: SparkSession, folder: str) -> DataFrame:
     """Store the kept rows, publish the staging models and the mart as SQL views over them; row count per view."""
-    raw = _raw_tables(spark, "models").create()
-    raw.store("kept", pipeline.stored_view(_ledger(spark, folder)))
+    offers = _ledger(spark, folder)
+    raw = _raw_tables(spark, "models", offers).create()
+    raw.store("kept", pipeline.stored_view(offers))
     sql_models.publish_sql_views(spark, raw.database)
     return sql_models.view_sizes(spark, raw.database)
 
 
 def recall_delivery(spark: SparkSession, folder: str) -> DataFrame:
     """Store the kept rows, then take back one faulty delivery; the rows that went and what is stored instead."""
-    raw, offers = _raw_tables(spark, "recall").create(), _ledger(spark, folder)
+    offers = _ledger(spark, folder)
+    raw = _raw_tables(spark, "recall", offers).create()
     raw.store("kept", pipeline.stored_view(offers))
     sql_models.publish_sql_views(spark, raw.database)
     return recalls.recall_delivery(raw, offers)
@@ -391,7 +393,8 @@ def recall_delivery(spark: SparkSession, folder: str) -> DataFrame:
 
 def quarantine_retry_loads(spark: SparkSession, folder: str) -> DataFrame:
     """Replay the monthly deliveries; rows whose parent has not arrived wait and are tried again in every later run."""
-    return retrying.retrying_loads(_raw_tables(spark, "retrying"), _ledger(spark, folder))
+    offers = _ledger(spark, folder)
+    return retrying.retrying_loads(_raw_tables(spark, "retrying", offers), offers)
 
 
 def monthly_etl_run(spark: SparkSession, folder: str) -> DataFrame:

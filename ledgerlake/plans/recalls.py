@@ -41,7 +41,7 @@ def recall_delivery(raw: RawTables, offers: Ledger, delivery: dt.date = FAULTY_D
             gone = raw.table(name).where(F.col("batch_month") == F.lit(delivery)).select(*[F.col(k).alias(f"_{k}") for k in key])
             others = offers.table(name).where(~F.col("batch_month").isin([delivery, *recalled]))
             again = first_offered(others.join(gone, _same_key(others, gone, key), "left_semi"), key)
-            return raw.write(load, name, again.repartition(raw.buckets, *key))
+            return raw.write(load, name, again.repartition(raw.buckets[name], *key))
 
         back = at_once(bring_back, OFFERED_TABLES)
         raw.commit(load, label, {name: {"stored": n} for name, n in back.items()}, recalls=delivery)

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.operators.dedup import anti_join, first_offered
+from ledgerlake.operators.quality import written_once
 from ledgerlake.plans.loading import delivered_batches
 from ledgerlake.schemas import LOAD_ORDER, OFFER_ORDER, TableSpec
 from ledgerlake.sources.raw_tables import SET_ASIDE, STORED, WAITING, RawTables
@@ -40,7 +41,8 @@ def judge_runs(raw: RawTables, spec: TableSpec, offered: DataFrame, parents: dic
     ruled = offered.withColumn("reason", broken_rule(spec))
     rows, until, missing = ruled, [F.col("run")], F.lit(False)
     for i, fk in enumerate(spec.foreign_keys):
-        late = late_parents(ruled, fk.column, parents[fk.parent]).select(F.col("key").alias(f"_key{i}"), F.col("ready").alias(f"_ready{i}"))
+        late, _ = written_once(late_parents(ruled, fk.column, parents[fk.parent]).select(
+            F.col("key").alias(f"_key{i}"), F.col("ready").alias(f"_ready{i}")), "late-parents")
         rows = rows.join(late, F.col(fk.column) == F.col(f"_key{i}"), "left")
         until.append(F.col(f"_ready{i}"))
         missing |= F.col(f"_key{i}").isNotNull() & F.col(f"_ready{i}").isNull()
@@ -79,7 +81,7 @@ def _run_pending(raw: RawTables, ledger: Ledger, pending: list[str], last: str |
         held = raw.waiting(spec.name, last).withColumns({"run": F.lit(pending[0]), "is_new": F.lit(False)})
         judged = judge_runs(raw, spec, new.unionByName(held), stored_keys, f"{raw.location}/judged/{attempt}/{spec.name}")
         order = ("until", *(OFFER_ORDER if spec.offered else ()))
-        ready = judged.where("until is not null").select(*spec.column_names, "until").repartition(raw.buckets, *spec.key)
+        ready = judged.where("until is not null").select(*spec.column_names, "until").repartition(raw.buckets[spec.name], *spec.key)
         first = anti_join(first_offered(ready, spec.key, order), raw.table(spec.name), [(k, k) for k in spec.key])
         nothing = F.lit(None).cast("string")
         outcomes = [

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -25,6 +25,8 @@ from ledgerlake.sources.tables import Ledger
 
 STORED, SET_ASIDE, WAITING = "stored", "set_aside", "waiting"
 COUNTS = ("offered", "stored", "repeats", "set_aside", "waiting")
+# One task writes and one reads a bucket, so its rows should fit a task's memory several times.
+ROWS_PER_BUCKET, LEAST_BUCKETS = 1_000_000, 8
 
 
 def at_once(work: Callable[[str], object], names: Iterable[str]) -> dict:
@@ -34,14 +36,21 @@ def at_once(work: Callable[[str], object], names: Iterable[str]) -> dict:
         return dict(zip(names, pool.map(work, names)))
 
 
+def buckets_for(expected: Ledger) -> dict[str, int]:
+    """Buckets per table for about as many rows as ``expected`` has."""
+    rows = at_once(lambda name: expected.table(name).count(), SPECS)
+    return {name: max(LEAST_BUCKETS, -(-n // ROWS_PER_BUCKET)) for name, n in rows.items()}
+
+
 class RawTables:
     """The raw tables of ``database``, whose files lie under ``location`` (a folder that the cluster shares).
 
-    ``buckets`` is fixed when the tables are created; more suit larger tables.
+    ``buckets``, one number or one per table, is fixed when the tables are created; see ``buckets_for``.
     """
 
-    def __init__(self, spark: SparkSession, database: str, location: str, buckets: int = 8):
-        self.spark, self.database, self.location, self.buckets = spark, database, location.rstrip("/"), buckets
+    def __init__(self, spark: SparkSession, database: str, location: str, buckets: int | Mapping[str, int] = LEAST_BUCKETS):
+        self.spark, self.database, self.location = spark, database, location.rstrip("/")
+        self.buckets = dict.fromkeys(SPECS, buckets) if isinstance(buckets, int) else dict(buckets)
 
     def create(self) -> "RawTables":
         """Create the database and its tables when absent; existing ones keep their rows."""
@@ -54,7 +63,7 @@ class RawTables:
             names = ", ".join(f"`{c}`" for c in spec.column_names)
             self.spark.sql(
                 f"CREATE TABLE IF NOT EXISTS {self.database}.{spec.name}_rows ({columns}, reason string, until string, load string, outcome string) "
-                f"USING parquet PARTITIONED BY (load, outcome) CLUSTERED BY ({', '.join(f'`{k}`' for k in spec.key)}) INTO {self.buckets} BUCKETS")
+                f"USING parquet PARTITIONED BY (load, outcome) CLUSTERED BY ({', '.join(f'`{k}`' for k in spec.key)}) INTO {self.buckets[spec.name]} BUCKETS")
             committed = f"FROM {self.database}.{spec.name}_rows WHERE load IN (SELECT /*+ BROADCAST(loads) */ load FROM {self.database}.loads) AND outcome"
             shown = (f" AND NOT EXISTS (SELECT /*+ BROADCAST(loads) */ 1 FROM {self.database}.loads WHERE recalled = batch_month)" if spec.offered else "")
             self.spark.sql(f"CREATE VIEW IF NOT EXISTS {self.database}.{spec.name} AS SELECT {names} {committed} = '{STORED}'{shown}")
@@ -92,7 +101,7 @@ class RawTables:
 
     def unstored(self, rows: DataFrame, spec: TableSpec, order: Sequence[str]) -> DataFrame:
         """The first of ``rows`` by ``order`` for each key that is not stored yet."""
-        first = first_offered(rows.repartition(self.buckets, *spec.key), spec.key, order)
+        first = first_offered(rows.repartition(self.buckets[spec.name], *spec.key), spec.key, order)
         return anti_join(first, self.table(spec.name), [(k, k) for k in spec.key])
 
     def insert(self, name: str, rows: DataFrame) -> None:
@@ -120,5 +129,5 @@ class RawTables:
     def store(self, label: str, rows: Ledger) -> None:
         """Store unique, checked ``rows`` as they are."""
         load = self.new_load(label)
-        stored = at_once(lambda name: self.write(load, name, rows.table(name).repartition(self.buckets, *SPECS[name].key)), SPECS)
+        stored = at_once(lambda name: self.write(load, name, rows.table(name).repartition(self.buckets[name], *SPECS[name].key)), SPECS)
         self.commit(load, label, {name: {"offered": n, "stored": n} for name, n in stored.items()})

@@ -7,9 +7,10 @@ import uuid
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledger_rows import d, ledger, m
-from ledgerlake.plans.retrying import retrying_loads
+from ledgerlake.plans.retrying import judge_runs, retrying_loads
 from ledgerlake.schemas import LOAD_ORDER, SPECS
 from ledgerlake.session import new_run_folder
 from ledgerlake.sources.raw_tables import RawTables
@@ -89,3 +90,15 @@ def test_runs_match_a_plain_replay(spark, monkeypatch):
     assert found == counts and _stored(raw) == stored
     reasons = {(r.id, r.reason) for r in raw.table("providers_map_set_aside").collect()}
     assert reasons == {(2, "not_null:provider_name")}
+
+
+def test_rows_stay_in_place_while_their_parents_are_looked_up(spark):
+    day = d("2024-01-10")
+    made = ledger(spark, players=[(1, day, "vip", "DE")],
+                  games=[(i, 1 + i % 2, day, m("1.00"), "USD", 1, 1) for i in range(50)])
+    parents = {"players": made.players.select("id", F.lit("").alias("load"))}
+    parents |= {name: spark.range(1, 2).select("id", F.lit("").alias("load")) for name in ("providers_map", "games_map")}
+    offered = made.games.repartition(5).withColumns({"run": F.lit("2024-01-01"), "is_new": F.lit(True)})
+    judged = judge_runs(_tables(spark), SPECS["games"], offered, parents, f"{new_run_folder(spark, 'test-judged')}/games")
+    assert judged.where("until is null").count() == 25
+    assert len(judged.inputFiles()) == 5  # a shuffle would have dealt them anew
