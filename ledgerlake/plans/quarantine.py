@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.operators.dedup import first_offered, not_stored
-from ledgerlake.operators.quality import missing_key_counts
+from ledgerlake.operators.quality import missing_key_counts, written_once
 from ledgerlake.plans.staging import attach_rates
 from ledgerlake.schemas import (ACCEPTED_COUNTRIES, ACCEPTED_CURRENCIES, ACCEPTED_TIERS, LOAD_ORDER, OFFER_ORDER, TRANSACTION_KINDS,
                                 TableSpec)
@@ -37,7 +37,8 @@ def judge(offered: DataFrame, spec: TableSpec, loaded: dict[str, DataFrame]) ->
     rules += [(~F.col(c).isin(list(values)), "bad_value") for c, values in ACCEPTED.get(spec.name, {}).items()]
     rows = offered
     for i, fk in enumerate(spec.foreign_keys):
-        missing = missing_key_counts(offered, fk.column, loaded[fk.parent], fk.parent_column).select(F.col("_missing").alias(f"_missing{i}"))
+        missing = missing_key_counts(offered, fk.column, loaded[fk.parent], fk.parent_column)
+        missing, _ = written_once(missing.select(F.col("_missing").alias(f"_missing{i}")), "missing-keys")
         rows = rows.join(missing, F.col(fk.column) == F.col(f"_missing{i}"), "left")
         rules.append((F.col(f"_missing{i}").isNotNull(), "no_parent"))
     if spec.name in TRANSACTION_DATES:

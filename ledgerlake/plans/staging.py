@@ -24,24 +24,24 @@ ALL_KINDS = tuple(kind for kind, _, _ in TRANSACTION_KINDS)
 STAGED_COLUMNS = ("id", "player_id", "txn_date", "provider_id", "amount", "currency")
 
 
-def kept(df: DataFrame, table: str, keep_offer_columns: bool = False) -> DataFrame:
-    """Kept rows of an offered table; maps pass through."""
+def kept(df: DataFrame, table: str, keep_offer_columns: bool = False, unique: bool = False) -> DataFrame:
+    """Kept rows of an offered table; maps pass through. With ``unique``, each key is known to be on one row."""
     spec = SPECS[table]
     if not spec.offered:
         return df
-    out = first_offered(df, spec.key)
+    out = df if unique else first_offered(df, spec.key)
     return out if keep_offer_columns else out.drop(*OFFER_ORDER)
 
 
 def kept_rates(ledger: Ledger) -> DataFrame:
     """date, currency, rate_to_usd: the first offered rate per (date, currency)."""
     rates = ledger.currency_rates.select("date", "currency", "rate_to_usd", *OFFER_ORDER)
-    return kept(rates, "currency_rates")
+    return kept(rates, "currency_rates", unique=ledger.unique_keys)
 
 
 def kept_players(ledger: Ledger, columns: Sequence[str] = ("id", "registration_date", "registration_type",
                                                            "country")) -> DataFrame:
-    return kept(ledger.players.select(*columns, *OFFER_ORDER), "players")
+    return kept(ledger.players.select(*columns, *OFFER_ORDER), "players", unique=ledger.unique_keys)
 
 
 def kept_transactions(ledger: Ledger, kinds: Sequence[str] = ALL_KINDS,
@@ -60,7 +60,7 @@ def kept_transactions(ledger: Ledger, kinds: Sequence[str] = ALL_KINDS,
         src = ledger.table(table)
         cols = [F.col(date_col).alias("txn_date") if c == "txn_date" else F.col(c) for c in columns]
         cols += [F.col(c) for c in extra]
-        deduped = first_offered(src.select(*cols, *OFFER_ORDER), ("id",)).drop("line_no")
+        deduped = kept(src.select(*cols, *OFFER_ORDER), table, True, ledger.unique_keys).drop("line_no")
         deduped = deduped.withColumnRenamed("batch_month", "kept_batch") if with_batch else deduped.drop("batch_month")
         parts.append(deduped.select(F.lit(kind).alias("kind"), "*") if with_kind else deduped)
     out = parts[0]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass, fields, replace
+from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +26,9 @@ def table_scan(spark: SparkSession, name: str) -> DataFrame:
 class Ledger:
     """The seven tables as offered, each a lazy DataFrame."""
 
+    # Whether each key is on one row only, so that nothing is left to de-duplicate.
+    unique_keys: ClassVar[bool] = False
+
     providers_map: DataFrame
     games_map: DataFrame
     players: DataFrame
@@ -51,3 +55,9 @@ class Ledger:
     def delivered_by(self, as_of_batch) -> "Ledger":
         """The tables as they stood after the delivery of ``as_of_batch``."""
         return self.where_offered(F.col("batch_month") <= F.lit(as_of_batch).cast("date"))
+
+
+class StoredLedger(Ledger):
+    """The seven tables as loads have stored them: one row per key."""
+
+    unique_keys = True

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.schemas import LOAD_ORDER, SPECS
-from ledgerlake.sources.tables import Ledger
+from ledgerlake.sources.tables import Ledger, StoredLedger
 
 COMMIT_SCHEMA = ("load string, attempt string, position int, table_name string, offered bigint, "
                  "inserted bigint, status string, folder string")
@@ -84,7 +84,7 @@ class RawWarehouse:
     def ledger(self, commits: list[Commit] | None = None) -> Ledger:
         """All seven stored tables as of one read of the commit log."""
         commits = self.commits() if commits is None else commits
-        return Ledger(**{s.name: self.table(s.name, commits) for s in LOAD_ORDER})
+        return StoredLedger(**{s.name: self.table(s.name, commits) for s in LOAD_ORDER})
 
     def write(self, load: str, inserts: dict[str, DataFrame], offered: dict[str, DataFrame],
               status: str) -> DataFrame:

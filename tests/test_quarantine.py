@@ -8,7 +8,8 @@ import pytest
 
 from ledger_rows import d, frame, golden, ledger, m
 from ledgerlake.plans import loading, pipeline, views
-from ledgerlake.plans.quarantine import load_good_rows, quarantine_folder, set_aside_rows
+from ledgerlake.plans.quarantine import judge, load_good_rows, quarantine_folder, set_aside_rows
+from ledgerlake.schemas import SPECS
 from ledgerlake.session import new_run_folder
 from ledgerlake.sources.warehouse import RawWarehouse
 
@@ -88,3 +89,10 @@ def test_views_follow_a_load_without_being_published_again(spark):
     loading.load_raw(spark, more, root, label="later").collect()
     assert spark.table("stg_deposits").count() == 8
     assert spark.sql("SELECT amount_usd FROM stg_deposits WHERE id = 8").first()[0] == m("10.00")
+
+
+def test_rows_stay_in_place_while_they_are_judged(spark):
+    made = _broken(spark)
+    judged = judge(made.games_map, SPECS["games_map"], {"providers_map": made.providers_map.where("id = 1")})
+    assert "hashpartitioning(provider_id" not in judged._jdf.queryExecution().executedPlan().toString()
+    assert {r.id: r.reason for r in judged.collect()} == {1: None, 2: "no_parent"}
