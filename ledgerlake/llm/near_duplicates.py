@@ -222,15 +222,17 @@ def candidate_pairs(sets: DataFrame) -> tuple[DataFrame, DataFrame | None]:
             break
         if central is None:  # who shares its tokens with many stands in the middle of its group
             central = stored(level.groupBy("id").agg(F.sum("n").alias("weight")), "centrality")
-        centres = large.join(central, "id").groupBy("node").agg(F.max(F.struct("weight", (-F.col("id")).alias("id"))).alias("c"))
-        pairs = large.join(centres.select("node", (-F.col("c.id")).alias("c")), "node").where("id <> c")
-        found.append(pairs.select(F.least("id", "c").alias("a"), F.greatest("id", "c").alias("b")))
         crowd = F.coalesce(F.col("n") > CROWD_SHARE * F.col("above"), F.lit(False)) | F.lit(depth + 1 == LEVELS)
+        # the members of a crowd have met the centre of the node above, and are all tied to each other later
+        parted = large.where(~crowd)
+        centres = parted.join(central, "id").groupBy("node").agg(F.max(F.struct("weight", (-F.col("id")).alias("id"))).alias("c"))
+        pairs = parted.join(centres.select("node", (-F.col("c.id")).alias("c")), "node").where("id <> c")
+        found.append(pairs.select(F.least("id", "c").alias("a"), F.greatest("id", "c").alias("b")))
         stuck = large.where(crowd).select("node", "id")
         crowded = stuck if crowded is None else crowded.unionByName(stuck)
         if depth + 1 < LEVELS:
             chosen = [F.lit(ROOT_TOKENS) + F.pmod(F.xxhash64("node", F.lit(k)), F.lit(TOKENS - ROOT_TOKENS)).cast("int") for k in range(BRANCHES)]
-            level = large.where(~crowd).join(sets, "id").select("id", F.explode(F.array_distinct(F.array(
+            level = parted.join(sets, "id").select("id", F.explode(F.array_distinct(F.array(
                 *[F.xxhash64("node", c, F.get("tokens", c)) for c in chosen]))).alias("node"), F.col("n").alias("above"))
     out = found[0]
     for more in found[1:]:

@@ -50,6 +50,14 @@ def test_groups_match_all_pairs(spark):
         assert (r.n_shingles, r.component_id, r.kept) == (len(sets[r.doc_id]), component, r.doc_id == component)
 
 
+def test_a_crowd_is_not_paired_with_a_centre_of_its_own(spark):
+    # all agree on the root tokens; branching parts 1 to 5 from each other and keeps 6 to 20 together
+    rows = [(i, list(range(near_duplicates.ROOT_TOKENS)) + [i if i < 6 else 6] * (near_duplicates.TOKENS - near_duplicates.ROOT_TOKENS)) for i in range(1, 21)]
+    pairs, crowded = near_duplicates.candidate_pairs(spark.createDataFrame(rows, "id long, tokens array<long>"))
+    assert sorted(map(tuple, pairs.collect())) == [(1, i) for i in range(2, 21)]
+    assert {r.id for r in crowded.collect()} == set(range(6, 21))
+
+
 def test_variants_without_their_original_are_one_group(spark):
     rng = random.Random(11)
     original = prose(rng, 300)
