@@ -386,7 +386,7 @@ def recall_delivery(spark: SparkSession, folder: str) -> DataFrame:
     """Store the kept rows, then take back one faulty delivery; the rows that went and what is stored instead."""
     offers = _ledger(spark, folder)
     raw = _raw_tables(spark, "recall", offers).create()
-    raw.store("kept", pipeline.stored_view(offers))
+    raw.store_first("kept", offers)
     sql_models.publish_sql_views(spark, raw.database)
     return recalls.recall_delivery(raw, offers)
 

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.operators.dedup import anti_join, first_offered
-from ledgerlake.schemas import LOAD_ORDER, SPECS, TableSpec
+from ledgerlake.schemas import LOAD_ORDER, OFFER_ORDER, SPECS, TableSpec
 from ledgerlake.sources.tables import Ledger
 
 STORED, SET_ASIDE, WAITING = "stored", "set_aside", "waiting"
@@ -99,10 +99,16 @@ class RawTables:
         """A name that no other attempt to load ``label`` has."""
         return f"{label}-{uuid.uuid4().hex[:12]}"
 
+    def first(self, rows: DataFrame, spec: TableSpec, order: Sequence[str] = OFFER_ORDER) -> DataFrame:
+        """The first of ``rows`` by ``order`` for each key, dealt into buckets before they are sorted.
+
+        A task then sorts a bucket, whose size is bounded, and not all that it reads of the input.
+        """
+        return first_offered(rows.repartition(self.buckets[spec.name], *spec.key), spec.key, order)
+
     def unstored(self, rows: DataFrame, spec: TableSpec, order: Sequence[str]) -> DataFrame:
         """The first of ``rows`` by ``order`` for each key that is not stored yet."""
-        first = first_offered(rows.repartition(self.buckets[spec.name], *spec.key), spec.key, order)
-        return anti_join(first, self.table(spec.name), [(k, k) for k in spec.key])
+        return anti_join(self.first(rows, spec, order), self.table(spec.name), [(k, k) for k in spec.key])
 
     def insert(self, name: str, rows: DataFrame) -> None:
         """Write rows that have their ``load`` and ``outcome``, and may have a ``reason`` and ``until``."""
@@ -128,6 +134,14 @@ class RawTables:
 
     def store(self, label: str, rows: Ledger) -> None:
         """Store unique, checked ``rows`` as they are."""
+        self._store(label, {s.name: rows.table(s.name).repartition(self.buckets[s.name], *s.key) for s in LOAD_ORDER})
+
+    def store_first(self, label: str, offers: Ledger) -> None:
+        """Store of checked ``offers`` the first row of each key; tables that are not offered monthly are stored as they are."""
+        self._store(label, {s.name: self.first(offers.table(s.name), s) if s.offered
+                            else offers.table(s.name).repartition(self.buckets[s.name], *s.key) for s in LOAD_ORDER})
+
+    def _store(self, label: str, dealt: dict[str, DataFrame]) -> None:
         load = self.new_load(label)
-        stored = at_once(lambda name: self.write(load, name, rows.table(name).repartition(self.buckets[name], *SPECS[name].key)), SPECS)
+        stored = at_once(lambda name: self.write(load, name, dealt[name]), SPECS)
         self.commit(load, label, {name: {"offered": n, "stored": n} for name, n in stored.items()})

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 from ledger_rows import golden
 from ledgerlake import jobs
 from ledgerlake.sources import raw_tables
@@ -16,3 +18,19 @@ def test_buckets_grow_with_the_rows(spark, monkeypatch):
     assert buckets.data_type == "4"  # seven deposits
     raw.store("kept", offers)
     assert raw.table("deposits").count() == 7
+
+
+@pytest.mark.parametrize("job", [jobs.recall_delivery])
+def test_offered_rows_are_dealt_into_buckets_before_they_are_sorted(spark, tmp_path, monkeypatch, job):
+    for name, rows in golden(spark).items():
+        rows.write.parquet(f"{tmp_path}/{name}.parquet")
+    plans, write = {}, raw_tables.RawTables.write
+
+    def seen(self, load, name, new):
+        plans.setdefault(name, new._jdf.queryExecution().executedPlan().toString())
+        return write(self, load, name, new)
+
+    monkeypatch.setattr(raw_tables.RawTables, "write", seen)
+    job(spark, str(tmp_path))
+    above, below = plans["games"].split("Exchange hashpartitioning")
+    assert "SortAggregate" in above and "SortAggregate" not in below
