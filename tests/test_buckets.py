@@ -20,7 +20,7 @@ def test_buckets_grow_with_the_rows(spark, monkeypatch):
     assert raw.table("deposits").count() == 7
 
 
-@pytest.mark.parametrize("job", [jobs.recall_delivery])
+@pytest.mark.parametrize("job", [jobs.recall_delivery, jobs.build_models])
 def test_offered_rows_are_dealt_into_buckets_before_they_are_sorted(spark, tmp_path, monkeypatch, job):
     for name, rows in golden(spark).items():
         rows.write.parquet(f"{tmp_path}/{name}.parquet")
