@@ -75,7 +75,7 @@ def _measure(b: Block) -> pa.Array:
     return pa.StructArray.from_arrays([pa.array(v, pa.int64()) for v in values], list(MEASURES))
 
 
-measures = text_udf(_measure, StructType([StructField(m, LongType()) for m in MEASURES]))
+measures = text_udf(_measure, StructType([StructField(m, LongType()) for m in MEASURES]), once=True)
 
 
 def base_failed(m: Column) -> Column:

@@ -42,11 +42,12 @@ def small_batches(spark: SparkSession) -> None:
         spark.conf.set(BATCH_ROWS, str(MAX_BATCH_ROWS))
 
 
-def text_udf(per_block: Callable[..., pa.Array], returns: DataType, gaps: np.ndarray = SPACE):
+def text_udf(per_block: Callable[..., pa.Array], returns: DataType, gaps: np.ndarray = SPACE, once: bool = False):
     """A column function over texts that works on whole blocks of them (see ``words.Block``).
 
     Further columns are handed on as the block's slices of them. Using it makes the
-    session's Arrow batches small.
+    session's Arrow batches small. With ``once``, a filter on the result reads it from the
+    column; otherwise Spark computes it again for the filter, in a second Python worker per task.
     """
 
     def run(texts: pa.Array, *more: pa.Array) -> pa.Array:
@@ -55,6 +56,8 @@ def text_udf(per_block: Callable[..., pa.Array], returns: DataType, gaps: np.nda
 
     run.__annotations__ = {"texts": pa.Array, "more": pa.Array, "return": pa.Array}
     udf = F.arrow_udf(run, returns)
+    if once:
+        udf = udf.asNondeterministic()
 
     def column(*columns: str | Column) -> Column:
         small_batches(SparkSession.active())

@@ -37,6 +37,11 @@ def test_measures_match_a_plain_count(spark):
         assert r.kept == (not r.base_failed)  # without labels no cutoff can be certified
 
 
+def test_texts_are_measured_once_for_all_rules(spark):
+    kept = quality_rules.keep_good(frame(spark), spark.createDataFrame([], LABELS))
+    assert kept._jdf.queryExecution().optimizedPlan().toString().count("ArrowEvalPython") == 1
+
+
 def test_certified_rules_reject_junk_and_keep_good(spark):
     rng = random.Random(4)
     rows = [(i, " ".join(w + "$$$" if i % 5 == 0 else w for w in prose(rng, 60)), "en", "made up", 0, "") for i in range(3000)]
