@@ -5,7 +5,8 @@ probability of their similarity. Several independent trees branch on selected to
 tokens of a path meet in its node. A small node is compared exhaustively. A large one has its members compared with
 its most central document, which ties groups of near copies together at linear cost, and branches again on further
 tokens, which separates documents that only share a common passage. Where branching no longer separates, a node is a
-crowd of much the same texts. Crowds around one group form a pool, so each document is in few of them. Members that no
+crowd of much the same texts. Members that share a token with the centre which nearly all share are such a crowd too, and
+do not branch on it. Crowds around one group form a pool, so each document is in few of them. Members that no
 link ties to the pool's largest group meet a few others first, which ties nearly all; those still loose are compared
 with the whole pool, block by block, so variants of a missing original are found. With
 ``ROOT_TOKENS`` branches at the roots, a
@@ -14,9 +15,11 @@ pair of similarity 0.75 is missed with a probability of about 0.25 to that power
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, LongType, StructField, StructType
 
@@ -204,6 +207,19 @@ def crowded_links(crowded: DataFrame, full: DataFrame, edges: DataFrame) -> Data
     return out
 
 
+def centre_crowds(members: DataFrame) -> DataFrame:
+    """The tokens t0, t1, .. of a node's centre that would keep a crowd of its ``members`` (node, id, n, c, t0, ..) together.
+
+    One row (node, crowd0, crowd1, ..) per node with such a token; null stands for a token that separates the members.
+    """
+    tokens = range(BRANCHES)
+    centres = members.where("id = c").select("node", *[F.col(f"t{k}").alias(f"c{k}") for k in tokens])
+    same = members.join(centres, "node").groupBy("node", "n", *[f"c{k}" for k in tokens]).agg(
+        *[F.count_if(F.col(f"t{k}") == F.col(f"c{k}")).alias(f"n{k}") for k in tokens])
+    large = [(F.col(f"n{k}") > SMALL_NODE) & (F.col(f"n{k}") > CROWD_SHARE * F.col("n")) for k in tokens]
+    return same.where(reduce(Column.__or__, large)).select("node", *[F.when(x, F.col(f"c{k}")).alias(f"crowd{k}") for k, x in zip(tokens, large)])
+
+
 def candidate_pairs(sets: DataFrame) -> tuple[DataFrame, DataFrame | None]:
     """Distinct pairs (a, b), a < b, of ids in ``sets`` (id, tokens) that meet in a small node or with a large node's centre.
 
@@ -224,16 +240,21 @@ def candidate_pairs(sets: DataFrame) -> tuple[DataFrame, DataFrame | None]:
             central = stored(level.groupBy("id").agg(F.sum("n").alias("weight")), "centrality")
         crowd = F.coalesce(F.col("n") > CROWD_SHARE * F.col("above"), F.lit(False)) | F.lit(depth + 1 == LEVELS)
         # the members of a crowd have met the centre of the node above, and are all tied to each other later
-        parted = large.where(~crowd)
-        centres = parted.join(central, "id").groupBy("node").agg(F.max(F.struct("weight", (-F.col("id")).alias("id"))).alias("c"))
-        pairs = parted.join(centres.select("node", (-F.col("c.id")).alias("c")), "node").where("id <> c")
-        found.append(pairs.select(F.least("id", "c").alias("a"), F.greatest("id", "c").alias("b")))
         stuck = large.where(crowd).select("node", "id")
         crowded = stuck if crowded is None else crowded.unionByName(stuck)
-        if depth + 1 < LEVELS:
-            chosen = [F.lit(ROOT_TOKENS) + F.pmod(F.xxhash64("node", F.lit(k)), F.lit(TOKENS - ROOT_TOKENS)).cast("int") for k in range(BRANCHES)]
-            level = parted.join(sets, "id").select("id", F.explode(F.array_distinct(F.array(
-                *[F.xxhash64("node", c, F.get("tokens", c)) for c in chosen]))).alias("node"), F.col("n").alias("above"))
+        if depth + 1 == LEVELS:
+            break
+        parted = large.where(~crowd)
+        centres = parted.join(central, "id").groupBy("node").agg(F.max(F.struct("weight", (-F.col("id")).alias("id"))).alias("c"))
+        chosen = [F.lit(ROOT_TOKENS) + F.pmod(F.xxhash64("node", F.lit(k)), F.lit(TOKENS - ROOT_TOKENS)).cast("int") for k in range(BRANCHES)]
+        members = parted.join(centres.select("node", (-F.col("c.id")).alias("c")), "node").join(sets, "id")
+        members = stored(members.select("node", "id", "n", "c", *[F.get("tokens", c).alias(f"t{k}") for k, c in enumerate(chosen)]), f"members-{depth}")
+        found.append(members.where("id <> c").select(F.least("id", "c").alias("a"), F.greatest("id", "c").alias("b")))
+        crowds = stored(centre_crowds(members), f"crowds-{depth}")
+        inside = [F.col(f"t{k}").eqNullSafe(F.col(f"crowd{k}")) for k in range(BRANCHES)]
+        crowded = crowded.unionByName(members.join(crowds, "node").where(reduce(Column.__or__, inside)).select("node", "id"))
+        branches = F.array_compact(F.array(*[F.when(~x, F.xxhash64("node", c, f"t{k}")) for k, (x, c) in enumerate(zip(inside, chosen))]))
+        level = stored(members.join(crowds, "node", "left").select("id", F.explode(F.array_distinct(branches)).alias("node"), F.col("n").alias("above")), f"branches-{depth}")
     out = found[0]
     for more in found[1:]:
         out = out.unionByName(more)

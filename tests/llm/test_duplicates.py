@@ -58,6 +58,15 @@ def test_a_crowd_is_not_paired_with_a_centre_of_its_own(spark):
     assert {r.id for r in crowded.collect()} == set(range(6, 21))
 
 
+def test_a_crowd_around_its_centre_does_not_branch(spark):
+    # all agree on the root tokens; 1 to 30, the centre among them, agree on all others too
+    rest = near_duplicates.TOKENS - near_duplicates.ROOT_TOKENS
+    rows = [(i, list(range(near_duplicates.ROOT_TOKENS)) + [max(i, 30)] * rest) for i in range(1, 41)]
+    pairs, crowded = near_duplicates.candidate_pairs(spark.createDataFrame(rows, "id long, tokens array<long>"))
+    assert sorted(map(tuple, pairs.collect())) == [(1, i) for i in range(2, 41)]
+    assert {r.id: r["count"] for r in crowded.groupBy("id").count().collect()} == dict.fromkeys(range(1, 31), near_duplicates.ROOT_TOKENS)
+
+
 def test_variants_without_their_original_are_one_group(spark):
     rng = random.Random(11)
     original = prose(rng, 300)
