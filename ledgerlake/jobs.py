@@ -378,7 +378,7 @@ def build_models(spark: SparkSession, folder: str) -> DataFrame:
     offers = _ledger(spark, folder)
     raw = _raw_tables(spark, "models", offers).create()
     raw.store_first("kept", offers)
-    sql_models.publish_sql_views(spark, raw.database)
+    sql_models.publish_sql_views(spark, raw.database, raw.tasks)
     return sql_models.view_sizes(spark, raw.database)
 
 
@@ -387,7 +387,7 @@ def recall_delivery(spark: SparkSession, folder: str) -> DataFrame:
     offers = _ledger(spark, folder)
     raw = _raw_tables(spark, "recall", offers).create()
     raw.store_first("kept", offers)
-    sql_models.publish_sql_views(spark, raw.database)
+    sql_models.publish_sql_views(spark, raw.database, raw.tasks)
     return recalls.recall_delivery(raw, offers)
 
 

@@ -66,7 +66,7 @@ def csv_etl_run(raw: RawTables, folder: str, label: str, multi_line: bool = Fals
     empty summary. Running the same files again stores nothing new.
     """
     load_csv(raw.create(), folder, label, multi_line)
-    models = {name: raw.table(name) for name in publish_sql_views(raw.spark, raw.database)}
+    models = {name: raw.table(name) for name in publish_sql_views(raw.spark, raw.database, raw.tasks)}
     summary = models["monthly_summary"].checkpoint()
     failed = check_models(models, summary).where("status <> 'pass'").collect()
     if failed:

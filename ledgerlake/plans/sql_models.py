@@ -24,19 +24,23 @@ FROM (SELECT *, CASE WHEN {date} IS NOT NULL THEN least({date}, (SELECT max(date
       FROM {{db}}.{table}) t
 LEFT JOIN {{db}}.rate_by_day r ON r.currency = t.currency AND r.day = t.rate_day"""
 
-# Amounts are summed per player and month first, so that one busy player is a few rows when the countries are joined.
+# Amounts are summed per player and month first, so that one busy player is a few rows when the countries are joined. Each of
+# the ``tasks`` holds a bounded number of these sums, and the join keeps the players in memory instead of sorting the sums.
 MONTHLY_SUMMARY = """
 WITH moved AS (
   SELECT 'deposit' AS kind, player_id, txn_date, amount_usd FROM {db}.stg_deposits
   UNION ALL SELECT 'withdrawal', player_id, txn_date, amount_usd FROM {db}.stg_withdrawals
   UNION ALL SELECT 'bet', player_id, txn_date, amount_usd FROM {db}.stg_games),
+dealt AS (
+  SELECT /*+ REPARTITION({tasks}player_id, month) */ * FROM (
+    SELECT kind, player_id, CAST(trunc(txn_date, 'MM') AS DATE) AS month, amount_usd FROM moved)),
 per_player AS (
-  SELECT player_id, CAST(trunc(txn_date, 'MM') AS DATE) AS month,
+  SELECT player_id, month,
          sum(amount_usd) FILTER (WHERE kind = 'deposit') AS deposits, sum(amount_usd) FILTER (WHERE kind = 'withdrawal') AS withdrawals,
          sum(amount_usd) FILTER (WHERE kind = 'bet') AS bets, count_if(kind = 'deposit') AS deposits_cnt,
          count_if(kind = 'withdrawal') AS withdrawals_cnt, count_if(kind = 'bet') AS bets_cnt
-  FROM moved GROUP BY player_id, month)
-SELECT month, country, CAST(coalesce(sum(deposits), 0) AS DECIMAL(38,2)) AS total_deposits_usd,
+  FROM dealt GROUP BY player_id, month)
+SELECT /*+ SHUFFLE_HASH(p) */ month, country, CAST(coalesce(sum(deposits), 0) AS DECIMAL(38,2)) AS total_deposits_usd,
        CAST(coalesce(sum(withdrawals), 0) AS DECIMAL(38,2)) AS total_withdrawals_usd, CAST(coalesce(sum(bets), 0) AS DECIMAL(38,2)) AS total_bets_usd,
        CAST(coalesce(sum(deposits), 0) - coalesce(sum(withdrawals), 0) AS DECIMAL(38,2)) AS net_usd,
        sum(deposits_cnt) AS deposits_cnt, sum(withdrawals_cnt) AS withdrawals_cnt, sum(bets_cnt) AS bets_cnt
@@ -55,10 +59,14 @@ VIEWS = {
 }
 
 
-def publish_sql_views(spark: SparkSession, database: str) -> list[str]:
-    """Create or replace the eight views in the database of the raw tables."""
+def publish_sql_views(spark: SparkSession, database: str, tasks: int | None = None) -> list[str]:
+    """Create or replace the eight views in the database of the raw tables.
+
+    The monthly summary sums its transactions in so many ``tasks``, by default the session's number of shuffle partitions.
+    """
+    dealt = "" if tasks is None else f"{tasks}, "
     for name, text in {"rate_by_day": RATE_BY_DAY, **VIEWS}.items():
-        spark.sql(f"CREATE OR REPLACE VIEW {database}.{name} AS {text.format(db=database)}")
+        spark.sql(f"CREATE OR REPLACE VIEW {database}.{name} AS {text.format(db=database, tasks=dealt)}")
     return list(VIEWS)
 
 

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.operators.dedup import anti_join, first_offered
-from ledgerlake.schemas import LOAD_ORDER, OFFER_ORDER, SPECS, TableSpec
+from ledgerlake.schemas import LOAD_ORDER, OFFER_ORDER, SPECS, TRANSACTION_KINDS, TableSpec
 from ledgerlake.sources.tables import Ledger
 
 STORED, SET_ASIDE, WAITING = "stored", "set_aside", "waiting"
@@ -52,6 +52,11 @@ class RawTables:
         self.spark, self.database, self.location = spark, database, location.rstrip("/")
         self.buckets = dict.fromkeys(SPECS, buckets) if isinstance(buckets, int) else dict(buckets)
 
+    @property
+    def tasks(self) -> int:
+        """Tasks for work on all transactions together, each with about as many rows as a bucket."""
+        return sum(self.buckets[name] for _, name, _ in TRANSACTION_KINDS)
+
     def create(self) -> "RawTables":
         """Create the database and its tables when absent; existing ones keep their rows."""
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION '{self.location}/tables'")

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from ledger_rows import golden
 from ledgerlake import jobs
+from ledgerlake.plans.sql_models import publish_sql_views
 from ledgerlake.sources import raw_tables
 
 
@@ -20,6 +23,19 @@ def test_buckets_grow_with_the_rows(spark, monkeypatch):
     assert raw.table("deposits").count() == 7
 
 
+def test_the_summary_is_summed_in_more_tasks_for_more_rows(spark, monkeypatch):
+    monkeypatch.setattr(raw_tables, "ROWS_PER_BUCKET", 1)
+    monkeypatch.setattr(raw_tables, "LEAST_BUCKETS", 1)
+    offers = golden(spark)
+    raw = jobs._raw_tables(spark, "test-tasks", offers).create()
+    raw.store_first("kept", offers)
+    publish_sql_views(spark, raw.database, raw.tasks)
+    plan = raw.table("monthly_summary")._jdf.queryExecution().executedPlan().toString()
+    dealt = re.findall(r"Exchange hashpartitioning\(player_id#\d+L?, month#\d+, (\d+)\)", plan)
+    assert {int(n) for n in dealt} == {sum(offers.table(t).count() for t in ("deposits", "withdrawals", "games"))}
+    assert "SortMergeJoin" not in plan
+
+
 @pytest.mark.parametrize("job", [jobs.recall_delivery, jobs.build_models])
 def test_offered_rows_are_dealt_into_buckets_before_they_are_sorted(spark, tmp_path, monkeypatch, job):
     for name, rows in golden(spark).items():
