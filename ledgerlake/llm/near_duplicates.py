@@ -250,11 +250,11 @@ def candidate_pairs(sets: DataFrame) -> tuple[DataFrame, DataFrame | None]:
         members = parted.join(centres.select("node", (-F.col("c.id")).alias("c")), "node").join(sets, "id")
         members = stored(members.select("node", "id", "n", "c", *[F.get("tokens", c).alias(f"t{k}") for k, c in enumerate(chosen)]), f"members-{depth}")
         found.append(members.where("id <> c").select(F.least("id", "c").alias("a"), F.greatest("id", "c").alias("b")))
-        crowds = stored(centre_crowds(members), f"crowds-{depth}")
+        crowds = centre_crowds(members)
         inside = [F.col(f"t{k}").eqNullSafe(F.col(f"crowd{k}")) for k in range(BRANCHES)]
         crowded = crowded.unionByName(members.join(crowds, "node").where(reduce(Column.__or__, inside)).select("node", "id"))
         branches = F.array_compact(F.array(*[F.when(~x, F.xxhash64("node", c, f"t{k}")) for k, (x, c) in enumerate(zip(inside, chosen))]))
-        level = stored(members.join(crowds, "node", "left").select("id", F.explode(F.array_distinct(branches)).alias("node"), F.col("n").alias("above")), f"branches-{depth}")
+        level = members.join(crowds, "node", "left").select("id", F.explode(F.array_distinct(branches)).alias("node"), F.col("n").alias("above"))
     out = found[0]
     for more in found[1:]:
         out = out.unionByName(more)
