@@ -207,17 +207,33 @@ def crowded_links(crowded: DataFrame, full: DataFrame, edges: DataFrame) -> Data
     return out
 
 
-def centre_crowds(members: DataFrame) -> DataFrame:
-    """The tokens t0, t1, .. of a node's centre that would keep a crowd of its ``members`` (node, id, n, c, t0, ..) together.
+def centre_branches(members: DataFrame) -> DataFrame:
+    """How many ``members`` (node, id, n, c, b0, .., c0, ..) of each node go with its centre, branch by branch.
 
-    One row (node, crowd0, crowd1, ..) per node with such a token; null stands for a token that separates the members.
+    One row (node, n0, .., crowd0, ..) per node. ``crowd0`` is the centre's branch c0 if that would keep a crowd
+    together, or null if it separates the members.
     """
-    tokens = range(BRANCHES)
-    centres = members.where("id = c").select("node", *[F.col(f"t{k}").alias(f"c{k}") for k in tokens])
-    same = members.join(centres, "node").groupBy("node", "n", *[f"c{k}" for k in tokens]).agg(
-        *[F.count_if(F.col(f"t{k}") == F.col(f"c{k}")).alias(f"n{k}") for k in tokens])
-    large = [(F.col(f"n{k}") > SMALL_NODE) & (F.col(f"n{k}") > CROWD_SHARE * F.col("n")) for k in tokens]
-    return same.where(reduce(Column.__or__, large)).select("node", *[F.when(x, F.col(f"c{k}")).alias(f"crowd{k}") for k, x in zip(tokens, large)])
+    numbers = range(BRANCHES)
+    own = [f"c{k}" for k in numbers]
+    same = members.groupBy("node", "n", *own).agg(*[F.count_if(F.col(f"b{k}") == F.col(f"c{k}")).alias(f"n{k}") for k in numbers])
+    crowd = [(F.col(f"n{k}") > SMALL_NODE) & (F.col(f"n{k}") > CROWD_SHARE * F.col("n")) for k in numbers]
+    return same.select("node", *own, *[f"n{k}" for k in numbers], *[F.when(x, F.col(f"c{k}")).alias(f"crowd{k}") for k, x in zip(numbers, crowd)])
+
+
+def next_level(members: DataFrame, centred: DataFrame) -> DataFrame:
+    """The nodes (node, id, above, n) of two members or more that ``members`` branch into.
+
+    Sizes are counted from the members, most of which go with the centre, so that each member is placed only once.
+    """
+    numbers = range(BRANCHES)
+    apart = F.array_distinct(F.array_compact(F.array(*[F.when(F.col(f"b{k}") != F.col(f"c{k}"), F.col(f"b{k}")) for k in numbers])))
+    together = F.array_distinct(F.array_compact(F.array(*[F.when(F.col(f"crowd{k}").isNull(), F.struct(F.col(f"c{k}").alias("node"), F.col(f"n{k}").alias("n"))) for k in numbers])))
+    sizes = (members.select(F.explode(apart).alias("node")).groupBy("node").agg(F.count("*").alias("n"))
+             .unionByName(centred.select(F.inline(together))).where("n > 1"))
+    crowds = centred.where(reduce(Column.__or__, [F.col(f"crowd{k}").isNotNull() for k in numbers])).select("node", *[f"crowd{k}" for k in numbers])
+    branches = F.array_distinct(F.array_compact(F.array(*[F.when(~F.col(f"b{k}").eqNullSafe(F.col(f"crowd{k}")), F.col(f"b{k}")) for k in numbers])))
+    placed = members.join(crowds, "node", "left").select("id", F.col("n").alias("above"), F.explode(branches).alias("node"))
+    return placed.join(sizes, "node")
 
 
 def candidate_pairs(sets: DataFrame) -> tuple[DataFrame, DataFrame | None]:
@@ -226,39 +242,41 @@ def candidate_pairs(sets: DataFrame) -> tuple[DataFrame, DataFrame | None]:
     Also the members (node, id) of large nodes that branching does not separate, if any.
     """
     roots = F.explode(F.transform(F.sequence(F.lit(0), F.lit(ROOT_TOKENS - 1)), lambda k: F.xxhash64(k, F.get("tokens", k))))
-    level, central, found, crowded = sets.select("id", roots.alias("node"), F.lit(None).cast("long").alias("above")), None, [], None
+    level = sets.select("id", F.lit(None).cast("long").alias("above"), roots.alias("node"))
+    level = level.join(level.groupBy("node").agg(F.count("*").alias("n")).where("n > 1"), "node")
+    central, levels, stuck, branched = None, [], [], []
     for depth in range(LEVELS):
-        sizes = level.groupBy("node").agg(F.count("*").alias("n")).where("n > 1")
-        level = stored(level.join(sizes, "node"), f"nodes-{depth}")
-        members = F.sort_array(F.collect_list("id"))
-        small = level.where(F.col("n") <= SMALL_NODE).groupBy("node").agg(members.alias("m"))
-        found.append(small.select(F.explode("m").alias("a"), "m").select("a", F.explode(F.filter("m", lambda x: x > F.col("a"))).alias("b")))
+        level = stored(level, f"nodes-{depth}")
+        levels.append(level)
         large = level.where(F.col("n") > SMALL_NODE)
         if large.isEmpty():
             break
         if central is None:  # who shares its tokens with many stands in the middle of its group
-            central = stored(level.groupBy("id").agg(F.sum("n").alias("weight")), "centrality")
+            weights = level.groupBy("id").agg(F.sum("n").alias("weight"), F.max("n").alias("most")).where(F.col("most") > SMALL_NODE)
+            central = stored(weights.drop("most").join(sets, "id"), "centrality")
         crowd = F.coalesce(F.col("n") > CROWD_SHARE * F.col("above"), F.lit(False)) | F.lit(depth + 1 == LEVELS)
         # the members of a crowd have met the centre of the node above, and are all tied to each other later
-        stuck = large.where(crowd).select("node", "id")
-        crowded = stuck if crowded is None else crowded.unionByName(stuck)
+        stuck.append(large.where(crowd).select("node", "id"))
         if depth + 1 == LEVELS:
             break
-        parted = large.where(~crowd)
-        centres = parted.join(central, "id").groupBy("node").agg(F.max(F.struct("weight", (-F.col("id")).alias("id"))).alias("c"))
         chosen = [F.lit(ROOT_TOKENS) + F.pmod(F.xxhash64("node", F.lit(k)), F.lit(TOKENS - ROOT_TOKENS)).cast("int") for k in range(BRANCHES)]
-        members = parted.join(centres.select("node", (-F.col("c.id")).alias("c")), "node").join(sets, "id")
-        members = stored(members.select("node", "id", "n", "c", *[F.get("tokens", c).alias(f"t{k}") for k, c in enumerate(chosen)]), f"members-{depth}")
-        found.append(members.where("id <> c").select(F.least("id", "c").alias("a"), F.greatest("id", "c").alias("b")))
-        crowds = centre_crowds(members)
-        inside = [F.col(f"t{k}").eqNullSafe(F.col(f"crowd{k}")) for k in range(BRANCHES)]
-        crowded = crowded.unionByName(members.join(crowds, "node").where(reduce(Column.__or__, inside)).select("node", "id"))
-        branches = F.array_compact(F.array(*[F.when(~x, F.xxhash64("node", c, f"t{k}")) for k, (x, c) in enumerate(zip(inside, chosen))]))
-        level = members.join(crowds, "node", "left").select("id", F.explode(F.array_distinct(branches)).alias("node"), F.col("n").alias("above"))
-    out = found[0]
-    for more in found[1:]:
-        out = out.unionByName(more)
-    return out.distinct(), crowded
+        branches = [F.xxhash64("node", c, F.get("tokens", c)).alias(f"b{k}") for k, c in enumerate(chosen)]
+        parted = large.where(~crowd).join(central, "id").select("node", "id", "n", "weight", *branches)
+        centres = parted.groupBy("node").agg(F.max(F.struct("weight", (-F.col("id")).alias("id"), *[f"b{k}" for k in range(BRANCHES)])).alias("c"))
+        centres = centres.select("node", (-F.col("c.id")).alias("c"), *[F.col(f"c.b{k}").alias(f"c{k}") for k in range(BRANCHES)])
+        members = stored(parted.drop("weight").join(centres, "node"), f"members-{depth}")
+        branched.append(members)
+        level = next_level(members, centre_branches(members))
+    # nodes of all levels at once, as no two have the same number
+    small = reduce(DataFrame.unionByName, levels).where(F.col("n") <= SMALL_NODE).groupBy("node").agg(F.sort_array(F.collect_list("id")).alias("m"))
+    pairs = small.select(F.explode("m").alias("a"), "m").select("a", F.explode(F.filter("m", lambda x: x > F.col("a"))).alias("b"))
+    if not branched:
+        return pairs.distinct(), None
+    members = reduce(DataFrame.unionByName, branched)
+    pairs = pairs.unionByName(members.where("id <> c").select(F.least("id", "c").alias("a"), F.greatest("id", "c").alias("b")))
+    inside = reduce(Column.__or__, [F.col(f"b{k}") == F.col(f"crowd{k}") for k in range(BRANCHES)])
+    crowded = members.join(centre_branches(members), "node").where(inside).select("node", "id")
+    return pairs.distinct(), stored(reduce(DataFrame.unionByName, stuck, crowded), "crowded")
 
 
 def links(docs: DataFrame, sets: DataFrame) -> DataFrame:

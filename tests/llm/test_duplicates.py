@@ -6,6 +6,7 @@ import hashlib
 import random
 
 from corpus_rows import corpus, frame, prose, words
+from ledgerlake.llm import components as graph
 from ledgerlake.llm import near_duplicates, repeats
 from ledgerlake.llm.components import components
 
@@ -35,6 +36,15 @@ def test_components_match_union_find(spark):
     assert all(got.get(k, k) == v for k, v in expected.items())
 
 
+def test_components_that_are_stars_take_no_round(spark, monkeypatch):
+    written = []
+    monkeypatch.setattr(graph, "stored", lambda df, label: written.append(label) or df.localCheckpoint())
+    stars = [(1, i) for i in range(2, 30)] + [(i, 40) for i in range(41, 60)]
+    got = {r.id: r.component for r in components(spark.createDataFrame(stars, "a long, b long")).collect()}
+    assert got == {i: 1 if i < 30 else 40 for i in [*range(2, 30), *range(41, 60)]}
+    assert len(written) == 1
+
+
 def test_groups_match_all_pairs(spark):
     sets = {}
     lower = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -67,6 +77,20 @@ def test_a_crowd_around_its_centre_does_not_branch(spark):
     assert {r.id: r["count"] for r in crowded.groupBy("id").count().collect()} == dict.fromkeys(range(1, 31), near_duplicates.ROOT_TOKENS)
 
 
+def test_members_of_large_nodes_are_placed_once_a_level(spark, monkeypatch):
+    joins, stored = {}, near_duplicates.stored
+
+    def counted(df, label):
+        joins[label] = df._jdf.queryExecution().optimizedPlan().toString().count("Join LeftOuter")
+        return stored(df, label)
+
+    monkeypatch.setattr(near_duplicates, "stored", counted)
+    # all agree on the root tokens; branching parts them into groups of 20
+    rows = [(i, list(range(near_duplicates.ROOT_TOKENS)) + [i // 20] * (near_duplicates.TOKENS - near_duplicates.ROOT_TOKENS)) for i in range(100)]
+    near_duplicates.candidate_pairs(spark.createDataFrame(rows, "id long, tokens array<long>"))
+    assert joins["nodes-1"] == 1
+
+
 def test_variants_without_their_original_are_one_group(spark):
     rng = random.Random(11)
     original = prose(rng, 300)
